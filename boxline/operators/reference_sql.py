@@ -247,3 +247,244 @@ SELECT p.match_id, p.team_id, p.team_name, p.game_points
 FROM pts p JOIN dist d USING (team_name)
 WHERE p.game_points < d.lower_whisker OR p.game_points > d.upper_whisker
 """
+
+# ---------------------------------------------------------------------------
+# Stat lines: flat columns, latest versions, audits.
+
+STAT_LINE_COLUMNS_SQL = """
+SELECT id, landed_at, source_file, game.id AS game_id, team.id AS team_id,
+       team.full_name AS team_name,
+       concat_ws(' ', player.first_name, player.last_name) AS player_name,
+       pts, reb, ast, blk
+FROM stat_lines
+"""
+
+TRACKED_TEAM_FILTER_SQL = f"""
+WITH {TRACKED_CTE}
+SELECT id, landed_at, source_file, game.id AS game_id, team.id AS team_id
+FROM stat_lines WHERE team.id IN (SELECT team_id FROM tracked)
+"""
+
+LATEST_LINES_CTE = """
+cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC) AS rn
+    FROM stat_lines) WHERE rn = 1
+)"""
+
+PLAYER_TOTALS_SQL = f"""
+WITH {LATEST_LINES_CTE}
+SELECT player.id AS player_id, count(DISTINCT game.id) AS games,
+  CAST(sum(pts) AS BIGINT) AS pts, CAST(sum(reb) AS BIGINT) AS reb,
+  CAST(sum(ast) AS BIGINT) AS ast, CAST(sum(blk) AS BIGINT) AS blk
+FROM cur WHERE game.id IS NOT NULL GROUP BY player.id
+"""
+
+PLAYER_GAME_LOG_SQL = f"""
+WITH {LATEST_LINES_CTE}
+SELECT id AS stat_id, player.id AS player_id, game.id AS game_id, game.season AS season,
+       game.date AS date, team.id AS team_id, min, pts, reb, ast, blk
+FROM cur WHERE game.id IS NOT NULL
+"""
+
+PLAYER_SEASON_AVERAGES_SQL = f"""
+WITH {LATEST_LINES_CTE}
+SELECT player.id AS player_id, game.season AS season, count(DISTINCT game.id) AS games,
+  avg(pts) AS avg_pts, avg(reb) AS avg_reb, avg(ast) AS avg_ast, avg(blk) AS avg_blk
+FROM cur WHERE game IS NOT NULL GROUP BY player.id, game.season
+"""
+
+NAMESAKE_AUDIT_SQL = """
+SELECT game.id AS game_id, team.id AS team_id,
+       concat_ws(' ', player.first_name, player.last_name) AS player_name,
+       list(DISTINCT player.id ORDER BY player.id) FILTER (WHERE player.id IS NOT NULL) AS player_ids
+FROM stat_lines WHERE game.id IS NOT NULL AND team.id IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT player.id) >= 2
+"""
+
+CONFLICTING_STAT_LINES_SQL = f"""
+WITH {KEPT_CTE}
+SELECT game_id, team_id, player_name, count(*) AS lines,
+       count(DISTINCT struct_pack(pts, reb, ast, blk)) AS versions
+FROM lines GROUP BY ALL HAVING count(DISTINCT struct_pack(pts, reb, ast, blk)) >= 2
+"""
+
+ORPHAN_STAT_LINES_SQL = """
+SELECT id, game.id AS game_id, team.id AS team_id, landed_at FROM stat_lines l
+WHERE game.id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM games g WHERE g.id = l.game.id)
+"""
+
+LANDING_DELAY_PROFILE_SQL = """
+WITH tip AS (SELECT id, max(datetime) AS tipoff FROM games WHERE datetime IS NOT NULL GROUP BY id),
+d AS (SELECT l.game.season AS season, epoch_us(l.landed_at) - epoch_us(t.tipoff) AS delay
+      FROM stat_lines l JOIN tip t ON t.id = l.game.id)
+SELECT season, count(*) AS lines,
+  count(*) FILTER (WHERE delay > 86400000000) AS late_1d,
+  count(*) FILTER (WHERE delay > 7 * 86400000000) AS late_7d,
+  count(*) FILTER (WHERE delay > 30 * 86400000000) AS late_30d,
+  max(delay) / 3600000000.0 AS max_delay_hours
+FROM d GROUP BY season
+"""
+
+# ---------------------------------------------------------------------------
+# Game listing.
+
+HOME_SIDES_SQL = f"""
+WITH {TRACKED_CTE}
+SELECT id AS match_id, home_team.id AS team_id, home_team.full_name AS team_name,
+       home_team_score AS points
+FROM games WHERE home_team.id IN (SELECT team_id FROM tracked)
+"""
+
+VISITOR_SIDES_SQL = f"""
+WITH {TRACKED_CTE}
+SELECT id AS match_id, visitor_team.id AS team_id, visitor_team.full_name AS team_name,
+       visitor_team_score AS points
+FROM games WHERE visitor_team.id IN (SELECT team_id FROM tracked)
+"""
+
+UNION_SIDES_SQL = f"""
+WITH {TRACKED_CTE}
+SELECT id AS match_id, home_team.id AS team_id, home_team.full_name AS team_name,
+       home_team_score AS points
+FROM games WHERE home_team.id IN (SELECT team_id FROM tracked)
+UNION ALL
+SELECT id, visitor_team.id, visitor_team.full_name, visitor_team_score
+FROM games WHERE visitor_team.id IN (SELECT team_id FROM tracked)
+"""
+
+LATEST_GAMES_CTE = """
+latest AS (
+  SELECT id, season, status, home_team.id AS home_team_id, visitor_team.id AS visitor_team_id,
+         home_team_score, visitor_team_score, landed_at, source_file
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC) AS rn
+        FROM games) WHERE rn = 1
+),
+fin AS (
+  SELECT * FROM latest
+  WHERE status = 'Final' AND home_team_score IS NOT NULL AND visitor_team_score IS NOT NULL
+),
+results AS (
+  SELECT home_team_id AS team_id, season, home_team_score AS own, visitor_team_score AS opp FROM fin
+  UNION ALL SELECT visitor_team_id, season, visitor_team_score, home_team_score FROM fin
+)"""
+
+GAME_LATEST_VERSION_SQL = f"""
+WITH {LATEST_GAMES_CTE}
+SELECT * FROM latest
+"""
+
+TEAM_SEASON_SUMMARY_SQL = f"""
+WITH {LATEST_GAMES_CTE}
+SELECT team_id, season, count(*) AS games,
+  count(*) FILTER (WHERE own > opp) AS wins, count(*) FILTER (WHERE own < opp) AS losses,
+  CAST(sum(own) AS BIGINT) AS points_for, CAST(sum(opp) AS BIGINT) AS points_against
+FROM results WHERE team_id IS NOT NULL GROUP BY team_id, season
+"""
+
+HEAD_TO_HEAD_RECORDS_SQL = f"""
+WITH {LATEST_GAMES_CTE},
+pairs AS (
+  SELECT least(home_team_id, visitor_team_id) AS team_a,
+         greatest(home_team_id, visitor_team_id) AS team_b,
+         CASE WHEN home_team_id < visitor_team_id THEN home_team_score ELSE visitor_team_score END AS a,
+         CASE WHEN home_team_id < visitor_team_id THEN visitor_team_score ELSE home_team_score END AS b
+  FROM fin WHERE home_team_id IS NOT NULL AND visitor_team_id IS NOT NULL)
+SELECT team_a, team_b, count(*) AS games,
+  count(*) FILTER (WHERE a > b) AS team_a_wins, count(*) FILTER (WHERE b > a) AS team_b_wins
+FROM pairs GROUP BY team_a, team_b
+"""
+
+CONFERENCE_STANDINGS_SQL = f"""
+WITH {LATEST_GAMES_CTE},
+rec AS (
+  SELECT season, team_id, count(*) FILTER (WHERE own > opp) AS wins,
+         count(*) FILTER (WHERE own < opp) AS losses
+  FROM results WHERE team_id IS NOT NULL GROUP BY season, team_id)
+SELECT r.season, t.conference, r.team_id, r.wins, r.losses,
+  CAST(row_number() OVER (PARTITION BY r.season, t.conference
+       ORDER BY r.wins DESC, r.losses, r.team_id) AS INTEGER) AS rank
+FROM rec r JOIN teams t ON t.id = r.team_id WHERE t.conference IS NOT NULL
+"""
+
+DUPLICATE_GAME_AUDIT_SQL = """
+SELECT id, count(*) AS copies, count(DISTINCT source_file) AS sources,
+       count(DISTINCT struct_pack(home_team_score, visitor_team_score)) AS score_versions
+FROM games GROUP BY id HAVING count(*) >= 2
+"""
+
+# ---------------------------------------------------------------------------
+# Requests of a collection run.
+
+REQUESTS_CTE = f"""{TRACKED_CTE},
+requests AS (
+  SELECT tr.team_id, min(w.full_name) AS full_name, w.season
+  FROM watchlist w JOIN tracked tr ON tr.full_name = w.full_name
+  GROUP BY tr.team_id, w.season
+),
+tsg AS (
+  SELECT p.team_id, p.season, p.game_id, pg.date,
+         coalesce(pg.home_id = p.team_id, false) AS home
+  FROM (SELECT DISTINCT r.team_id, r.season, g.game_id FROM requests r JOIN (
+          SELECT id AS game_id, season, home_team.id AS team_id FROM games
+          UNION ALL SELECT id, season, visitor_team.id FROM games) g
+        ON g.team_id = r.team_id AND g.season = r.season) p
+  JOIN (SELECT id, max(date) AS date, arg_max(home_team.id, landed_at) AS home_id
+        FROM games GROUP BY id) pg ON pg.id = p.game_id
+),
+batches AS (
+  SELECT team_id, season, CAST((rn - 1) // 5 AS INTEGER) AS batch,
+         list(game_id ORDER BY game_id) AS game_ids
+  FROM (SELECT *, row_number() OVER (PARTITION BY team_id, season ORDER BY game_id) AS rn FROM tsg)
+  GROUP BY ALL
+)"""
+
+RESOLVE_TEAM_IDS_SQL = """
+SELECT CAST(min(w.position) AS INTEGER) AS position, w.full_name,
+       (SELECT max(t.id) FROM teams t WHERE t.full_name = w.full_name) AS team_id
+FROM watchlist w GROUP BY w.full_name
+"""
+
+TEAM_REQUESTS_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT team_id, full_name, season FROM requests
+"""
+
+TEAM_SEASON_GAMES_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT team_id, season, game_id, date, home FROM tsg
+"""
+
+TEAM_GAME_IDS_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT team_id, season, list(game_id ORDER BY game_id) AS game_ids, count(*) AS n_games
+FROM tsg GROUP BY team_id, season
+"""
+
+BATCH_GAME_IDS_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT team_id, season, batch, game_ids FROM batches
+"""
+
+REQUEST_URLS_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT team_id, season,
+  'https://api.courtfeed.example/v1/games?seasons[]=' || season || '&team_ids[]=' || team_id AS url
+FROM requests
+"""
+
+STATS_REQUEST_PLAN_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT team_id, season, batch, CAST(len(game_ids) AS INTEGER) AS n_ids,
+  'https://api.courtfeed.example/v1/stats?team_ids[]=' || team_id ||
+  array_to_string(list_transform(game_ids, lambda x: '&game_ids[]=' || x), '') AS url
+FROM batches
+"""
+
+STATS_FOR_GAMES_SQL = f"""
+WITH {REQUESTS_CTE}
+SELECT l.id, l.game.id AS game_id, l.team.id AS team_id, l.landed_at
+FROM stat_lines l
+WHERE l.game IS NOT NULL AND l.team.id IS NOT NULL
+  AND EXISTS (SELECT 1 FROM tsg WHERE tsg.team_id = l.team.id AND tsg.game_id = l.game.id)
+"""

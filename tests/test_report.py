@@ -33,6 +33,31 @@ CASES = {
     "season_top_scorers": ref.SEASON_TOP_SCORERS_SQL,
     "points_distribution": ref.POINTS_DISTRIBUTION_SQL,
     "points_outliers": ref.POINTS_OUTLIERS_SQL,
+    "stat_line_columns": ref.STAT_LINE_COLUMNS_SQL,
+    "tracked_team_filter": ref.TRACKED_TEAM_FILTER_SQL,
+    "player_totals": ref.PLAYER_TOTALS_SQL,
+    "player_game_log": ref.PLAYER_GAME_LOG_SQL,
+    "player_season_averages": ref.PLAYER_SEASON_AVERAGES_SQL,
+    "namesake_audit": ref.NAMESAKE_AUDIT_SQL,
+    "conflicting_stat_lines": ref.CONFLICTING_STAT_LINES_SQL,
+    "orphan_stat_lines": ref.ORPHAN_STAT_LINES_SQL,
+    "landing_delay_profile": ref.LANDING_DELAY_PROFILE_SQL,
+    "home_sides": ref.HOME_SIDES_SQL,
+    "visitor_sides": ref.VISITOR_SIDES_SQL,
+    "union_sides": ref.UNION_SIDES_SQL,
+    "game_latest_version": ref.GAME_LATEST_VERSION_SQL,
+    "team_season_summary": ref.TEAM_SEASON_SUMMARY_SQL,
+    "head_to_head_records": ref.HEAD_TO_HEAD_RECORDS_SQL,
+    "conference_standings": ref.CONFERENCE_STANDINGS_SQL,
+    "duplicate_game_audit": ref.DUPLICATE_GAME_AUDIT_SQL,
+    "resolve_team_ids": ref.RESOLVE_TEAM_IDS_SQL,
+    "team_requests": ref.TEAM_REQUESTS_SQL,
+    "team_season_games": ref.TEAM_SEASON_GAMES_SQL,
+    "team_game_ids": ref.TEAM_GAME_IDS_SQL,
+    "batch_game_ids": ref.BATCH_GAME_IDS_SQL,
+    "request_urls": ref.REQUEST_URLS_SQL,
+    "stats_request_plan": ref.STATS_REQUEST_PLAN_SQL,
+    "stats_for_games": ref.STATS_FOR_GAMES_SQL,
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
