@@ -256,3 +256,124 @@ def approx_points_quartiles(spark, base_dir):
 
 def approx_top_scorers(spark, base_dir):
     return dashboard.approx_top_scorers(Tables(spark, base_dir).report())
+
+
+# --- raw page log ------------------------------------------------------------------
+
+from boxline.sources import landing as land, pages as pg  # noqa: E402
+
+
+def page_decode(spark, base_dir):
+    return pg.page_decode(Tables(spark, base_dir).api_pages)
+
+
+def cursor_chains(spark, base_dir):
+    return pg.cursor_chains(Tables(spark, base_dir).api_pages)
+
+
+def raw_page_ingest(spark, base_dir):
+    return pg.raw_page_ingest(Tables(spark, base_dir).api_pages)
+
+
+def json_fields(spark, base_dir):
+    return pg.json_fields(Tables(spark, base_dir).api_pages)
+
+
+# --- landed files --------------------------------------------------------------------
+
+def flatten_pages(spark, base_dir):
+    return land.flatten_pages(Tables(spark, base_dir).landed_files)
+
+
+def flatten_audit(spark, base_dir):
+    return land.flatten_audit(Tables(spark, base_dir).landed_files)
+
+
+def json_discover(spark, base_dir):
+    return land.json_discover(Tables(spark, base_dir).landed_files)
+
+
+def json_scan_games(spark, base_dir):
+    return land.json_scan_games(Tables(spark, base_dir).landed_files)
+
+
+def json_scan_stats(spark, base_dir):
+    return land.json_scan_stats(Tables(spark, base_dir).landed_files)
+
+
+# --- sinks and whole runs -----------------------------------------------------------
+
+import uuid  # noqa: E402
+
+from boxline.plans import dashboard as dash_plan, etl, export, incremental, quarantine, transform  # noqa: E402
+from boxline.session import work_dir  # noqa: E402
+from boxline.sinks.files import read_json_lines, write_json_lines  # noqa: E402
+from boxline.sinks.jdbc import JdbcTarget  # noqa: E402
+
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def local_table(name: str) -> JdbcTarget:
+    """An in-process Derby database (no server) standing in for the report
+    database; a real run passes its own JdbcTarget with credentials."""
+    return JdbcTarget(url=f"jdbc:derby:memory:boxline_{uuid.uuid4().hex};create=true",
+                      table=name, driver=DERBY_DRIVER)
+
+
+def csv_sink(spark, base_dir):
+    return export.csv_sink(spark, Tables(spark, base_dir).report(), work_dir(spark, "csv_sink"))
+
+
+def jdbc_sink(spark, base_dir):
+    return export.jdbc_sink(spark, Tables(spark, base_dir).report(), local_table("TEAM_GAME_REPORT"))
+
+
+def report_export(spark, base_dir):
+    return export.export_report(spark, Tables(spark, base_dir).report(),
+                                work_dir(spark, "report_export"), local_table("TEAM_GAME_REPORT"))
+
+
+def land_raw_json(spark, base_dir):
+    path = work_dir(spark, "land_raw_json")
+    recs = pg.page_records(Tables(spark, base_dir).api_pages)
+    etl.land_raw_records(recs, path)
+    back = etl.read_raw_records(spark, path)
+    from pyspark.sql import functions as F
+    rid = F.try_variant_get(F.try_parse_json("record"), "$.id", "variant")
+    from boxline.functions.columns import integral
+    return back.select("entity", "team_id", "page_id", "pos", integral(rid).alias("record_id"))
+
+
+WRITE_FLAT_SCHEMA = ("file_id bigint, pos int, id bigint, season int, status string, "
+                     "home_team_id bigint, visitor_team_id bigint, home_team_score bigint, "
+                     "visitor_team_score bigint")
+
+
+def write_flat_json(spark, base_dir):
+    path = work_dir(spark, "write_flat_json")
+    write_json_lines(land.json_scan_games(Tables(spark, base_dir).landed_files), path)
+    return read_json_lines(spark, path, WRITE_FLAT_SCHEMA)
+
+
+def box_score_etl(spark, base_dir):
+    tb = Tables(spark, base_dir)
+    res = etl.run_collector(spark, tb.api_pages, tb.tracked(), work_dir(spark, "box_score_etl"),
+                            local_table("TEAM_GAME_REPORT"))
+    return res.report
+
+
+def landed_file_transform(spark, base_dir):
+    return transform.transform_landing(spark, Tables(spark, base_dir).landed_files,
+                                       work_dir(spark, "landed_file_transform"))
+
+
+def stat_line_quarantine(spark, base_dir):
+    tb = Tables(spark, base_dir)
+    return quarantine.quarantine_stat_lines(spark, tb.stat_lines, tb.games,
+                                            work_dir(spark, "stat_line_quarantine"))
+
+
+def report_incremental_merge(spark, base_dir):
+    tb = Tables(spark, base_dir)
+    return incremental.incremental_report(spark, tb.games, tb.stat_lines, tb.tracked(),
+                                          work_dir(spark, "report_incremental_merge"))

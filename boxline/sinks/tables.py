@@ -1,0 +1,80 @@
+"""Keyed Parquet tables updated in place by key.
+
+A keyed table is a Parquet folder partitioned by ``bucket``, a hash of the
+key columns. An upsert rewrites only the buckets its rows fall in: rows of
+those buckets whose key is not updated are kept, the updated keys are
+replaced. Rewriting a bucket is a dynamic partition overwrite; the merged
+rows are checkpointed first so the write never reads the files it replaces.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from boxline.session import checkpoint_root
+
+BUCKET = "bucket"
+
+
+def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
+        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def _write(df: DataFrame, path: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def _ensure_checkpoint_dir(spark: SparkSession) -> None:
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "rdd"))
+
+
+def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+           buckets: int = 64,
+           resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Merge ``updates`` into the keyed table at ``path``.
+
+    Without ``resolve`` an updated key's row replaces the stored one. With
+    ``resolve``, the stored rows of the updated keys and the updates are
+    passed together and ``resolve`` returns one row per key (for example the
+    latest version), so an older update never replaces a newer stored row.
+    Applying the same updates twice gives the same table.
+    """
+    cols = [c for c in updates.columns if c != BUCKET]
+    upd = with_bucket(updates.select(*cols), keys, buckets)
+    if not exists(spark, path):
+        merged = resolve(upd.drop(BUCKET)) if resolve else upd.drop(BUCKET)
+        _write(with_bucket(merged.select(*cols), keys, buckets), path)
+        return
+    # The touched bucket numbers are at most ``buckets`` values.
+    touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    stored = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))
+    if resolve:
+        mine = stored.join(upd.select(*keys).distinct(), keys, "left_semi")
+        others = stored.join(upd.select(*keys), keys, "left_anti")
+        merged = resolve(mine.select(*cols).unionByName(upd.select(*cols)))
+        merged = with_bucket(merged.select(*cols), keys, buckets).unionByName(others)
+    else:
+        others = stored.join(upd.select(*keys), keys, "left_anti")
+        merged = upd.unionByName(others.select(*cols, BUCKET))
+    _ensure_checkpoint_dir(spark)
+    _write(merged.checkpoint(eager=True), path)
