@@ -46,22 +46,41 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "rdd"))
 
 
+def read_buckets(spark: SparkSession, path: str, touched: list[int], schema: str) -> DataFrame:
+    """Rows of the listed buckets only (partition pruning); an empty frame of
+    ``schema`` while the table does not exist yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+
+
+def bucket_numbers(df: DataFrame, keys: list[str], buckets: int) -> list[int]:
+    """Distinct bucket numbers of ``df``'s keys (at most ``buckets`` values)."""
+    return [r[0] for r in with_bucket(df.select(*keys), keys, buckets).select(BUCKET).distinct().collect()]
+
+
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
            buckets: int = 64,
-           resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
+           resolve: Callable[[DataFrame], DataFrame] | None = None,
+           bucket_keys: list[str] | None = None) -> None:
     """Merge ``updates`` into the keyed table at ``path``.
 
     Without ``resolve`` an updated key's row replaces the stored one. With
     ``resolve``, the stored rows of the updated keys and the updates are
     passed together and ``resolve`` returns one row per key (for example the
     latest version), so an older update never replaces a newer stored row.
-    Applying the same updates twice gives the same table.
+    Applying the same updates twice gives the same table. ``bucket_keys``
+    (a prefix of the key, by default all of it) decides the bucket, so rows
+    that are read together can share one.
     """
+    bkeys = bucket_keys or keys
     cols = [c for c in updates.columns if c != BUCKET]
-    upd = with_bucket(updates.select(*cols), keys, buckets)
+    upd = with_bucket(updates.select(*cols), bkeys, buckets)
     if not exists(spark, path):
+        if upd.isEmpty():
+            return
         merged = resolve(upd.drop(BUCKET)) if resolve else upd.drop(BUCKET)
-        _write(with_bucket(merged.select(*cols), keys, buckets), path)
+        _write(with_bucket(merged.select(*cols), bkeys, buckets), path)
         return
     # The touched bucket numbers are at most ``buckets`` values.
     touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
@@ -72,7 +91,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
         mine = stored.join(upd.select(*keys).distinct(), keys, "left_semi")
         others = stored.join(upd.select(*keys), keys, "left_anti")
         merged = resolve(mine.select(*cols).unionByName(upd.select(*cols)))
-        merged = with_bucket(merged.select(*cols), keys, buckets).unionByName(others)
+        merged = with_bucket(merged.select(*cols), bkeys, buckets).unionByName(others)
     else:
         others = stored.join(upd.select(*keys), keys, "left_anti")
         merged = upd.unionByName(others.select(*cols, BUCKET))
