@@ -20,11 +20,14 @@ class Tables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.base_dir, name)
+        return self._frames[name]
 
     def tracked(self) -> t.Tracked:
         return t.tracked(self.teams, self.watchlist)

@@ -126,38 +126,43 @@ def tied_leaders(stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Per stat-line id: the latest landed version.
 
-def latest_stat_lines(stat_lines: DataFrame) -> DataFrame:
+LOG_FIELDS = {"player_id": "player.id", "game_id": "game.id", "season": "game.season",
+              "date": "game.date", "team_id": "team.id", "min": "min"}
+
+
+def latest_stat_lines(stat_lines: DataFrame, fields: dict[str, str] | None = None) -> DataFrame:
     """One row per stat line id: its row with the greatest landed_at, ties to
-    the greatest source_file (rows equal there are copies)."""
-    keep = latest("landed_at", "source_file", "player", "team", "game", "min", *MEASURES)
-    return (stat_lines.groupBy("id").agg(keep.alias("v"))
-            .select("id", "v.*"))
+    the greatest source_file (rows equal there are copies).
+
+    ``fields`` maps output names to (nested) input columns to carry along
+    with the four measures; only those travel through the shuffle.
+    """
+    fields = fields or LOG_FIELDS
+    flat = stat_lines.select("id", "landed_at", "source_file",
+                             *[F.col(src).alias(out) for out, src in fields.items()],
+                             F.col("game").isNotNull().alias("has_game"), *MEASURES)
+    keep = latest("landed_at", "source_file", *fields, "has_game", *MEASURES)
+    return flat.groupBy("id").agg(keep.alias("v")).select("id", "v.*")
 
 
 def player_game_log(stat_lines: DataFrame) -> DataFrame:
-    cur = latest_stat_lines(stat_lines).filter(F.col("game.id").isNotNull())
-    return cur.select(
-        F.col("id").alias("stat_id"),
-        F.col("player.id").alias("player_id"),
-        F.col("game.id").alias("game_id"),
-        F.col("game.season").alias("season"),
-        F.col("game.date").alias("date"),
-        F.col("team.id").alias("team_id"),
-        "min", *MEASURES)
+    cur = latest_stat_lines(stat_lines).filter(F.col("game_id").isNotNull())
+    return cur.select(F.col("id").alias("stat_id"), "player_id", "game_id", "season", "date",
+                      "team_id", "min", *MEASURES)
 
 
 def player_totals(stat_lines: DataFrame) -> DataFrame:
-    cur = latest_stat_lines(stat_lines).filter(F.col("game.id").isNotNull())
-    return (cur.groupBy(F.col("player.id").alias("player_id"))
-            .agg(F.countDistinct("game.id").alias("games"),
+    cur = latest_stat_lines(stat_lines, {"player_id": "player.id", "game_id": "game.id"})
+    return (cur.filter(F.col("game_id").isNotNull()).groupBy("player_id")
+            .agg(F.countDistinct("game_id").alias("games"),
                  *[F.sum(m).alias(m) for m in MEASURES]))
 
 
 def player_season_averages(stat_lines: DataFrame) -> DataFrame:
-    cur = latest_stat_lines(stat_lines).filter(F.col("game").isNotNull())
-    return (cur.groupBy(F.col("player.id").alias("player_id"),
-                        F.col("game.season").alias("season"))
-            .agg(F.countDistinct("game.id").alias("games"),
+    cur = latest_stat_lines(stat_lines, {"player_id": "player.id", "game_id": "game.id",
+                                         "season": "game.season"})
+    return (cur.filter(F.col("has_game")).groupBy("player_id", "season")
+            .agg(F.countDistinct("game_id").alias("games"),
                  *[F.avg(m).alias(f"avg_{m}") for m in MEASURES]))
 
 

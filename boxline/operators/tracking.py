@@ -101,13 +101,24 @@ class Tracked:
 
 
 def tracked(teams: DataFrame, watchlist: DataFrame, bound: int = LITERAL_BOUND) -> Tracked:
-    """Resolve the tracked set; fetch it as literals when it has at most
-    ``bound`` teams (checked by fetching at most bound + 1 rows)."""
+    """Resolve the tracked set; fetch it as literals when it is small.
+
+    The teams rows whose full name is on the watchlist come from a semi-join
+    (no aggregation, so no shuffle for two small tables); at most
+    ``bound + 1`` of them are fetched, which proves the size. The largest id
+    per name is then picked from those few rows.
+    """
     table = tracked_teams(teams, watchlist)
-    rows = table.limit(bound + 1).collect()
-    if len(rows) <= bound:
-        return Tracked(table, sorted((r.team_id, r.full_name) for r in rows))
-    return Tracked(table)
+    matches = (teams.select("id", "full_name")
+               .join(watchlist.select("full_name"), "full_name", "left_semi")
+               .limit(bound + 1).collect())
+    if len(matches) > bound:
+        return Tracked(table)
+    best: dict[str, int] = {}
+    for r in matches:
+        if r.id is not None and (r.full_name not in best or r.id > best[r.full_name]):
+            best[r.full_name] = r.id
+    return Tracked(table, sorted((team_id, name) for name, team_id in best.items()))
 
 
 def every_team(teams: DataFrame) -> DataFrame:
