@@ -123,8 +123,8 @@ def points_distribution(report: DataFrame) -> DataFrame:
     """Box-plot statistics of each team's game points."""
     fences = points_fences(report)
     pts = _points(report).select("team_name", "game_points")
-    # One row per team: bounded by the teams in the report.
-    whiskers = (pts.join(F.broadcast(fences.select("team_name", "lo", "hi")), "team_name")
+    # One row per team; adaptive execution broadcasts it after measuring it.
+    whiskers = (pts.join(fences.select("team_name", "lo", "hi"), "team_name")
                 .groupBy("team_name")
                 .agg(F.min(F.when(F.col("game_points") >= F.col("lo"), F.col("game_points"))).alias("lower_whisker"),
                      F.max(F.when(F.col("game_points") <= F.col("hi"), F.col("game_points"))).alias("upper_whisker")))
@@ -136,7 +136,7 @@ def points_outliers(report: DataFrame) -> DataFrame:
     """Report rows beyond their team's whiskers."""
     dist = points_distribution(report).select("team_name", "lower_whisker", "upper_whisker")
     pts = _points(report)
-    return (pts.join(F.broadcast(dist), "team_name")
+    return (pts.join(dist, "team_name")
             .filter((F.col("game_points") < F.col("lower_whisker"))
                     | (F.col("game_points") > F.col("upper_whisker")))
             .select("match_id", "team_id", "team_name", "game_points"))

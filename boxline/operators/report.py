@@ -57,9 +57,9 @@ def league_box_scores(games: DataFrame, stat_lines: DataFrame, teams: DataFrame)
     sides = side_points(games, None)
     box = box_score_rows(dedup_lines(usable_lines(stat_lines)))
     joined = join_sides_box_scores(sides, box)
-    # The league list is a fixed-size reference table (tens of rows).
-    names = F.broadcast(teams.select(F.col("id").alias("team_id"),
-                                     F.col("full_name").alias("team_name")))
+    # The league list is small; adaptive execution broadcasts it once its
+    # measured size is under the threshold, and sort-merges otherwise.
+    names = teams.select(F.col("id").alias("team_id"), F.col("full_name").alias("team_name"))
     return joined.join(names, "team_id", "left").select(*REPORT_COLUMNS)
 
 

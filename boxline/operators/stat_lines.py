@@ -8,7 +8,7 @@ name (the report has no other player key), and the copy with the greatest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxline.functions.columns import LEADER_COLUMNS, MEASURES, best_line, latest, leader, player_name
@@ -107,9 +107,8 @@ def box_scores(stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
 def tied_leaders(stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
     """Every kept line holding its game-and-team maximum in a category.
 
-    The maximum is an aggregate joined back on (game_id, team_id); both sides
-    come out of aggregations hash-partitioned on that key, so the join adds
-    no shuffle of its own.
+    The maximum is a window over (game_id, team_id, category): one shuffle,
+    and each window partition holds one team's players of one game.
     """
     kept = dedup_lines(usable_lines(stat_lines, tracked))
     long = kept.select("game_id", "team_id", "player_name",
@@ -117,8 +116,8 @@ def tied_leaders(stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
                                                    F.col(m).alias("value"))
                                           for m in MEASURES])))
     long = long.filter(F.col("value").isNotNull())
-    tops = long.groupBy("game_id", "team_id", "category").agg(F.max("value").alias("top"))
-    return (long.join(tops, ["game_id", "team_id", "category"])
+    w = Window.partitionBy("game_id", "team_id", "category")
+    return (long.withColumn("top", F.max("value").over(w))
             .filter(F.col("value") == F.col("top"))
             .select("game_id", "team_id", "category", "player_name", "value"))
 
@@ -234,19 +233,25 @@ def classify_stat_lines(stat_lines: DataFrame, games: DataFrame) -> DataFrame:
 
 def landing_delay_profile(stat_lines: DataFrame, games: DataFrame) -> DataFrame:
     """Per season: lines, lines later than 1, 7 and 30 days after tip-off,
-    and the largest delay in hours."""
+    and the largest delay in hours.
+
+    Lines land in files, many at one instant, so they are first counted per
+    (game, season, landed_at) with a map-side partial step; the join to the
+    tip-off times then moves those counts, not the lines.
+    """
     tipoff = (games.filter(F.col("datetime").isNotNull())
               .groupBy(F.col("id").alias("game_id"))
               .agg(F.max("datetime").alias("tipoff")))
-    lines = stat_lines.filter(F.col("game.id").isNotNull()).select(
-        F.col("game.id").alias("game_id"), F.col("game.season").alias("season"), "landed_at")
+    landings = (stat_lines.filter(F.col("game.id").isNotNull())
+                .groupBy(F.col("game.id").alias("game_id"), F.col("game.season").alias("season"),
+                         "landed_at")
+                .agg(F.count(F.lit(1)).alias("n")))
     delay = F.unix_micros("landed_at") - F.unix_micros("tipoff")
     day = 86_400_000_000
-    return (lines.join(tipoff, "game_id")
+    late = lambda days: F.sum(F.when(F.col("delay") > days * day, F.col("n")).otherwise(0))
+    return (landings.join(tipoff, "game_id")
             .withColumn("delay", delay)
             .groupBy("season")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(F.col("delay") > day).alias("late_1d"),
-                 F.count_if(F.col("delay") > 7 * day).alias("late_7d"),
-                 F.count_if(F.col("delay") > 30 * day).alias("late_30d"),
+            .agg(F.sum("n").alias("lines"),
+                 late(1).alias("late_1d"), late(7).alias("late_7d"), late(30).alias("late_30d"),
                  (F.max("delay") / F.lit(3_600_000_000.0)).alias("max_delay_hours")))
