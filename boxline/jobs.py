@@ -92,6 +92,11 @@ def tied_leaders(spark, base_dir):
     return s.tied_leaders(tb.stat_lines, tb.tracked())
 
 
+def team_game_max(spark, base_dir):
+    tb = Tables(spark, base_dir)
+    return s.team_game_max(tb.stat_lines, tb.tracked())
+
+
 def stat_line_columns(spark, base_dir):
     return s.stat_line_columns(Tables(spark, base_dir).stat_lines)
 

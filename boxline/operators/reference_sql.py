@@ -115,6 +115,22 @@ SELECT game_id, team_id, category, player_name, value FROM (
 WHERE value = top
 """
 
+TEAM_GAME_MAX_SQL = f"""
+WITH {TRACKED_CTE}, {KEPT_CTE},
+m AS (
+  SELECT *, max(pts) OVER w AS max_pts, max(reb) OVER w AS max_reb,
+         max(ast) OVER w AS max_ast, max(blk) OVER w AS max_blk
+  FROM kept WHERE team_id IN (SELECT team_id FROM tracked)
+  WINDOW w AS (PARTITION BY game_id, team_id)
+)
+SELECT game_id, team_id, player_name, pts, reb, ast, blk, max_pts, max_reb, max_ast, max_blk,
+  CASE WHEN pts = max_pts THEN player_name END AS pts_leader,
+  CASE WHEN reb = max_reb THEN player_name END AS reb_leader,
+  CASE WHEN ast = max_ast THEN player_name END AS ast_leader,
+  CASE WHEN blk = max_blk THEN player_name END AS blk_leader
+FROM m
+"""
+
 REPORT_CTE = f"""{TRACKED_CTE}, {KEPT_CTE}, {SIDES_CTE},
 box AS ({BOX_SELECT}),
 report AS (

@@ -122,6 +122,24 @@ def tied_leaders(stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
             .select("game_id", "team_id", "category", "player_name", "value"))
 
 
+def team_game_max(stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
+    """Every kept line of a tracked team with its game-and-team maximum per
+    measure (``max_pts`` ...) and a leader flag per measure (``pts_leader``
+    ...): the player's name where the value equals the maximum, else null.
+
+    Unlike the report's single leader per category, the flags show every
+    tied player. One window over (game_id, team_id) computes all four maxima.
+    """
+    kept = dedup_lines(usable_lines(stat_lines, tracked))
+    w = Window.partitionBy("game_id", "team_id")
+    out = kept
+    for m in MEASURES:
+        out = out.withColumn(f"max_{m}", F.max(m).over(w))
+    for m in MEASURES:
+        out = out.withColumn(f"{m}_leader", F.when(F.col(m) == F.col(f"max_{m}"), F.col("player_name")))
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Per stat-line id: the latest landed version.
 
