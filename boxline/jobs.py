@@ -8,9 +8,18 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boxline.functions.columns import integral
 from boxline.operators import dashboard, games as g, report as r, stat_lines as s, tracking as t
+from boxline.plans import etl, export, incremental, quarantine, transform
+from boxline.session import work_dir
+from boxline.sinks.files import read_json_lines, write_json_lines
+from boxline.sinks.jdbc import JdbcTarget
+from boxline.sources import landing as land, pages as pg
 from boxline.sources.tables import read_table
 
 
@@ -268,8 +277,6 @@ def approx_top_scorers(spark, base_dir):
 
 # --- raw page log ------------------------------------------------------------------
 
-from boxline.sources import landing as land, pages as pg  # noqa: E402
-
 
 def page_decode(spark, base_dir):
     return pg.page_decode(Tables(spark, base_dir).api_pages)
@@ -311,13 +318,6 @@ def json_scan_stats(spark, base_dir):
 
 # --- sinks and whole runs -----------------------------------------------------------
 
-import uuid  # noqa: E402
-
-from boxline.plans import dashboard as dash_plan, etl, export, incremental, quarantine, transform  # noqa: E402
-from boxline.session import work_dir  # noqa: E402
-from boxline.sinks.files import read_json_lines, write_json_lines  # noqa: E402
-from boxline.sinks.jdbc import JdbcTarget  # noqa: E402
-
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
@@ -346,9 +346,7 @@ def land_raw_json(spark, base_dir):
     recs = pg.page_records(Tables(spark, base_dir).api_pages)
     etl.land_raw_records(recs, path)
     back = etl.read_raw_records(spark, path)
-    from pyspark.sql import functions as F
     rid = F.try_variant_get(F.try_parse_json("record"), "$.id", "variant")
-    from boxline.functions.columns import integral
     return back.select("entity", "team_id", "page_id", "pos", integral(rid).alias("record_id"))
 
 
