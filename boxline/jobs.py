@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from boxline.functions.columns import integral
 from boxline.operators import dashboard, games as g, report as r, stat_lines as s, tracking as t
+from boxline.operators import trends
 from boxline.plans import etl, export, incremental, quarantine, transform
 from boxline.session import work_dir
 from boxline.sinks.files import read_json_lines, write_json_lines
@@ -275,6 +276,15 @@ def approx_top_scorers(spark, base_dir):
     return dashboard.approx_top_scorers(Tables(spark, base_dir).report())
 
 
+def player_scoring_streaks(spark, base_dir):
+    tb = Tables(spark, base_dir)
+    return trends.player_scoring_streaks(tb.report(), tb.games)
+
+
+def team_rolling_form(spark, base_dir):
+    return trends.team_rolling_form(Tables(spark, base_dir).games)
+
+
 # --- raw page log ------------------------------------------------------------------
 
 

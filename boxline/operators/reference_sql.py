@@ -504,3 +504,50 @@ FROM stat_lines l
 WHERE l.game IS NOT NULL AND l.team.id IS NOT NULL
   AND EXISTS (SELECT 1 FROM tsg WHERE tsg.team_id = l.team.id AND tsg.game_id = l.game.id)
 """
+
+
+# ---------------------------------------------------------------------------
+# Runs and form over time.
+
+PLAYER_SCORING_STREAKS_SQL = f"""
+WITH {REPORT_CTE},
+cal AS (
+  SELECT id AS match_id, arg_max(season, (landed_at, source_file)) AS season,
+         arg_max(date, (landed_at, source_file)) AS date
+  FROM games GROUP BY id
+),
+numbered AS (
+  SELECT r.team_id, c.season, r.best_scorer AS player,
+         row_number() OVER (PARTITION BY r.team_id, c.season ORDER BY c.date, r.match_id) AS n
+  FROM report r JOIN cal c USING (match_id)
+),
+led AS (
+  SELECT *, n - row_number() OVER (PARTITION BY team_id, season, player ORDER BY n) AS island
+  FROM numbered WHERE player IS NOT NULL AND player <> ''
+),
+runs AS (SELECT team_id, season, player, island, count(*) AS run FROM led GROUP BY ALL)
+SELECT team_id, season, player, CAST(sum(run) AS BIGINT) AS games_led, max(run) AS longest_streak
+FROM runs GROUP BY team_id, season, player
+"""
+
+TEAM_ROLLING_FORM_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT id, status, date, home_team.id AS home_team_id, visitor_team.id AS visitor_team_id,
+           home_team_score, visitor_team_score,
+           row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC) AS rn
+    FROM games) WHERE rn = 1
+),
+fin AS (SELECT * FROM cur WHERE status = 'Final' AND home_team_score IS NOT NULL
+                              AND visitor_team_score IS NOT NULL),
+sides AS (
+  SELECT home_team_id AS team_id, id AS game_id, date, home_team_score AS own, visitor_team_score AS opp FROM fin
+  UNION ALL
+  SELECT visitor_team_id, id, date, visitor_team_score, home_team_score FROM fin
+)
+SELECT team_id, game_id, date, count(*) OVER w AS games,
+  CAST(sum(CASE WHEN own > opp THEN 1 ELSE 0 END) OVER w AS BIGINT) AS wins,
+  avg(own) OVER w AS avg_points_for, avg(opp) OVER w AS avg_points_against
+FROM sides WHERE team_id IS NOT NULL
+WINDOW w AS (PARTITION BY team_id ORDER BY date, game_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
