@@ -62,7 +62,8 @@ def bucket_numbers(df: DataFrame, keys: list[str], buckets: int) -> list[int]:
 def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
            buckets: int = 64,
            resolve: Callable[[DataFrame], DataFrame] | None = None,
-           bucket_keys: list[str] | None = None) -> None:
+           bucket_keys: list[str] | None = None,
+           touched: list[int] | None = None) -> None:
     """Merge ``updates`` into the keyed table at ``path``.
 
     Without ``resolve`` an updated key's row replaces the stored one. With
@@ -71,7 +72,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     latest version), so an older update never replaces a newer stored row.
     Applying the same updates twice gives the same table. ``bucket_keys``
     (a prefix of the key, by default all of it) decides the bucket, so rows
-    that are read together can share one.
+    that are read together can share one. ``touched`` may pass the bucket
+    numbers of the updates when the caller already knows them.
     """
     bkeys = bucket_keys or keys
     cols = [c for c in updates.columns if c != BUCKET]
@@ -83,7 +85,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
         _write(with_bucket(merged.select(*cols), bkeys, buckets), path)
         return
     # The touched bucket numbers are at most ``buckets`` values.
-    touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
+    if touched is None:
+        touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
     if not touched:
         return
     stored = spark.read.parquet(path).filter(F.col(BUCKET).isin(touched))

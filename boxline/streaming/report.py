@@ -71,14 +71,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, tracked: Tracked, root:
     f = RunFolders(root)
     batch = batch.persist()
     try:
-        side_rows = batch.filter(F.col("kind") == "side")
-        line_rows = batch.filter(F.col("kind") == "line")
-        upsert(spark, f.sides, _max_sides(side_rows), KEYS, buckets, _max_sides, ["match_id"])
-        upsert(spark, f.lines, _max_lines(line_rows), LINE_KEYS, buckets, _max_lines, ["match_id"])
         touched = batch.select(*KEYS).distinct()
+        # Every state table is bucketed by match_id: one list serves all.
         nums = bucket_numbers(touched, ["match_id"], buckets)
         if not nums:
             return
+        side_rows = batch.filter(F.col("kind") == "side")
+        line_rows = batch.filter(F.col("kind") == "line")
+        upsert(spark, f.sides, _max_sides(side_rows), KEYS, buckets, _max_sides, ["match_id"], nums)
+        upsert(spark, f.lines, _max_lines(line_rows), LINE_KEYS, buckets, _max_lines, ["match_id"], nums)
         sides = read_buckets(spark, f.sides, nums, SIDE_SCHEMA).join(touched, KEYS, "left_semi")
         lines = read_buckets(spark, f.lines, nums, LINE_SCHEMA).join(touched, KEYS, "left_semi")
         lines = lines.withColumnRenamed("match_id", "game_id")
@@ -90,7 +91,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, tracked: Tracked, root:
             _ensure_checkpoint_dir(spark)
             old = read_buckets(spark, f.report, nums, REPORT_SCHEMA).join(touched, KEYS, "left_semi")
             old_leaders = leader_rows(old).distinct().checkpoint(eager=True)
-        upsert(spark, f.report, fresh, KEYS, buckets, bucket_keys=["match_id"])
+        upsert(spark, f.report, fresh, KEYS, buckets, bucket_keys=["match_id"], touched=nums)
         if leader_counts:
             new_leaders = leader_rows(fresh).distinct()
             affected = new_leaders if old_leaders is None else new_leaders.unionByName(old_leaders).distinct()
