@@ -52,33 +52,40 @@ class Tables:
 # --- report -----------------------------------------------------------------
 
 def team_game_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per tracked team per game: score, four stat totals and four category leaders."""
     return Tables(spark, base_dir).report()
 
 
 def game_sides(spark, base_dir):
+    """Tracked teams' sides of every listed game with their greatest listed score."""
     tb = Tables(spark, base_dir)
     return g.game_sides(tb.games, tb.tracked())
 
 
 def box_scores(spark, base_dir):
+    """Totals and leaders per tracked team per game, from stat lines alone."""
     tb = Tables(spark, base_dir)
     return s.box_scores(tb.stat_lines, tb.tracked())
 
 
 def league_box_scores(spark, base_dir):
+    """The team-game report for every team in the league."""
     tb = Tables(spark, base_dir)
     return r.league_box_scores(tb.games, tb.stat_lines, tb.teams)
 
 
 def report_preview(spark, base_dir):
+    """The first twenty report rows in key order."""
     return r.report_preview(Tables(spark, base_dir).report())
 
 
 def score_total_mismatch(spark, base_dir):
+    """Report rows whose listed score differs from the players' summed points."""
     return r.score_total_mismatch(Tables(spark, base_dir).report())
 
 
 def games_without_stats(spark, base_dir):
+    """Tracked sides the report leaves out because no stat line names them."""
     tb = Tables(spark, base_dir)
     return r.games_without_stats(tb.games, tb.stat_lines, tb.tracked())
 
@@ -86,66 +93,81 @@ def games_without_stats(spark, base_dir):
 # --- stat lines ---------------------------------------------------------------
 
 def dedup_stat_lines(spark, base_dir):
+    """One stat line per game, team and player name, copies resolved."""
     return s.dedup_stat_lines(Tables(spark, base_dir).stat_lines)
 
 
 def team_game_totals(spark, base_dir):
+    """Summed measures per game and team over deduplicated lines, all teams."""
     return s.team_game_totals(Tables(spark, base_dir).stat_lines)
 
 
 def team_game_leaders(spark, base_dir):
+    """Category leaders per game and team, all teams."""
     return s.team_game_leaders(Tables(spark, base_dir).stat_lines)
 
 
 def tied_leaders(spark, base_dir):
+    """Every player holding a game-and-team maximum, ties included."""
     tb = Tables(spark, base_dir)
     return s.tied_leaders(tb.stat_lines, tb.tracked())
 
 
 def team_game_max(spark, base_dir):
+    """Kept lines of tracked teams with per-game maxima and leader flags."""
     tb = Tables(spark, base_dir)
     return s.team_game_max(tb.stat_lines, tb.tracked())
 
 
 def stat_line_columns(spark, base_dir):
+    """Stat lines with nested ids, names and measures as flat columns."""
     return s.stat_line_columns(Tables(spark, base_dir).stat_lines)
 
 
 def tracked_team_filter(spark, base_dir):
+    """Stat lines of tracked teams, matched by id."""
     tb = Tables(spark, base_dir)
     return s.tracked_team_filter(tb.stat_lines, tb.tracked())
 
 
 def player_totals(spark, base_dir):
+    """Career games and summed measures per player id, latest line versions."""
     return s.player_totals(Tables(spark, base_dir).stat_lines)
 
 
 def player_game_log(spark, base_dir):
+    """One current line per player per game."""
     return s.player_game_log(Tables(spark, base_dir).stat_lines)
 
 
 def player_season_averages(spark, base_dir):
+    """Games and mean measures per player and season, latest line versions."""
     return s.player_season_averages(Tables(spark, base_dir).stat_lines)
 
 
 def approx_distinct_players(spark, base_dir):
+    """Estimated distinct players per team and season (HyperLogLog++)."""
     return s.approx_distinct_players(Tables(spark, base_dir).stat_lines)
 
 
 def namesake_audit(spark, base_dir):
+    """Names shared by several player ids within one team's game."""
     return s.namesake_audit(Tables(spark, base_dir).stat_lines)
 
 
 def conflicting_stat_lines(spark, base_dir):
+    """A player's repeated lines in a game that disagree on a measure."""
     return s.conflicting_stat_lines(Tables(spark, base_dir).stat_lines)
 
 
 def orphan_stat_lines(spark, base_dir):
+    """Stat lines naming a game the listing lacks."""
     tb = Tables(spark, base_dir)
     return s.orphan_stat_lines(tb.stat_lines, tb.games)
 
 
 def landing_delay_profile(spark, base_dir):
+    """How long after tip-off stat lines land, per season."""
     tb = Tables(spark, base_dir)
     return s.landing_delay_profile(tb.stat_lines, tb.games)
 
@@ -153,78 +175,94 @@ def landing_delay_profile(spark, base_dir):
 # --- games --------------------------------------------------------------------
 
 def home_sides(spark, base_dir):
+    """Tracked home sides, one per listing row."""
     tb = Tables(spark, base_dir)
     return g.home_sides(tb.games, tb.tracked())
 
 
 def visitor_sides(spark, base_dir):
+    """Tracked visitor sides, one per listing row."""
     tb = Tables(spark, base_dir)
     return g.visitor_sides(tb.games, tb.tracked())
 
 
 def union_sides(spark, base_dir):
+    """Home and visitor sides together, repeats kept."""
     tb = Tables(spark, base_dir)
     return g.union_sides(tb.games, tb.tracked())
 
 
 def game_latest_version(spark, base_dir):
+    """Each game's latest landed version."""
     return g.game_latest_version(Tables(spark, base_dir).games)
 
 
 def team_season_summary(spark, base_dir):
+    """Games, wins, losses and points per team and season, finished games."""
     return g.team_season_summary(Tables(spark, base_dir).games)
 
 
 def head_to_head_records(spark, base_dir):
+    """Win-loss record of every pair of teams that met."""
     return g.head_to_head_records(Tables(spark, base_dir).games)
 
 
 def conference_standings(spark, base_dir):
+    """Wins, losses and rank within season and conference."""
     tb = Tables(spark, base_dir)
     return g.conference_standings(tb.games, tb.teams)
 
 
 def duplicate_game_audit(spark, base_dir):
+    """Games listed more than once and how many score versions they carry."""
     return g.duplicate_game_audit(Tables(spark, base_dir).games)
 
 
 # --- collection requests --------------------------------------------------------
 
 def resolve_team_ids(spark, base_dir):
+    """Watched team names mapped to ids in listing order; an unknown name fails."""
     tb = Tables(spark, base_dir)
     return t.resolve_team_ids(tb.teams, tb.watchlist)
 
 
 def team_requests(spark, base_dir):
+    """The collector's request table: one row per watched team and season."""
     tb = Tables(spark, base_dir)
     return t.team_requests(tb.teams, tb.watchlist)
 
 
 def team_season_games(spark, base_dir):
+    """Games of each watched team in each requested season."""
     tb = Tables(spark, base_dir)
     return g.team_season_games(tb.games, tb.requests())
 
 
 def team_game_ids(spark, base_dir):
+    """A request's game ids as one ascending list."""
     tb = Tables(spark, base_dir)
     return g.team_game_ids(tb.games, tb.requests())
 
 
 def batch_game_ids(spark, base_dir):
+    """A request's game ids cut into batches of five."""
     tb = Tables(spark, base_dir)
     return g.batch_game_ids(tb.games, tb.requests())
 
 
 def request_urls(spark, base_dir):
+    """Games-listing URL per request."""
     return g.request_urls(Tables(spark, base_dir).requests())
 
 
 def stats_request_plan(spark, base_dir):
+    """Stats URL per batch of up to five games."""
     tb = Tables(spark, base_dir)
     return g.stats_request_plan(tb.games, tb.requests())
 
 
 def stats_for_games(spark, base_dir):
+    """Stored stat lines of each watched team in its requested games."""
     tb = Tables(spark, base_dir)
     return g.stats_for_games(tb.stat_lines, tb.games, tb.requests())
 
@@ -232,56 +270,69 @@ def stats_for_games(spark, base_dir):
 # --- dashboard -------------------------------------------------------------------
 
 def team_averages(spark, base_dir):
+    """Dashboard: mean points, rebounds, assists and blocks per team."""
     return dashboard.team_averages(Tables(spark, base_dir).report())
 
 
 def leader_frequency(spark, base_dir):
+    """Dashboard: games led per category and player."""
     return dashboard.leader_frequency(Tables(spark, base_dir).report())
 
 
 def leader_count_matrix(spark, base_dir):
+    """Dashboard: games led per player in each category side by side."""
     return dashboard.leader_count_matrix(Tables(spark, base_dir).report())
 
 
 def player_impact(spark, base_dir):
+    """Dashboard: the eight players with the most category leads."""
     return dashboard.player_impact(Tables(spark, base_dir).report())
 
 
 def impact_stack_offsets(spark, base_dir):
+    """Dashboard: bar-segment offsets for the player-impact chart."""
     return dashboard.impact_stack_offsets(Tables(spark, base_dir).report())
 
 
 def top_scorers(spark, base_dir):
+    """Dashboard: the five most frequent best scorers."""
     return dashboard.top_scorers(Tables(spark, base_dir).report())
 
 
 def season_top_scorers(spark, base_dir):
+    """The five most frequent best scorers per season."""
     tb = Tables(spark, base_dir)
     return dashboard.season_top_scorers(tb.report(), tb.games)
 
 
 def points_distribution(spark, base_dir):
+    """Dashboard: box-plot quartiles and whiskers of team game points."""
     return dashboard.points_distribution(Tables(spark, base_dir).report())
 
 
 def points_outliers(spark, base_dir):
+    """Team games beyond their team's whiskers."""
     return dashboard.points_outliers(Tables(spark, base_dir).report())
 
 
 def approx_points_quartiles(spark, base_dir):
+    """Approximate quartiles of team game points for very large reports."""
     return dashboard.approx_points_quartiles(Tables(spark, base_dir).report())
 
 
 def approx_top_scorers(spark, base_dir):
+    """Approximate five most frequent best scorers with estimated counts."""
     return dashboard.approx_top_scorers(Tables(spark, base_dir).report())
 
 
 def player_scoring_streaks(spark, base_dir):
+    """Longest run of consecutive team games led in scoring, per team, season and player."""
     tb = Tables(spark, base_dir)
     return trends.player_scoring_streaks(tb.report(), tb.games)
 
 
 def team_rolling_form(spark, base_dir):
+    """Each team's last-ten-game form as of every finished game."""
     return trends.team_rolling_form(Tables(spark, base_dir).games)
 
 
@@ -289,40 +340,49 @@ def team_rolling_form(spark, base_dir):
 
 
 def page_decode(spark, base_dir):
+    """Status, next cursor and record count of every fetched API page."""
     return pg.page_decode(Tables(spark, base_dir).api_pages)
 
 
 def cursor_chains(spark, base_dir):
+    """Completeness of every request's cursor chain."""
     return pg.cursor_chains(Tables(spark, base_dir).api_pages)
 
 
 def raw_page_ingest(spark, base_dir):
+    """Records of every usable API page with their ids."""
     return pg.raw_page_ingest(Tables(spark, base_dir).api_pages)
 
 
 def json_fields(spark, base_dir):
+    """First and last record ids and the sent cursor of each page, typed."""
     return pg.json_fields(Tables(spark, base_dir).api_pages)
 
 
 # --- landed files --------------------------------------------------------------------
 
 def flatten_pages(spark, base_dir):
+    """Elements of every landed file after removing one level of nesting."""
     return land.flatten_pages(Tables(spark, base_dir).landed_files)
 
 
 def flatten_audit(spark, base_dir):
+    """Element counts per landed file before and after flattening."""
     return land.flatten_audit(Tables(spark, base_dir).landed_files)
 
 
 def json_discover(spark, base_dir):
+    """Landed JSON files a transform run picks up."""
     return land.json_discover(Tables(spark, base_dir).landed_files)
 
 
 def json_scan_games(spark, base_dir):
+    """Typed game rows of landed games files."""
     return land.json_scan_games(Tables(spark, base_dir).landed_files)
 
 
 def json_scan_stats(spark, base_dir):
+    """Typed stat-line rows of landed stats files."""
     return land.json_scan_stats(Tables(spark, base_dir).landed_files)
 
 
@@ -339,19 +399,23 @@ def local_table(name: str) -> JdbcTarget:
 
 
 def csv_sink(spark, base_dir):
+    """Write the report as CSV with a header, overwriting, and read it back."""
     return export.csv_sink(spark, Tables(spark, base_dir).report(), work_dir(spark, "csv_sink"))
 
 
 def jdbc_sink(spark, base_dir):
+    """Replace a relational table's rows with the report and read it back."""
     return export.jdbc_sink(spark, Tables(spark, base_dir).report(), local_table("TEAM_GAME_REPORT"))
 
 
 def report_export(spark, base_dir):
+    """Compute the report once, write CSV and table, return the CSV read back."""
     return export.export_report(spark, Tables(spark, base_dir).report(),
                                 work_dir(spark, "report_export"), local_table("TEAM_GAME_REPORT"))
 
 
 def land_raw_json(spark, base_dir):
+    """Land page records as JSON partitioned by entity and team, read back."""
     path = work_dir(spark, "land_raw_json")
     recs = pg.page_records(Tables(spark, base_dir).api_pages)
     etl.land_raw_records(recs, path)
@@ -366,12 +430,14 @@ WRITE_FLAT_SCHEMA = ("file_id bigint, pos int, id bigint, season int, status str
 
 
 def write_flat_json(spark, base_dir):
+    """Write typed game rows as JSON lines apart from the landing, read back."""
     path = work_dir(spark, "write_flat_json")
     write_json_lines(land.json_scan_games(Tables(spark, base_dir).landed_files), path)
     return read_json_lines(spark, path, WRITE_FLAT_SCHEMA)
 
 
 def box_score_etl(spark, base_dir):
+    """Whole collector run from the page log to the report in CSV and a table."""
     tb = Tables(spark, base_dir)
     res = etl.run_collector(spark, tb.api_pages, tb.tracked(), work_dir(spark, "box_score_etl"),
                             local_table("TEAM_GAME_REPORT"))
@@ -379,17 +445,20 @@ def box_score_etl(spark, base_dir):
 
 
 def landed_file_transform(spark, base_dir):
+    """Flatten raw landed files into a separate folder with audit and quarantine."""
     return transform.transform_landing(spark, Tables(spark, base_dir).landed_files,
                                        work_dir(spark, "landed_file_transform"))
 
 
 def stat_line_quarantine(spark, base_dir):
+    """Split stat lines into clean and rejected rows with a reason."""
     tb = Tables(spark, base_dir)
     return quarantine.quarantine_stat_lines(spark, tb.stat_lines, tb.games,
                                             work_dir(spark, "stat_line_quarantine"))
 
 
 def report_incremental_merge(spark, base_dir):
+    """Stored report kept current by merging rows landed after a cutoff."""
     tb = Tables(spark, base_dir)
     return incremental.incremental_report(spark, tb.games, tb.stat_lines, tb.tracked(),
                                           work_dir(spark, "report_incremental_merge"))
