@@ -27,16 +27,15 @@ def stat_line_columns(stat_lines: DataFrame) -> DataFrame:
 
 
 def tracked_team_filter(stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
-    """Stat lines of tracked teams, matched by id, repeats kept."""
+    """Stat lines of tracked teams, matched by id, repeats kept. With a small
+    tracked set the IN list is written on the nested field so it reaches the
+    Parquet scan."""
+    if tracked.small:
+        stat_lines = stat_lines.filter(tracked.contains(F.col("team.id")))
     flat = stat_lines.select("id", "landed_at", "source_file",
                              F.col("game.id").alias("game_id"),
                              F.col("team.id").alias("team_id"))
-    if tracked.small:
-        # Written against the nested field so the IN list reaches the scan.
-        return stat_lines.filter(tracked.contains(F.col("team.id"))).select(
-            "id", "landed_at", "source_file",
-            F.col("game.id").alias("game_id"), F.col("team.id").alias("team_id"))
-    return tracked.keep(flat, "team_id")
+    return flat if tracked.small else tracked.keep(flat, "team_id")
 
 
 def usable_lines(stat_lines: DataFrame, tracked: Tracked | None = None) -> DataFrame:
