@@ -349,6 +349,11 @@ def cursor_chains(spark, base_dir):
     return pg.cursor_chains(Tables(spark, base_dir).api_pages)
 
 
+def chain_resume_points(spark, base_dir):
+    """Where and how to resume every cursor chain that was not collected completely."""
+    return pg.chain_resume_points(Tables(spark, base_dir).api_pages)
+
+
 def raw_page_ingest(spark, base_dir):
     """Records of every usable API page with their ids."""
     return pg.raw_page_ingest(Tables(spark, base_dir).api_pages)

@@ -445,7 +445,7 @@ tsg AS (
           SELECT id AS game_id, season, home_team.id AS team_id FROM games
           UNION ALL SELECT id, season, visitor_team.id FROM games) g
         ON g.team_id = r.team_id AND g.season = r.season) p
-  JOIN (SELECT id, max(date) AS date, arg_max(home_team.id, landed_at) AS home_id
+  JOIN (SELECT id, max(date) AS date, arg_max_null(home_team.id, landed_at) AS home_id
         FROM games GROUP BY id) pg ON pg.id = p.game_id
 ),
 batches AS (

@@ -71,6 +71,53 @@ SELECT a.chain_id, a.entity, a.team_id, a.season, a.fetches, g.pages, g.records,
 FROM allr a JOIN good g USING (chain_id)
 """
 
+CHAIN_RESUME_POINTS_SQL = f"""
+WITH {PAGE_FACTS_CTE},
+marked AS (
+  SELECT d.*, a.request_url,
+    EXISTS (SELECT 1 FROM api_pages l WHERE l.chain_id = d.chain_id
+            AND l.attempt > d.attempt AND l.cursor IS NOT DISTINCT FROM d.cursor) AS retried
+  FROM decoded d JOIN api_pages a USING (page_id)
+),
+kept AS (
+  SELECT *, lag(next_cursor) OVER w AS prev_next, row_number() OVER w AS rn
+  FROM marked WHERE NOT retried
+  WINDOW w AS (PARTITION BY chain_id ORDER BY attempt)
+),
+judged AS (
+  SELECT *, CASE WHEN rn = 1 THEN cursor IS NULL ELSE cursor IS NOT DISTINCT FROM prev_next END AS linked,
+    regexp_replace(regexp_replace(request_url, '[?&]cursor=[^&]*', '', 'g'), '^([^?]*)&', '\\1?') AS base
+  FROM kept
+),
+chains AS (
+  SELECT chain_id, max(entity) AS entity, max(team_id) AS team_id, max(season) AS season,
+    min(base) AS base,
+    arg_min_null(status, attempt) FILTER (WHERE NOT (status = 'ok' AND linked)) AS b_status,
+    arg_min_null(linked, attempt) FILTER (WHERE NOT (status = 'ok' AND linked)) AS b_linked,
+    arg_min_null(cursor, attempt) FILTER (WHERE NOT (status = 'ok' AND linked)) AS b_cursor,
+    arg_min_null(prev_next, attempt) FILTER (WHERE NOT (status = 'ok' AND linked)) AS b_prev,
+    count(*) FILTER (WHERE NOT (status = 'ok' AND linked)) AS n_bad,
+    arg_max_null(next_cursor, attempt) AS last_next
+  FROM judged GROUP BY chain_id
+),
+acts AS (
+  SELECT chain_id, entity, team_id, season, base,
+    CASE WHEN n_bad = 0 THEN 'continue'
+         WHEN b_status = 'ok' AND NOT b_linked THEN 'continue'
+         WHEN b_status IN ('bad_json', 'missing_data') THEN 'retry' ELSE 'manual' END AS action,
+    CASE WHEN n_bad = 0 THEN last_next
+         WHEN b_status = 'ok' AND NOT b_linked THEN b_prev
+         WHEN b_status IN ('bad_json', 'missing_data') THEN b_cursor END AS resume_cursor
+  FROM chains WHERE n_bad > 0 OR last_next IS NOT NULL
+)
+SELECT chain_id, entity, team_id, season, action, resume_cursor,
+  CASE WHEN action = 'manual' THEN NULL
+       WHEN resume_cursor IS NULL THEN base
+       ELSE base || CASE WHEN contains(base, '?') THEN '&' ELSE '?' END || 'cursor=' || resume_cursor END
+    AS resume_url
+FROM acts
+"""
+
 # Integral JSON numbers as BIGINT; anything else null.
 INTEGRAL_ID = """CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT')
                      THEN TRY_CAST(json_extract_string(e, '$.id') AS BIGINT)

@@ -14,6 +14,7 @@ from tests.oracle import assert_same, duck
 CASES = {
     "page_decode": ref.PAGE_DECODE_SQL,
     "cursor_chains": ref.CURSOR_CHAINS_SQL,
+    "chain_resume_points": ref.CHAIN_RESUME_POINTS_SQL,
     "raw_page_ingest": ref.RAW_PAGE_INGEST_SQL,
     "json_fields": ref.JSON_FIELDS_SQL,
     "flatten_pages": ref.FLATTEN_PAGES_SQL,
