@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxline.functions.columns import LEADER_COLUMNS, MEASURES, nonblank
+from boxline.functions.columns import CATEGORIES, LEADER_COLUMNS, MEASURES, nonblank
 from boxline.operators.games import side_points
 from boxline.operators.stat_lines import box_score_rows, dedup_lines, usable_lines
 from boxline.operators.tracking import Tracked
@@ -89,7 +89,6 @@ def games_without_stats(games: DataFrame, stat_lines: DataFrame, tracked: Tracke
 def leader_rows(report: DataFrame) -> DataFrame:
     """(category, player) once per report row and category with a leader;
     null and empty names are left out."""
-    from boxline.functions.columns import CATEGORIES
     long = report.select(F.inline(F.array(*[
         F.struct(F.lit(cat).alias("category"), F.col(col).alias("player"))
         for cat, col in CATEGORIES])))
