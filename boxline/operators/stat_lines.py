@@ -240,7 +240,8 @@ def classify_stat_lines(stat_lines: DataFrame, games: DataFrame) -> DataFrame:
     """
     known = game_ids(games).select(F.col("id").alias("_gid"), F.lit(True).alias("_known"))
     joined = stat_lines.join(known, stat_lines["game.id"] == known["_gid"], "left")
-    blank = lambda c: F.coalesce(F.trim(c), F.lit("")) == ""
+    # Null or nothing but white space (any Unicode space, tabs, line breaks).
+    blank = lambda c: F.coalesce(c, F.lit("")).rlike(r"(?U)^\s*$")
     reason = (F.when(F.col("game").isNull() | F.col("game.id").isNull(), "no_game")
               .when(F.col("team.id").isNull(), "no_team")
               .when(blank(F.col("player.first_name")) & blank(F.col("player.last_name")), "no_player")

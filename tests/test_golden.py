@@ -107,3 +107,17 @@ def test_largest_id_wins_for_shared_name(spark):
         spark.createDataFrame([(9, "ALD", "Alder", None, None, "Alder Owls", "Owls")], golden.TEAMS_SCHEMA))
     got = t.resolve_team_ids(teams, golden.watchlist(spark)).orderBy("position").collect()
     assert [(x.full_name, x.team_id) for x in got] == [("Alder Owls", 9), ("Birch Foxes", 2)]
+
+
+def test_quarantine_reasons_in_rule_order(spark):
+    g = golden.games(spark)
+    rows = [golden.line(101, 1, " ", "\t", 1, 1, 1, 1, sid=1),           # blank name parts
+            golden.line(101, 1, None, " ", 1, 1, 1, 1, sid=2),      # no-break space only
+            golden.line(777, 1, "Ann", "Ash", 1, 1, 1, 1, sid=3),        # unknown game
+            golden.line(101, 1, "Ann", "Ash", 1, 1, 1, 1, sid=4)]        # clean
+    stats = golden.stat_lines(spark, rows)
+    stats = stats.unionByName(golden.stat_lines(spark, [golden.line(101, 1, None, None, 1, 1, 1, 1, sid=5)])
+                              .withColumn("team", __import__("pyspark.sql.functions", fromlist=["lit"])
+                                          .lit(None).cast(stats.schema["team"].dataType)))
+    got = {r.id: r.reason for r in s.classify_stat_lines(stats, g).collect()}
+    assert got == {1: "no_player", 2: "no_player", 3: "unknown_game", 4: None, 5: "no_team"}
