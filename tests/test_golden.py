@@ -112,7 +112,7 @@ def test_largest_id_wins_for_shared_name(spark):
 def test_quarantine_reasons_in_rule_order(spark):
     g = golden.games(spark)
     rows = [golden.line(101, 1, " ", "\t", 1, 1, 1, 1, sid=1),           # blank name parts
-            golden.line(101, 1, None, " ", 1, 1, 1, 1, sid=2),      # no-break space only
+            golden.line(101, 1, None, "\u00a0", 1, 1, 1, 1, sid=2),  # no-break space only
             golden.line(777, 1, "Ann", "Ash", 1, 1, 1, 1, sid=3),        # unknown game
             golden.line(101, 1, "Ann", "Ash", 1, 1, 1, 1, sid=4)]        # clean
     stats = golden.stat_lines(spark, rows)
