@@ -60,3 +60,15 @@ def test_game_updates_keep_newest_when_older_arrives_late(spark, scratch_dir):
                                             table, progress, buckets=4))
     expected = game_latest_version(first.unionByName(second))
     assert rows(gs.read_game_table(spark, table)) == rows(expected.select(*gs.COLUMNS))
+
+
+def test_replayed_batch_changes_nothing(spark, scratch_dir):
+    teams, watch = golden.teams(spark), golden.watchlist(spark)
+    tr = t.tracked(teams, watch)
+    batch = rs.contributions(golden.games(spark), golden.stat_lines(spark), tr)
+    root = os.path.join(scratch_dir, "state")
+    rs.process_batch(spark, batch, tr, root, buckets=4, leader_counts=True)
+    first = (rows(rs.read_report(spark, root)), rows(rs.read_leader_counts(spark, root)))
+    rs.process_batch(spark, batch, tr, root, buckets=4, leader_counts=True)
+    assert (rows(rs.read_report(spark, root)), rows(rs.read_leader_counts(spark, root))) == first
+    assert first[0] == sorted(golden.EXPECTED_REPORT, key=repr)
