@@ -56,6 +56,13 @@ def team_game_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return Tables(spark, base_dir).report()
 
 
+def team_game_report_by_player_id(spark, base_dir):
+    """The team-game report with players told apart by id, so namesakes on
+    one team count as different players."""
+    tb = Tables(spark, base_dir)
+    return r.team_game_report(tb.games, tb.stat_lines, tb.tracked(), player_key="id")
+
+
 def game_sides(spark, base_dir):
     """Tracked teams' sides of every listed game with their greatest listed score."""
     tb = Tables(spark, base_dir)

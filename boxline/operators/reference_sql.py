@@ -58,6 +58,32 @@ FROM sides s JOIN tracked tr ON s.team_id = tr.team_id
 JOIN box b ON b.game_id = s.match_id AND b.team_id = s.team_id
 """
 
+KEPT_BY_ID_CTE = """
+lines AS (
+  SELECT game.id AS game_id, team.id AS team_id, player.id AS player_id,
+         concat_ws(' ', player.first_name, player.last_name) AS player_name,
+         pts, reb, ast, blk
+  FROM stat_lines WHERE game.id IS NOT NULL AND team.id IS NOT NULL
+),
+kept AS (
+  SELECT game_id, team_id, player_name, pts, reb, ast, blk FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY game_id, team_id, player_id, CASE WHEN player_id IS NULL THEN player_name END
+      ORDER BY pts DESC NULLS LAST, reb DESC NULLS LAST, ast DESC NULLS LAST,
+               blk DESC NULLS LAST, player_name DESC) AS rn
+    FROM lines) WHERE rn = 1
+)"""
+
+TEAM_GAME_REPORT_BY_PLAYER_ID_SQL = f"""
+WITH {TRACKED_CTE}, {KEPT_BY_ID_CTE}, {SIDES_CTE},
+box AS ({BOX_SELECT})
+SELECT s.match_id, s.team_id, tr.full_name AS team_name, s.points AS game_points,
+       b.total_pts, b.total_reb, b.total_ast, b.total_blk,
+       b.best_scorer, b.best_rebounder, b.best_assist, b.best_blocker
+FROM sides s JOIN tracked tr ON s.team_id = tr.team_id
+JOIN box b ON b.game_id = s.match_id AND b.team_id = s.team_id
+"""
+
 LEAGUE_BOX_SCORES_SQL = f"""
 WITH {KEPT_CTE}, {SIDES_CTE},
 box AS ({BOX_SELECT})

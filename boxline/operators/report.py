@@ -39,16 +39,22 @@ def join_sides_box_scores(sides: DataFrame, box: DataFrame) -> DataFrame:
     return sides.withColumnRenamed("points", "game_points").join(box, ["match_id", "team_id"])
 
 
-def report_from(games: DataFrame, stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
-    """The report over any games and stat-line frames of the stored shapes."""
+def report_from(games: DataFrame, stat_lines: DataFrame, tracked: Tracked,
+                player_key: str = "name") -> DataFrame:
+    """The report over any games and stat-line frames of the stored shapes.
+
+    ``player_key`` is "name" (lines of namesakes on one team merge, the
+    report's definition) or "id" (players told apart by id).
+    """
     sides = side_points(games, tracked)
-    box = box_score_rows(dedup_lines(usable_lines(stat_lines, tracked)))
+    box = box_score_rows(dedup_lines(usable_lines(stat_lines, tracked, player_key)))
     joined = tracked.with_name(join_sides_box_scores(sides, box), "team_id")
     return joined.select(*REPORT_COLUMNS)
 
 
-def team_game_report(games: DataFrame, stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
-    return report_from(games, stat_lines, tracked)
+def team_game_report(games: DataFrame, stat_lines: DataFrame, tracked: Tracked,
+                     player_key: str = "name") -> DataFrame:
+    return report_from(games, stat_lines, tracked, player_key)
 
 
 def league_box_scores(games: DataFrame, stat_lines: DataFrame, teams: DataFrame) -> DataFrame:

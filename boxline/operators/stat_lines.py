@@ -38,31 +38,45 @@ def tracked_team_filter(stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
     return flat if tracked.small else tracked.keep(flat, "team_id")
 
 
-def usable_lines(stat_lines: DataFrame, tracked: Tracked | None = None) -> DataFrame:
+def usable_lines(stat_lines: DataFrame, tracked: Tracked | None = None,
+                 player_key: str = "name") -> DataFrame:
     """(game_id, team_id, player_name, measures) of lines with a game and team.
 
     With ``tracked``, only tracked teams; the predicate is on the nested
-    field so Parquet can skip row groups.
+    field so Parquet can skip row groups. ``player_key="id"`` also carries
+    ``player_id`` so lines are told apart by player id instead of name.
     """
     cond = F.col("game.id").isNotNull() & F.col("team.id").isNotNull()
     if tracked is not None and tracked.small:
         cond = cond & tracked.contains(F.col("team.id"))
+    extra = [F.col("player.id").alias("player_id")] if player_key == "id" else []
     lines = stat_lines.filter(cond).select(
         F.col("game.id").alias("game_id"),
         F.col("team.id").alias("team_id"),
         player_name().alias("player_name"),
-        *MEASURES)
+        *extra, *MEASURES)
     if tracked is not None and not tracked.small:
         lines = tracked.keep(lines, "team_id")
     return lines
 
 
 def dedup_lines(lines: DataFrame) -> DataFrame:
-    """One line per (game_id, team_id, player_name), keeping the greatest
-    (pts, reb, ast, blk). Partial aggregation collapses copies map-side."""
-    return (lines.groupBy("game_id", "team_id", "player_name")
-            .agg(best_line(*MEASURES).alias("kept"))
-            .select("game_id", "team_id", "player_name",
+    """One line per player of a team's game, keeping the greatest
+    (pts, reb, ast, blk). Partial aggregation collapses copies map-side.
+
+    Players are keyed by name, or by ``player_id`` when the lines carry it
+    (a line without an id then falls back to its name; among copies of one
+    id that tie on every measure the greatest name is kept).
+    """
+    if "player_id" not in lines.columns:
+        return (lines.groupBy("game_id", "team_id", "player_name")
+                .agg(best_line(*MEASURES).alias("kept"))
+                .select("game_id", "team_id", "player_name",
+                        *[F.col(f"kept.{m}").alias(m) for m in MEASURES]))
+    name_if_no_id = F.when(F.col("player_id").isNull(), F.col("player_name")).alias("_name_key")
+    return (lines.groupBy("game_id", "team_id", "player_id", name_if_no_id)
+            .agg(best_line(*MEASURES, "player_name").alias("kept"))
+            .select("game_id", "team_id", F.col("kept.player_name").alias("player_name"),
                     *[F.col(f"kept.{m}").alias(m) for m in MEASURES]))
 
 

@@ -121,3 +121,16 @@ def test_quarantine_reasons_in_rule_order(spark):
                                           .lit(None).cast(stats.schema["team"].dataType)))
     got = {r.id: r.reason for r in s.classify_stat_lines(stats, g).collect()}
     assert got == {1: "no_player", 2: "no_player", 3: "unknown_game", 4: None, 5: "no_team"}
+
+
+def test_namesakes_merge_by_name_but_not_by_id(spark):
+    rows = [golden.line(101, 1, "Ann", "Ash", 10, 1, 1, 1, pid=7),
+            golden.line(101, 1, "Ann", "Ash", 6, 9, 1, 1, pid=8),    # another player, same name
+            golden.line(101, 1, "Bo", "Beck", 8, 2, 0, 0, pid=9)]
+    teams, watch, games = golden.teams(spark), golden.watchlist(spark), golden.games(spark)
+    tr = t.tracked(teams, watch)
+    stats = golden.stat_lines(spark, rows)
+    by_name = r.team_game_report(games, stats, tr).filter("match_id = 101").first()
+    by_id = r.team_game_report(games, stats, tr, player_key="id").filter("match_id = 101").first()
+    assert (by_name.total_pts, by_name.total_reb) == (18, 3)
+    assert (by_id.total_pts, by_id.total_reb, by_id.best_rebounder) == (24, 12, "Ann Ash")

@@ -14,6 +14,7 @@ from tests.oracle import assert_same, duck
 
 CASES = {
     "team_game_report": ref.TEAM_GAME_REPORT_SQL,
+    "team_game_report_by_player_id": ref.TEAM_GAME_REPORT_BY_PLAYER_ID_SQL,
     "league_box_scores": ref.LEAGUE_BOX_SCORES_SQL,
     "game_sides": ref.GAME_SIDES_SQL,
     "box_scores": ref.BOX_SCORES_SQL,
