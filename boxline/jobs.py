@@ -339,7 +339,7 @@ def player_scoring_streaks(spark, base_dir):
 
 
 def team_rolling_form(spark, base_dir):
-    """Each team's last-ten-game form as of every finished game."""
+    """Each team's last-ten-game form within the season as of every finished game."""
     return trends.team_rolling_form(Tables(spark, base_dir).games)
 
 

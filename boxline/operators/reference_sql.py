@@ -559,7 +559,7 @@ FROM runs GROUP BY team_id, season, player
 TEAM_ROLLING_FORM_SQL = """
 WITH cur AS (
   SELECT * FROM (
-    SELECT id, status, date, home_team.id AS home_team_id, visitor_team.id AS visitor_team_id,
+    SELECT id, status, date, season, home_team.id AS home_team_id, visitor_team.id AS visitor_team_id,
            home_team_score, visitor_team_score,
            row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC) AS rn
     FROM games) WHERE rn = 1
@@ -567,13 +567,14 @@ WITH cur AS (
 fin AS (SELECT * FROM cur WHERE status = 'Final' AND home_team_score IS NOT NULL
                               AND visitor_team_score IS NOT NULL),
 sides AS (
-  SELECT home_team_id AS team_id, id AS game_id, date, home_team_score AS own, visitor_team_score AS opp FROM fin
+  SELECT home_team_id AS team_id, season, id AS game_id, date, home_team_score AS own,
+         visitor_team_score AS opp FROM fin
   UNION ALL
-  SELECT visitor_team_id, id, date, visitor_team_score, home_team_score FROM fin
+  SELECT visitor_team_id, season, id, date, visitor_team_score, home_team_score FROM fin
 )
-SELECT team_id, game_id, date, count(*) OVER w AS games,
+SELECT team_id, season, game_id, date, count(*) OVER w AS games,
   CAST(sum(CASE WHEN own > opp THEN 1 ELSE 0 END) OVER w AS BIGINT) AS wins,
   avg(own) OVER w AS avg_points_for, avg(opp) OVER w AS avg_points_against
 FROM sides WHERE team_id IS NOT NULL
-WINDOW w AS (PARTITION BY team_id ORDER BY date, game_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+WINDOW w AS (PARTITION BY team_id, season ORDER BY date, game_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """

@@ -2,8 +2,8 @@
 
 Stat lines repeat: a line lands again in later files, and a re-fetch may
 carry corrected measures. Within a game and team, lines are keyed by player
-name (the report has no other player key), and the copy with the greatest
-(pts, reb, ast, blk) survives.
+name by default (the report's definition; namesakes merge) or by player id,
+and the copy with the greatest (pts, reb, ast, blk) survives.
 """
 
 from __future__ import annotations

@@ -36,30 +36,32 @@ def player_scoring_streaks(report: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def team_rolling_form(games: DataFrame, window: int = 10) -> DataFrame:
-    """Each team's form over its last ``window`` finished games, as of every
-    finished game: games in the window, wins, and mean points for and
-    against. Finished means the latest landing is 'Final' with both scores.
+    """Each team's form within a season over its last ``window`` finished
+    games, as of every finished game: games in the window, wins, and mean
+    points for and against. Finished means the latest landing is 'Final'
+    with both scores; form starts afresh each season.
 
-    The frame is a bounded rows frame over one team's games in date order.
+    The frame is a bounded rows frame over one team's season in date order,
+    so a window partition never holds more than one season's schedule.
     """
-    keep = latest("landed_at", "source_file", "status", "date",
+    keep = latest("landed_at", "source_file", "status", "date", "season",
                   "home_team_id", "visitor_team_id", "home_team_score", "visitor_team_score")
-    flat = games.select("id", "landed_at", "source_file", "status", "date",
+    flat = games.select("id", "landed_at", "source_file", "status", "date", "season",
                         F.col("home_team.id").alias("home_team_id"),
                         F.col("visitor_team.id").alias("visitor_team_id"),
                         "home_team_score", "visitor_team_score")
     cur = flat.groupBy("id").agg(keep.alias("v")).select("id", "v.*")
     fin = cur.filter((F.col("status") == "Final") & F.col("home_team_score").isNotNull()
                      & F.col("visitor_team_score").isNotNull())
-    sides = fin.select(F.col("id").alias("game_id"), "date", F.inline(F.array(
+    sides = fin.select(F.col("id").alias("game_id"), "season", "date", F.inline(F.array(
         F.struct(F.col("home_team_id").alias("team_id"), F.col("home_team_score").alias("own"),
                  F.col("visitor_team_score").alias("opp")),
         F.struct(F.col("visitor_team_id").alias("team_id"), F.col("visitor_team_score").alias("own"),
                  F.col("home_team_score").alias("opp"))))).filter(F.col("team_id").isNotNull())
-    w = (Window.partitionBy("team_id").orderBy("date", "game_id")
+    w = (Window.partitionBy("team_id", "season").orderBy("date", "game_id")
          .rowsBetween(-(window - 1), Window.currentRow))
     return sides.select(
-        "team_id", "game_id", "date",
+        "team_id", "season", "game_id", "date",
         F.count(F.lit(1)).over(w).alias("games"),
         F.sum((F.col("own") > F.col("opp")).cast("int")).over(w).cast("bigint").alias("wins"),
         F.avg("own").over(w).alias("avg_points_for"),
