@@ -18,13 +18,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings that only take effect when the session starts: checkpoint files of
+# merged stream state are removed once nothing refers to them, so a
+# long-running stream does not fill the checkpoint folder.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "boxline",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    for key, value in {**STARTUP_CONF, **RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
