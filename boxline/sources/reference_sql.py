@@ -7,13 +7,16 @@ VARIANT parser; tests run these over the same tables and compare.
 # Page envelope facts: validity, kind of data and meta, cursor, record count.
 PAGE_FACTS_CTE = """
 p AS (
-  SELECT page_id, chain_id, entity, team_id, season, attempt, cursor, body,
-         json_valid(body) AS valid FROM api_pages
+  -- JSON functions only ever see valid JSON: an invalid body becomes null.
+  SELECT page_id, chain_id, entity, team_id, season, attempt, cursor,
+         json_valid(body) AS valid,
+         CASE WHEN json_valid(body) THEN body ELSE 'null' END AS body
+  FROM api_pages
 ),
 q AS (
   SELECT *,
-    CASE WHEN valid AND json_type(body) = 'OBJECT' THEN json_type(body, '$.data') END AS data_type,
-    CASE WHEN valid AND json_type(body) = 'OBJECT' THEN json_type(body, '$.meta') END AS meta_type
+    CASE WHEN json_type(body) = 'OBJECT' THEN json_type(body, '$.data') END AS data_type,
+    CASE WHEN json_type(body) = 'OBJECT' THEN json_type(body, '$.meta') END AS meta_type
   FROM p
 ),
 r AS (
@@ -154,7 +157,8 @@ FROM f
 # Elements of each parsable file after removing one level of nesting.
 FLAT_CTE = """
 docs AS (
-  SELECT file_id, path, CAST(content AS JSON) AS doc FROM landed_files WHERE json_valid(content)
+  SELECT file_id, path, CAST(CASE WHEN json_valid(content) THEN content ELSE 'null' END AS JSON) AS doc
+  FROM landed_files WHERE json_valid(content)
 ),
 lists AS (
   SELECT file_id, path,
@@ -201,8 +205,8 @@ def _text(path: str) -> str:
 
 
 RAW_FLAT_CTE = FLAT_CTE.replace(
-    "FROM landed_files WHERE json_valid(content)",
-    "FROM landed_files WHERE json_valid(content) AND ends_with(path, '{suffix}') "
+    "  FROM landed_files WHERE json_valid(content)",
+    "  FROM landed_files WHERE json_valid(content) AND ends_with(path, '{suffix}') "
     "AND NOT starts_with(regexp_extract(path, '[^/]*$'), 'transformed_')")
 
 JSON_SCAN_GAMES_SQL = f"""
