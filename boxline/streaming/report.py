@@ -102,7 +102,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, tracked: Tracked, root:
 
 def _recount(spark: SparkSession, f: RunFolders, affected: DataFrame, buckets: int) -> None:
     """Recount games led for the affected (category, player) pairs from the
-    whole result table; pairs that fell to zero are stored as 0."""
+    whole result table; pairs that fell to zero are stored as 0. The result
+    table holds one row per team and game, orders of magnitude fewer rows
+    than the stat lines, so reading it per batch stays cheap."""
     current = leader_rows(read_keyed(spark, f.report)).join(affected, ["category", "player"], "left_semi")
     counts = current.groupBy("category", "player").agg(F.count(F.lit(1)).alias("games"))
     full = (affected.join(counts, ["category", "player"], "left")
