@@ -63,6 +63,12 @@ def team_game_report_by_player_id(spark, base_dir):
     return r.team_game_report(tb.games, tb.stat_lines, tb.tracked(), player_key="id")
 
 
+def late_correction_audit(spark, base_dir):
+    """Report rows that rows landing after the default cutoff add or change."""
+    tb = Tables(spark, base_dir)
+    return r.late_correction_audit(tb.games, tb.stat_lines, tb.tracked())
+
+
 def game_sides(spark, base_dir):
     """Tracked teams' sides of every listed game with their greatest listed score."""
     tb = Tables(spark, base_dir)

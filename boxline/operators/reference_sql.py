@@ -157,16 +157,47 @@ SELECT game_id, team_id, player_name, pts, reb, ast, blk, max_pts, max_reb, max_
 FROM m
 """
 
-REPORT_CTE = f"""{TRACKED_CTE}, {KEPT_CTE}, {SIDES_CTE},
-box AS ({BOX_SELECT}),
-report AS (
+def report_ctes(games: str = "games", stat_lines: str = "stat_lines", sfx: str = "") -> str:
+    """The report's CTEs over the named tables; ``sfx`` suffixes every CTE
+    name so two reports can live in one statement."""
+    return f"""
+tracked{sfx} AS (
+  SELECT t.full_name, max(t.id) AS team_id
+  FROM teams t WHERE t.full_name IN (SELECT full_name FROM watchlist)
+  GROUP BY t.full_name
+),
+lines{sfx} AS (
+  SELECT game.id AS game_id, team.id AS team_id,
+         concat_ws(' ', player.first_name, player.last_name) AS player_name,
+         pts, reb, ast, blk
+  FROM {stat_lines} WHERE game.id IS NOT NULL AND team.id IS NOT NULL
+),
+kept{sfx} AS (
+  SELECT game_id, team_id, player_name, pts, reb, ast, blk FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id, team_id, player_name
+      ORDER BY pts DESC NULLS LAST, reb DESC NULLS LAST,
+               ast DESC NULLS LAST, blk DESC NULLS LAST) AS rn
+    FROM lines{sfx}) WHERE rn = 1
+),
+sides{sfx} AS (
+  SELECT match_id, team_id, max(points) AS points FROM (
+    SELECT id AS match_id, home_team.id AS team_id, home_team_score AS points FROM {games}
+    UNION ALL
+    SELECT id, visitor_team.id, visitor_team_score FROM {games}) s
+  WHERE team_id IS NOT NULL GROUP BY match_id, team_id
+),
+box{sfx} AS ({BOX_SELECT.replace("FROM kept ", f"FROM kept{sfx} ")}),
+report{sfx} AS (
   SELECT s.match_id, s.team_id, tr.full_name AS team_name, s.points AS game_points,
          b.total_pts, b.total_reb, b.total_ast, b.total_blk,
          b.best_scorer, b.best_rebounder, b.best_assist, b.best_blocker
-  FROM sides s JOIN tracked tr ON s.team_id = tr.team_id
-  JOIN box b ON b.game_id = s.match_id AND b.team_id = s.team_id
+  FROM sides{sfx} s JOIN tracked{sfx} tr ON s.team_id = tr.team_id
+  JOIN box{sfx} b ON b.game_id = s.match_id AND b.team_id = s.team_id
 )"""
 
+
+REPORT_CTE = report_ctes()
+
 REPORT_PREVIEW_SQL = f"""
 WITH {REPORT_CTE}
 SELECT * FROM report ORDER BY match_id, team_id LIMIT 20
@@ -578,3 +609,26 @@ SELECT team_id, season, game_id, date, count(*) OVER w AS games,
 FROM sides WHERE team_id IS NOT NULL
 WINDOW w AS (PARTITION BY team_id, season ORDER BY date, game_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
+
+
+# The report over rows landed before 2022-01-01 (the default cutoff), against
+# the report over all rows.
+LATE_CORRECTION_AUDIT_SQL = f"""
+WITH games_early AS (SELECT * FROM games WHERE landed_at < TIMESTAMPTZ '2022-01-01 00:00:00+00'),
+stat_lines_early AS (SELECT * FROM stat_lines WHERE landed_at < TIMESTAMPTZ '2022-01-01 00:00:00+00'),
+{report_ctes()}, {report_ctes("games_early", "stat_lines_early", "_early")},
+j AS (
+  SELECT coalesce(b.match_id, a.match_id) AS match_id, coalesce(b.team_id, a.team_id) AS team_id,
+    CASE WHEN b.match_id IS NULL THEN 'added' WHEN a.match_id IS NULL THEN 'removed'
+         WHEN (b.team_name, b.game_points, b.total_pts, b.total_reb, b.total_ast, b.total_blk,
+               b.best_scorer, b.best_rebounder, b.best_assist, b.best_blocker)
+              IS DISTINCT FROM
+              (a.team_name, a.game_points, a.total_pts, a.total_reb, a.total_ast, a.total_blk,
+               a.best_scorer, a.best_rebounder, a.best_assist, a.best_blocker) THEN 'changed' END AS change,
+    b.game_points AS before_game_points, a.game_points AS after_game_points,
+    b.total_pts AS before_total_pts, a.total_pts AS after_total_pts,
+    b.best_scorer AS before_best_scorer, a.best_scorer AS after_best_scorer
+  FROM report_early b FULL OUTER JOIN report a ON a.match_id = b.match_id AND a.team_id = b.team_id
+)
+SELECT * FROM j WHERE change IS NOT NULL
+"""

@@ -92,6 +92,44 @@ def games_without_stats(games: DataFrame, stat_lines: DataFrame, tracked: Tracke
     return sides.join(have, ["match_id", "team_id"], "left_anti").select("match_id", "team_id", "points")
 
 
+AUDITED = ("game_points", "total_pts", "best_scorer")
+
+
+def late_correction_audit(games: DataFrame, stat_lines: DataFrame, tracked: Tracked,
+                          cutoff: str = "2022-01-01T00:00:00Z") -> DataFrame:
+    """Report rows that rows landing at or after ``cutoff`` add or change.
+
+    The report is built twice, from rows landed before the cutoff and from
+    all rows, and the two are joined on the key: ``change`` is 'added' for
+    a key only the full report has, 'removed' for one only the early report
+    has, and 'changed' when any report value differs (nulls compare equal).
+    Before and after values of the score, total points and best scorer are
+    shown. Both reports come out hash-partitioned on the key, so the full
+    outer join adds no exchange of its own.
+    """
+    ts = F.to_timestamp(F.lit(cutoff))
+    before = report_from(games.filter(F.col("landed_at") < ts),
+                         stat_lines.filter(F.col("landed_at") < ts), tracked)
+    after = report_from(games, stat_lines, tracked)
+    values = [c for c in REPORT_COLUMNS if c not in ("match_id", "team_id")]
+    b = before.select("match_id", "team_id", F.lit(True).alias("_in_b"),
+                      *[F.col(c).alias(f"b_{c}") for c in values])
+    a = after.select("match_id", "team_id", F.lit(True).alias("_in_a"),
+                     *[F.col(c).alias(f"a_{c}") for c in values])
+    j = b.join(a, ["match_id", "team_id"], "full_outer")
+    same = None
+    for c in values:
+        eq = F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}"))
+        same = eq if same is None else same & eq
+    change = (F.when(F.col("_in_b").isNull(), F.lit("added"))
+              .when(F.col("_in_a").isNull(), F.lit("removed"))
+              .when(~same, F.lit("changed")))
+    out = j.withColumn("change", change).filter(F.col("change").isNotNull())
+    return out.select("match_id", "team_id", "change",
+                      *[x for c in AUDITED for x in (F.col(f"b_{c}").alias(f"before_{c}"),
+                                                    F.col(f"a_{c}").alias(f"after_{c}"))])
+
+
 def leader_rows(report: DataFrame) -> DataFrame:
     """(category, player) once per report row and category with a leader;
     null and empty names are left out."""
@@ -107,4 +145,5 @@ def report_keys(report: DataFrame) -> DataFrame:
 
 __all__ = ["REPORT_COLUMNS", "REPORT_SCHEMA", "team_game_report", "report_from",
            "league_box_scores", "report_preview", "score_total_mismatch",
-           "games_without_stats", "leader_rows", "MEASURES", "LEADER_COLUMNS"]
+           "games_without_stats", "leader_rows", "late_correction_audit", "MEASURES",
+           "LEADER_COLUMNS"]

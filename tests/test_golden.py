@@ -134,3 +134,16 @@ def test_namesakes_merge_by_name_but_not_by_id(spark):
     by_id = r.team_game_report(games, stats, tr, player_key="id").filter("match_id = 101").first()
     assert (by_name.total_pts, by_name.total_reb) == (18, 3)
     assert (by_id.total_pts, by_id.total_reb, by_id.best_rebounder) == (24, 12, "Ann Ash")
+
+
+def test_late_correction_audit(spark):
+    teams, watch = golden.teams(spark), golden.watchlist(spark)
+    late = golden.T0.replace(year=2024)
+    games = golden.games(spark).unionByName(golden.games(spark, [golden.game(106, 1, 3, 40, 30, landed=late)]))
+    stats = golden.stat_lines(spark).unionByName(golden.stat_lines(spark, [
+        golden.line(106, 1, "Ann", "Ash", 40, 1, 1, 1, landed=late),
+        golden.line(101, 1, "Bo", "Beck", 16, 7, None, 0, landed=late)]))
+    got = rows(r.late_correction_audit(games, stats, t.tracked(teams, watch), "2023-06-01T00:00:00Z"),
+               ["match_id"])
+    assert got == [(101, 1, "changed", 30, 30, 30, 31, "Ann Ash", "Bo Beck"),
+                   (106, 1, "added", None, 40, None, 40, None, "Ann Ash")]

@@ -25,6 +25,7 @@ CASES = {
     "team_game_max": ref.TEAM_GAME_MAX_SQL,
     "player_scoring_streaks": ref.PLAYER_SCORING_STREAKS_SQL,
     "team_rolling_form": ref.TEAM_ROLLING_FORM_SQL,
+    "late_correction_audit": ref.LATE_CORRECTION_AUDIT_SQL,
     "report_preview": ref.REPORT_PREVIEW_SQL,
     "score_total_mismatch": ref.SCORE_TOTAL_MISMATCH_SQL,
     "games_without_stats": ref.GAMES_WITHOUT_STATS_SQL,
