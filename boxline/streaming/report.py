@@ -11,7 +11,8 @@ as an ordinary batch job:
    state and upserted into the result table;
 3. optionally, leader counts of every player who led a touched key before
    or after the batch are recounted from the result table and upserted, so
-   a leader that changes is taken off the old player's count.
+   a leader that changes is taken off the old player's count; those players
+   are recorded under the batch id first, so a replay recounts them too.
 
 Max-merges and recounts are idempotent: a batch replayed after a restart
 leaves the same tables. No watermark drops late rows; the state keeps every
@@ -67,7 +68,16 @@ def _max_lines(rows: DataFrame) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, tracked: Tracked, root: str,
-                  buckets: int = 64, leader_counts: bool = False) -> None:
+                  buckets: int = 64, leader_counts: bool = False,
+                  batch_id: int | None = None) -> None:
+    """Apply one micro-batch to the state, result and leader-count tables.
+
+    With leader counts, the players whose counts the batch can change (the
+    touched keys' leaders before and after) are written down under the
+    batch id before any table changes, and a replay of the same batch id
+    reuses that record: a crash between the report upsert and the recount
+    therefore cannot lose the players who lost a lead.
+    """
     f = RunFolders(root)
     batch = batch.persist()
     try:
@@ -85,21 +95,34 @@ def process_batch(spark: SparkSession, batch: DataFrame, tracked: Tracked, root:
         lines = lines.withColumnRenamed("match_id", "game_id")
         box = box_score_rows(lines)
         fresh = tracked.with_name(join_sides_box_scores(sides, box), "team_id").select(*REPORT_COLUMNS)
-        old_leaders = None
-        if leader_counts and exists(spark, f.report):
-            # Materialised before the upsert rewrites the buckets it reads.
-            _ensure_checkpoint_dir(spark)
-            old = read_buckets(spark, f.report, nums, REPORT_SCHEMA).join(touched, KEYS, "left_semi")
-            old_leaders = leader_rows(old).distinct().checkpoint(eager=True)
+        affected = _affected_players(spark, f, fresh, touched, nums, batch_id) if leader_counts else None
         upsert(spark, f.report, fresh, KEYS, buckets, bucket_keys=["match_id"], touched=nums)
         if leader_counts:
-            new_leaders = leader_rows(fresh).distinct()
-            affected = new_leaders if old_leaders is None else new_leaders.unionByName(old_leaders).distinct()
             _recount(spark, f, affected, buckets)
     finally:
         batch.unpersist()
 
 
+def _affected_players(spark: SparkSession, f: RunFolders, fresh: DataFrame, touched: DataFrame,
+                      nums: list[int], batch_id: int | None) -> DataFrame:
+    """(category, player) pairs that led a touched key before or after the
+    batch, read from the batch's record when a replay finds one."""
+    record = f"{f.affected}/batch={batch_id}" if batch_id is not None else None
+    if record is not None and exists(spark, record):
+        return spark.read.parquet(record)
+    pairs = leader_rows(fresh).distinct()
+    if exists(spark, f.report):
+        old = read_buckets(spark, f.report, nums, REPORT_SCHEMA).join(touched, KEYS, "left_semi")
+        pairs = pairs.unionByName(leader_rows(old)).distinct()
+    if record is None:
+        # No batch id to record under: materialise before the upsert
+        # rewrites the buckets the old leaders are read from.
+        _ensure_checkpoint_dir(spark)
+        return pairs.checkpoint(eager=True)
+    pairs.write.mode("overwrite").parquet(record)
+    return spark.read.parquet(record)
+
+
 def _recount(spark: SparkSession, f: RunFolders, affected: DataFrame, buckets: int) -> None:
     """Recount games led for the affected (category, player) pairs from the
     whole result table; pairs that fell to zero are stored as 0. The result
@@ -120,7 +143,7 @@ def start_report_stream(spark: SparkSession, games_stream: DataFrame, stats_stre
     stream = contributions(games_stream, stats_stream, tracked)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, tracked, root, buckets, leader_counts)
+        process_batch(spark, batch, tracked, root, buckets, leader_counts, batch_id)
 
     return (stream.writeStream.foreachBatch(handle)
             .option("checkpointLocation", progress)

@@ -72,3 +72,29 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
     rs.process_batch(spark, batch, tr, root, buckets=4, leader_counts=True)
     assert (rows(rs.read_report(spark, root)), rows(rs.read_leader_counts(spark, root))) == first
     assert first[0] == sorted(golden.EXPECTED_REPORT, key=repr)
+
+
+def test_replay_after_a_crash_before_the_recount(spark, scratch_dir):
+    """The first attempt of batch 1 updates the report and dies before the
+    recount; its replay must still take the lost lead off the old leader."""
+    teams, watch = golden.teams(spark), golden.watchlist(spark)
+    tr = t.tracked(teams, watch)
+    root = os.path.join(scratch_dir, "state")
+    first = rs.contributions(golden.games(spark), golden.stat_lines(spark), tr)
+    rs.process_batch(spark, first, tr, root, buckets=4, leader_counts=True, batch_id=0)
+    late = golden.T0.replace(year=2024)
+    correction = rs.contributions(golden.games(spark, [golden.game(101, 1, 3, 30, 20)]),
+                                  golden.stat_lines(spark, [golden.line(101, 1, "Bo", "Beck", 16, 7, None, 0,
+                                                                        landed=late)]), tr)
+    real_recount = rs._recount
+    try:
+        rs._recount = lambda *a, **k: (_ for _ in ()).throw(RuntimeError("executor lost"))
+        try:
+            rs.process_batch(spark, correction, tr, root, buckets=4, leader_counts=True, batch_id=1)
+        except RuntimeError:
+            pass
+    finally:
+        rs._recount = real_recount
+    rs.process_batch(spark, correction, tr, root, buckets=4, leader_counts=True, batch_id=1)
+    counts = {(x.category, x.player): x.games for x in rs.read_leader_counts(spark, root).collect()}
+    assert counts[("scoring", "Ann Ash")] == 2 and counts[("scoring", "Bo Beck")] == 1
