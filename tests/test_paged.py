@@ -60,3 +60,32 @@ def test_request_tables(spark):
     assert sorted(r.request_url for r in s) == [
         "https://api.courtfeed.example/v1/stats?team_ids[]=1&game_ids[]=101&game_ids[]=102",
         "https://api.courtfeed.example/v1/stats?team_ids[]=2&game_ids[]=102"]
+
+
+def test_with_cursor_encodes_and_picks_the_separator():
+    assert paged.with_cursor("https://a/v1/games?seasons[]=1", None) == "https://a/v1/games?seasons[]=1"
+    assert paged.with_cursor("https://a/v1/games?seasons[]=1", "25") == "https://a/v1/games?seasons[]=1&cursor=25"
+    assert paged.with_cursor("https://a/v1/games", "a b&c") == "https://a/v1/games?cursor=a%20b%26c"
+
+
+def test_next_cursor_reads_numbers_strings_and_oddities():
+    assert paged.next_cursor('{"data":[],"meta":{"next_cursor":25}}') == (True, "25")
+    assert paged.next_cursor('{"data":[],"meta":{"next_cursor":"x"}}') == (True, "x")
+    assert paged.next_cursor('{"data":[],"meta":{"next_cursor":null}}') == (True, None)
+    assert paged.next_cursor('{"data":[],"meta":"oops"}') == (True, None)
+    assert paged.next_cursor('{"data":[]}') == (True, None)
+    assert paged.next_cursor("<html>502</html>") == (False, None)
+
+
+def test_follow_chain_gives_up_after_retries_and_caps_fetches():
+    def always_busy(url):
+        return 429, '{"error":"Too Many Requests"}'
+    got = list(paged.follow_chain(always_busy, "https://a/x", 0, 10, 2, sleep=lambda _: None))
+    assert [s for _, _, _, _, s, _ in got] == [429, 429, 429]
+
+    counter = iter(range(1000))
+
+    def endless(url):
+        return 200, '{"data":[1],"meta":{"next_cursor":"c%d"}}' % next(counter)
+    got = list(paged.follow_chain(endless, "https://a/x", 0, 5, 2, sleep=lambda _: None))
+    assert len(got) == 5
