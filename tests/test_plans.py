@@ -45,3 +45,15 @@ def test_no_python_or_cartesian_nodes(spark, name):
 def test_copies_collapse_before_the_shuffle(report_plan):
     # The deduplication runs a partial aggregate ahead of its exchange.
     assert "partial_max(struct(pts" in report_plan
+
+
+def test_top_k_per_season_is_cut_before_the_shuffle(spark):
+    text = plan_text(jobs.season_top_scorers(spark, sf_dir("sf0.01")))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_landings_are_counted_before_the_delay_join(spark):
+    text = plan_text(jobs.landing_delay_profile(spark, sf_dir("sf0.01")))
+    # A partial count per (game, season, landed_at) runs ahead of its exchange.
+    assert "partial_count(1)" in text
+    assert "keys=[_groupingexpression" in text or "keys=[game_id" in text
