@@ -15,6 +15,7 @@ import sys
 
 from boxline import jobs
 from boxline.session import apply_conf, build_session
+from boxline.sinks.files import write_csv
 
 
 def job_names() -> dict[str, str]:
@@ -45,10 +46,11 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     spark = spark or build_session()
     apply_conf(spark)
     result = getattr(jobs, args.job)(spark, args.tables)
-    writer = result.write.mode("overwrite")
     if args.format == "csv":
-        writer = writer.option("header", True).option("escape", '"')
-    getattr(writer, args.format)(args.out)
+        # Header, doubled quotes, spaces around values kept.
+        write_csv(result, args.out)
+    else:
+        getattr(result.write.mode("overwrite"), args.format)(args.out)
     return 0
 
 

@@ -20,3 +20,14 @@ def test_runs_a_job(spark, scratch_dir):
     out = os.path.join(scratch_dir, "report")
     assert cli.main(["team_game_report", "--tables", sf_dir("sf0.001"), "--out", out], spark=spark) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(out).select("match_id", "team_id").distinct().count() > 0
+
+
+def test_csv_output_has_a_header(spark, scratch_dir):
+    from boxline.plans.export import read_report_csv
+    out = os.path.join(scratch_dir, "csv")
+    assert cli.main(["team_game_report", "--tables", sf_dir("sf0.001"), "--out", out,
+                     "--format", "csv"], spark=spark) == 0
+    part = sorted(f for f in os.listdir(out) if f.endswith(".csv"))[0]
+    with open(os.path.join(out, part)) as fh:
+        assert fh.readline().startswith("match_id,team_id,team_name,game_points")
+    assert read_report_csv(spark, out).count() > 0
