@@ -7,7 +7,7 @@ key need no comparison.
 
 * A set with more unique keys than a partner may differ in has no partner. That
   rules out nearly all texts before any pair is formed.
-* Of the others, each is first compared with the sets that stand for its keys, which joins
+* Of the others, each is first compared with one set that stands for its keys, which joins
   groups of copies without comparing all their pairs.
 * Only between different groups are further pairs formed, from a set's rarest
   keys, as many as it needs. Every pair is verified on the whole texts.
@@ -51,44 +51,50 @@ def set_id(items: np.ndarray) -> int | None:
     return int(mix(np.array([mix(items ^ np.uint64(0x5851F42D4C957F2D)).sum() + np.uint64(len(items))], np.uint64)).view(np.int64)[0])
 
 
-def segment_keys(items: np.ndarray, band: int) -> tuple[np.ndarray, int]:
-    """Keys of a set among sets of up to ``2 ** (band + 1)`` shingles, and how many a partner may lack."""
-    size, most = len(items), (2 << band) - 1
+def bands(size: int) -> tuple[int, ...]:
+    """A set's own size band and, if a partner can be in it, the next; band ``b`` starts at ``2 ** b``."""
+    own = size.bit_length() - 1
+    return () if not size else (own, own + 1) if size * 100 >= LEAST * (2 << own) else (own,)
+
+
+def may_differ(size: int, band: int) -> int:
+    """In how many of the shingles compared a set and a partner of the band can differ at most."""
+    most = (2 << band) - 1
     differ = (size + min(most, size * 100 // LEAST)) * (100 - LEAST) // (100 + LEAST)
     rate = min(1.0, FULL / (1 << band))
-    if rate < 1:
-        items = items[items < np.uint64(int(rate * 2**64))]
-        differ = math.ceil(differ * rate + SAFETY * math.sqrt(differ * rate))
+    return differ if rate == 1 else math.ceil(differ * rate + SAFETY * math.sqrt(differ * rate))
+
+
+def segment_keys(items: np.ndarray, band: int) -> list[np.ndarray]:
+    """Keys of a set among sets of the band: whole segments, and single shingles if those are too few."""
+    size, most = len(items), (2 << band) - 1
+    if (1 << band) > FULL:
+        items = items[: np.searchsorted(items, np.uint64(FULL * 2**64 >> band))]
     segments = min(most, 2 * FULL - 1)
     if not len(items):
-        return items, differ
+        return [items, items]
     spread = mix(items + np.uint64(band))
     at = (spread >> np.uint64(32)) % np.uint64(segments)
     order = np.argsort(at, kind="stable")
     first = np.flatnonzero(np.diff(at[order].astype(np.int64), prepend=-1))
     keys = mix(np.add.reduceat(spread[order], first) ^ mix(at[order][first] + np.uint64(band << 32)))
-    if len(keys) <= differ:
-        # Too many shingles share segments: partners in the same position meet by single shingles.
-        keys = np.concatenate([keys, mix(spread ^ np.uint64(0x2545F4914F6CDD1D))])
-        differ = len(keys)
-    return keys, differ
-
-
-def set_keys(items: np.ndarray) -> list[tuple[np.ndarray, int]]:
-    """Keys among sets of its own size band and, if a partner can be in it, of the next."""
-    if not len(items):
-        return []
-    band = len(items).bit_length() - 1
-    return [segment_keys(items, b) for b in (band, band + 1)[: 1 + (len(items) * 100 >= LEAST * (2 << band))]]
+    # If too many shingles share segments, partners in the same position meet by single shingles.
+    few = len(keys) <= may_differ(size, band)
+    return [keys, mix(spread ^ np.uint64(0x2545F4914F6CDD1D)) if few else keys[:0]]
 
 
 def keyed(texts: DataFrame) -> DataFrame:
-    """For texts with ``set_id``: rows ``key``, ``set_id``, ``lane`` (own band or next)."""
+    """Rows ``key``, ``set_id``, ``lane``: 0 and 1 for segments in a set's bands, 2 and 3 for single shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            out = [(keys, owner, lane) for text in batch.column("text").to_pylist() if len(items := shingles(text))
-                   for owner in (set_id(items),) for lane, (keys, _) in enumerate(set_keys(items))]
+            out = []
+            for text in batch.column("text").to_pylist():
+                items = shingles(text)
+                owner = set_id(items)
+                for lane, band in enumerate(bands(len(items))):
+                    whole, single = segment_keys(items, band)
+                    out += [(whole, owner, lane), (single, owner, lane + 2)]
             if out:
                 sizes = [len(keys) for keys, _, _ in out]
                 yield pa.RecordBatch.from_arrays(
@@ -104,10 +110,12 @@ def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            good = []
-            for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist()):
-                x, y = shingles(one), shingles(other)
-                both = len(np.intersect1d(x, y, assume_unique=True))
+            good, last, y = [], None, None
+            for b, one, other in zip(*(batch.column(c).to_pylist() for c in ("b", "one", "other"))):
+                if b != last:  # pairs arrive sorted by b
+                    last, y = b, shingles(other)
+                x = shingles(one)
+                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
                 good.append(100 * both >= LEAST * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good))
 
@@ -131,7 +139,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             sets = [shingles(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row_key"), pa.array(map(len, sets), pa.int64()), pa.array(map(set_id, sets), pa.int64()),
-                 pa.array([[differ for _, differ in set_keys(items)] for items in sets], pa.list_(pa.int32()))],
+                 pa.array([[may_differ(len(items), band) for band in bands(len(items))] for items in sets], pa.list_(pa.int32()))],
                 ["doc_id", "row_key", "n_shingles", "set_id", "differ"])
 
     sets = saved(texts.mapInArrow(measure, "doc_id long, row_key long, n_shingles long, set_id long, differ array<int>"), "shingle_sets")
@@ -142,30 +150,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = sets.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key"), F.first("differ").alias("differ"))
     open_sets = (distinct.select("set_id", "row_key", F.posexplode("differ").alias("lane", "differ"))
                  .join(unique, ["set_id", "lane"], "left").withColumn("spare", F.col("differ") - F.coalesce("n", F.lit(0)))
-                 .where("spare >= 0").groupBy("row_key", "set_id").agg(F.max("spare").alias("spare")))
-    open_texts = saved(texts.join(open_sets, "row_key").dropDuplicates(["set_id"]).select("set_id", "text", "spare"), "open_texts")
+                 .where("spare >= 0").groupBy("row_key", "set_id").agg(F.max("spare").alias("spare"), F.max("differ").alias("differ")))
+    open_texts = saved(texts.join(open_sets, "row_key").dropDuplicates(["set_id"]).select("set_id", "text", "spare", "differ"), "open_texts")
     keys = saved(keyed(open_texts), "shingle_keys")
 
-    # Each key has a set that stands for it, chosen at random; a set meets the two it shares most keys with.
-    shared = keys.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "set_id"), "set_id"))["set_id"].alias("centre"),
-                                     F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count(F.lit(1)).alias("holders"))
-    shared = saved(shared.where("low < high").select("key", "centre", "holders"), "shared_keys")
+    # The set with the fewest keys of its own stands for those it shares: among copies with changes
+    # of their own that is the one they were made from. A set meets the one it shares most keys with.
+    held = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    common = saved(keys.join(held.where("low < high").select("key", "holders"), "key"), "common_keys")
+    weights = (common.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).join(keys.groupBy("set_id").agg(F.count(F.lit(1)).alias("all")), "set_id")
+               .select("set_id", (F.col("n") / F.col("all")).alias("weight")))
+    weighted = common.join(weights, "set_id")
+    centres = weighted.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
     most = Window.partitionBy("set_id").orderBy(F.desc("n"), "centre")
-    first_pairs = (keys.join(shared, "key").where("set_id <> centre").groupBy("set_id", "centre").agg(F.count(F.lit(1)).alias("n"))
-                   .withColumn("place", F.row_number().over(most)).where("place <= 2")
-                   .select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct())
+    first_pairs = (common.join(saved(centres, "centres"), "key").where("set_id <> centre").groupBy("set_id", "centre").agg(F.count(F.lit(1)).alias("n"))
+                   .withColumn("place", F.row_number().over(most)).where("place = 1")
+                   .select(F.greatest("set_id", "centre").alias("a"), F.least("set_id", "centre").alias("b")).distinct())
     links = saved(similar(first_pairs, open_texts), "similar")
     groups = connected(links)
 
     # What is left are pairs between groups. The smaller group's sets look for them.
     ranked = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select(
         F.col("node").alias("set_id"), F.struct("size", "component").alias("group"))
-    members = saved(keys.join(shared.select("key", "holders"), "key").join(ranked, "set_id", "left").withColumn(
+    members = saved(common.join(ranked, "set_id", "left").withColumn(
         "group", F.coalesce("group", F.struct(F.lit(1).cast("long").alias("size"), F.col("set_id").alias("component")))), "key_members")
     mixed = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("largest")).where("least < largest").select("key", "largest")
     rare = Window.partitionBy("set_id", "lane").orderBy("holders", "key")
-    seekers = (members.join(open_texts.select("set_id", "spare"), "set_id").withColumn("place", F.row_number().over(rare))
-               .where("place <= spare + 1").join(mixed, "key").where("group < largest")
+    seekers = (members.join(open_texts.select("set_id", "spare", "differ"), "set_id").withColumn("place", F.row_number().over(rare))
+               .where("place <= if(lane < 2, spare, differ) + 1").join(mixed, "key").where("group < largest")
                .select("key", F.col("set_id").alias("seeker"), F.col("group").alias("own")))
     further = (seekers.join(members, "key").where("own < group")
                .select(F.least("seeker", "set_id").alias("a"), F.greatest("seeker", "set_id").alias("b")).distinct())
