@@ -102,7 +102,13 @@ def maybe_repeated(windows: np.ndarray, sketch: np.ndarray, bits: int) -> np.nda
     return found
 
 
-def drop_repeated(docs: DataFrame, size: int = 35, bits: int = 29) -> DataFrame:
+def sketch_bits(texts: DataFrame, most: int) -> int:
+    """The sketch's size for a corpus: about four cells per word, between one block and ``2 ** most`` cells."""
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(most, max(BLOCK.bit_length() - 1, (4 * n_bytes // 7).bit_length()))
+
+
+def drop_repeated(docs: DataFrame, size: int = 35, most_bits: int = 30) -> DataFrame:
     """Remove every word covered by a run of ``size`` words that also starts elsewhere.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one
@@ -111,13 +117,15 @@ def drop_repeated(docs: DataFrame, size: int = 35, bits: int = 29) -> DataFrame:
     well as between them, so all copies go. A text that is null, empty or shorter
     than ``size`` words loses nothing. Equal rows count as copies of one another.
 
-    The sketch has two rows of ``2 ** bits`` cells and takes ``2 ** (bits - 2)`` bytes
-    in each Python worker. With fewer than about four cells per word of the corpus
-    more windows are grouped in step 2; the result is the same.
+    The sketch has two rows of about four cells per word of the corpus, but at
+    most ``2 ** most_bits`` cells each, and takes two bits per cell in each Python
+    worker. Where that leaves fewer cells per word, more windows are grouped in
+    step 2; the result is the same.
     """
     spark = docs.sparkSession
     # Ids may be missing or repeated; a row is told by its id and text together.
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    bits = sketch_bits(texts, most_bits)
     sketch = spark.sparkContext.broadcast(repeated_cells(texts, size, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
