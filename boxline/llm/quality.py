@@ -140,7 +140,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> QualityModel
     x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1)
     order = np.lexsort((x[:, 0], rows["doc_id"].to_numpy()))  # the same model whatever the order of arrival
     x, y = x[order], y[order]
-    return co_train(x[:, :TEXT_FEATURES], x[:, TEXT_FEATURES:], y, np.arange(len(y)) % 3 == 0)
+    return co_train(x[:, :TEXT_FEATURES], x[:, TEXT_FEATURES:], y, np.random.default_rng(0).random(len(y)) < 1 / 3)
 
 
 def quality_scores(model: QualityModel) -> Column:
