@@ -125,10 +125,6 @@ def json_int(v: Column) -> Column:
     return F.when(n.between(-(2 ** 31), 2 ** 31 - 1), n.cast("int"))
 
 
-def json_bool(v: Column) -> Column:
-    return F.when(json_kind(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-
-
 def flatten_one_level(doc: Column) -> Column:
     """Elements of a JSON document with one level of array nesting removed.
 
@@ -144,4 +140,4 @@ def flatten_one_level(doc: Column) -> Column:
 
 def top_level_count(doc: Column) -> Column:
     """Number of top-level elements, 1 for a non-array document."""
-    return F.coalesce(F.size(as_array(doc)), F.lit(1))
+    return F.when(as_array(doc).isNotNull(), F.size(as_array(doc))).otherwise(1)

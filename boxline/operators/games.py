@@ -22,14 +22,11 @@ LATEST_FIELDS = ("season", "status", "home_team_id", "visitor_team_id",
 
 def _side(games: DataFrame, side: str, tracked: Tracked) -> DataFrame:
     team = f"{side}_team"
-    rows = games
-    if tracked.small:
-        rows = rows.filter(tracked.contains(F.col(f"{team}.id")))
-    rows = rows.select(F.col("id").alias("match_id"),
-                       F.col(f"{team}.id").alias("team_id"),
-                       F.col(f"{team}.full_name").alias("team_name"),
-                       F.col(f"{team}_score").alias("points"))
-    return rows if tracked.small else tracked.keep(rows, "team_id")
+    rows = games.select(F.col("id").alias("match_id"),
+                        F.col(f"{team}.id").alias("team_id"),
+                        F.col(f"{team}.full_name").alias("team_name"),
+                        F.col(f"{team}_score").alias("points"))
+    return tracked.keep(rows, "team_id")
 
 
 def home_sides(games: DataFrame, tracked: Tracked) -> DataFrame:
@@ -61,11 +58,7 @@ def _both_sides(games: DataFrame) -> DataFrame:
 def side_points(games: DataFrame, tracked: Tracked | None) -> DataFrame:
     """(match_id, team_id, points): a team's greatest non-null score over
     every row of the game. ``tracked=None`` keeps every team."""
-    rows = games
-    if tracked is not None and tracked.small:
-        rows = rows.filter(tracked.contains(F.col("home_team.id"))
-                           | tracked.contains(F.col("visitor_team.id")))
-    sides = _both_sides(rows).filter(F.col("team_id").isNotNull())
+    sides = _both_sides(games).filter(F.col("team_id").isNotNull())
     if tracked is not None:
         sides = tracked.keep(sides, "team_id")
     return sides.groupBy("match_id", "team_id").agg(F.max("points").alias("points"))

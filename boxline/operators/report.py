@@ -86,8 +86,6 @@ def games_without_stats(games: DataFrame, stat_lines: DataFrame, tracked: Tracke
     """Tracked sides with no stat line of that team in that game."""
     sides = side_points(games, tracked)
     lines = stat_lines.filter(F.col("game.id").isNotNull() & F.col("team.id").isNotNull())
-    if tracked.small:
-        lines = lines.filter(tracked.contains(F.col("team.id")))
     have = lines.select(F.col("game.id").alias("match_id"), F.col("team.id").alias("team_id"))
     return sides.join(have, ["match_id", "team_id"], "left_anti").select("match_id", "team_id", "points")
 
@@ -139,10 +137,6 @@ def leader_rows(report: DataFrame) -> DataFrame:
     return long.filter(nonblank(F.col("player")))
 
 
-def report_keys(report: DataFrame) -> DataFrame:
-    return report.select("match_id", "team_id")
-
-
 __all__ = ["REPORT_COLUMNS", "REPORT_SCHEMA", "team_game_report", "report_from",
            "league_box_scores", "report_preview", "score_total_mismatch",
            "games_without_stats", "leader_rows", "late_correction_audit", "MEASURES",

@@ -27,35 +27,28 @@ def stat_line_columns(stat_lines: DataFrame) -> DataFrame:
 
 
 def tracked_team_filter(stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
-    """Stat lines of tracked teams, matched by id, repeats kept. With a small
-    tracked set the IN list is written on the nested field so it reaches the
-    Parquet scan."""
-    if tracked.small:
-        stat_lines = stat_lines.filter(tracked.contains(F.col("team.id")))
+    """Stat lines of tracked teams, matched by id, repeats kept."""
     flat = stat_lines.select("id", "landed_at", "source_file",
                              F.col("game.id").alias("game_id"),
                              F.col("team.id").alias("team_id"))
-    return flat if tracked.small else tracked.keep(flat, "team_id")
+    return tracked.keep(flat, "team_id")
 
 
 def usable_lines(stat_lines: DataFrame, tracked: Tracked | None = None,
                  player_key: str = "name") -> DataFrame:
     """(game_id, team_id, player_name, measures) of lines with a game and team.
 
-    With ``tracked``, only tracked teams; the predicate is on the nested
-    field so Parquet can skip row groups. ``player_key="id"`` also carries
+    With ``tracked``, only tracked teams. ``player_key="id"`` also carries
     ``player_id`` so lines are told apart by player id instead of name.
     """
     cond = F.col("game.id").isNotNull() & F.col("team.id").isNotNull()
-    if tracked is not None and tracked.small:
-        cond = cond & tracked.contains(F.col("team.id"))
     extra = [F.col("player.id").alias("player_id")] if player_key == "id" else []
     lines = stat_lines.filter(cond).select(
         F.col("game.id").alias("game_id"),
         F.col("team.id").alias("team_id"),
         player_name().alias("player_name"),
         *extra, *MEASURES)
-    if tracked is not None and not tracked.small:
+    if tracked is not None:
         lines = tracked.keep(lines, "team_id")
     return lines
 

@@ -9,14 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest tracked set turned into literals (an IN list that reaches the
-# Parquet scan, and a literal map for names). Beyond it the same work is done
-# with joins, which Spark plans by size.
-LITERAL_BOUND = 1000
-
 
 def resolved_names(teams: DataFrame, watchlist: DataFrame) -> DataFrame:
     """(full_name, team_id) for every watchlist name that matches a team."""
@@ -41,13 +36,11 @@ def resolve_team_ids(teams: DataFrame, watchlist: DataFrame) -> DataFrame:
     """
     names = watchlist.groupBy("full_name").agg(F.min("position").alias("position"))
     ids = teams.groupBy("full_name").agg(F.max("id").alias("team_id"))
-    resolved = names.join(ids, "full_name", "left")
-    return resolved.select(
-        "position", "full_name",
-        F.coalesce(F.col("team_id"),
-                   F.raise_error(F.concat(F.lit("unknown team name: "),
-                                          F.col("full_name"))).cast("bigint")
-                   ).alias("team_id"))
+    # A filter runs even where only some columns, or a count, are asked for.
+    unknown = F.raise_error(F.concat(F.lit("unknown team name: "), F.col("full_name")))
+    return (names.join(ids, "full_name", "left")
+            .filter(F.when(F.col("team_id").isNotNull(), True).otherwise(unknown.cast("boolean")))
+            .select("position", "full_name", "team_id"))
 
 
 def team_requests(teams: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -65,62 +58,21 @@ def team_requests(teams: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 @dataclass
 class Tracked:
-    """The tracked set, as literals when it is small and as a table if not."""
+    """The tracked teams, joined with whatever is asked about them."""
 
     table: DataFrame                # (team_id, full_name)
-    pairs: list | None = None       # [(team_id, full_name)] when small
-
-    @property
-    def small(self) -> bool:
-        return self.pairs is not None
-
-    def contains(self, c: Column) -> Column:
-        """Predicate: ``c`` is a tracked id. Only valid when small."""
-        return c.isin([p[0] for p in self.pairs])
-
-    def name_of(self, c: Column) -> Column:
-        """Full name of the tracked id ``c``. Only valid when small."""
-        flat = []
-        for team_id, name in self.pairs:
-            flat += [F.lit(team_id), F.lit(name)]
-        return F.element_at(F.create_map(*flat), c) if flat else F.lit(None).cast("string")
 
     def keep(self, df: DataFrame, id_col: str) -> DataFrame:
         """Rows of ``df`` whose ``id_col`` is tracked."""
-        if self.small:
-            return df.filter(self.contains(F.col(id_col)))
         ids = self.table.select(F.col("team_id").alias(id_col))
         return df.join(ids, id_col, "left_semi")
 
     def with_name(self, df: DataFrame, id_col: str, out: str = "team_name") -> DataFrame:
         """Add the tracked team's full name of ``id_col`` as ``out``."""
-        if self.small:
-            return df.withColumn(out, self.name_of(F.col(id_col)))
         names = self.table.select(F.col("team_id").alias(id_col), F.col("full_name").alias(out))
         return df.join(names, id_col, "left")
 
 
-def tracked(teams: DataFrame, watchlist: DataFrame, bound: int = LITERAL_BOUND) -> Tracked:
-    """Resolve the tracked set; fetch it as literals when it is small.
-
-    The teams rows whose full name is on the watchlist come from a semi-join
-    (no aggregation, so no shuffle for two small tables); at most
-    ``bound + 1`` of them are fetched, which proves the size. The largest id
-    per name is then picked from those few rows.
-    """
-    table = tracked_teams(teams, watchlist)
-    matches = (teams.select("id", "full_name")
-               .join(watchlist.select("full_name"), "full_name", "left_semi")
-               .limit(bound + 1).collect())
-    if len(matches) > bound:
-        return Tracked(table)
-    best: dict[str, int] = {}
-    for r in matches:
-        if r.id is not None and (r.full_name not in best or r.id > best[r.full_name]):
-            best[r.full_name] = r.id
-    return Tracked(table, sorted((team_id, name) for name, team_id in best.items()))
-
-
-def every_team(teams: DataFrame) -> DataFrame:
-    """(team_id, full_name) of every team in the league list."""
-    return teams.select(F.col("id").alias("team_id"), "full_name")
+def tracked(teams: DataFrame, watchlist: DataFrame) -> Tracked:
+    """The teams that the watchlist names."""
+    return Tracked(tracked_teams(teams, watchlist))

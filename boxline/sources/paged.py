@@ -15,6 +15,7 @@ next.
 
 from __future__ import annotations
 
+import http.client
 import json
 import time
 import urllib.error
@@ -22,6 +23,7 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,11 +36,12 @@ Transport = Callable[[str], tuple[int, str]]
 PAGE_LOG_SCHEMA = ("page_id bigint, chain_id bigint, entity string, team_id bigint, season int, "
                    "attempt int, cursor string, request_url string, fetched_at timestamp, "
                    "http_status int, body string")
-RETRY_STATUSES = frozenset({429, 500, 502, 503, 504})
+NO_RESPONSE = 0  # logged as the status when a fetch times out or the connection fails
+RETRY_STATUSES = frozenset({NO_RESPONSE, 429, 500, 502, 503, 504})
 
 
 def http_transport(api_key: str | None = None, timeout: float = 30.0) -> Transport:
-    """GET with an ``Authorization`` header; HTTP errors are returned, not raised."""
+    """GET with an ``Authorization`` header; errors are returned as a status, not raised."""
 
     def get(url: str) -> tuple[int, str]:
         headers = {"Authorization": api_key} if api_key else {}
@@ -48,6 +51,8 @@ def http_transport(api_key: str | None = None, timeout: float = 30.0) -> Transpo
                 return resp.status, resp.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace")
+        except (OSError, http.client.HTTPException) as err:
+            return NO_RESPONSE, str(err)
 
     return get
 
@@ -73,16 +78,16 @@ def next_cursor(body: str) -> tuple[bool, str | None]:
     return True, cur if isinstance(cur, str) else json.dumps(cur)
 
 
-def follow_chain(transport: Transport, url: str, delay_seconds: float, max_fetches: int,
+def follow_chain(transport: Transport, url: str, delay_seconds: float,
                  max_retries: int, sleep: Callable[[float], None] = time.sleep) -> Iterator[tuple]:
     """Yield (attempt, cursor, url, fetched_at, status, body) for one chain.
 
-    Rate-limit and gateway errors and unparsable bodies are retried with the
-    same cursor up to ``max_retries`` times in a row; the chain stops when no
-    cursor comes back, when a cursor repeats, or after ``max_fetches``.
+    Rate-limit, gateway and network errors and unparsable bodies are retried
+    with the same cursor up to ``max_retries`` times in a row; the chain stops
+    when no cursor comes back or when a cursor repeats.
     """
     cursor, seen, retries = None, set(), 0
-    for attempt in range(1, max_fetches + 1):
+    for attempt in count(1):
         target = with_cursor(url, cursor)
         status, body = transport(target)
         yield attempt, cursor, target, datetime.now(timezone.utc), status, body
@@ -99,28 +104,27 @@ def follow_chain(transport: Transport, url: str, delay_seconds: float, max_fetch
 
 
 def fetch_pages(requests: DataFrame, transport: Transport, delay_seconds: float = 2.0,
-                max_fetches: int = 1000, max_retries: int = 3,
+                max_retries: int = 3,
                 parallelism: int | None = None) -> DataFrame:
     """Page log rows for every request row.
 
     ``requests`` has chain_id, entity, team_id, season and request_url.
-    ``page_id`` is derived from (chain_id, attempt).
+    ``page_id`` is derived from (chain_id, attempt). ``parallelism`` is how many
+    chains are fetched at a time, by default one per core.
     """
     reqs = requests.select("chain_id", "entity", "team_id", "season", "request_url")
-    if parallelism:
-        reqs = reqs.repartition(parallelism)
+    reqs = reqs.repartition(parallelism or requests.sparkSession.sparkContext.defaultParallelism)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for req in pdf.itertuples(index=False):
                 for attempt, cursor, url, at, status, body in follow_chain(
-                        transport, req.request_url, delay_seconds, max_fetches, max_retries):
-                    rows.append((req.chain_id, req.entity, req.team_id, req.season, attempt,
-                                 cursor, url, at, status, body))
-            yield pd.DataFrame(rows, columns=["chain_id", "entity", "team_id", "season", "attempt",
-                                              "cursor", "request_url", "fetched_at", "http_status",
-                                              "body"])
+                        transport, req.request_url, delay_seconds, max_retries):
+                    row = (req.chain_id, req.entity, req.team_id, req.season, attempt,
+                           cursor, url, at, status, body)
+                    yield pd.DataFrame([row], columns=["chain_id", "entity", "team_id", "season",
+                                                       "attempt", "cursor", "request_url",
+                                                       "fetched_at", "http_status", "body"])
 
     schema = PAGE_LOG_SCHEMA.split(", ", 1)[1]
     log = reqs.mapInPandas(run, schema)

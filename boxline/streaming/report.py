@@ -54,8 +54,7 @@ def contributions(games: DataFrame, stat_lines: DataFrame, tracked: Tracked) ->
         F.col("team.id").alias("team_id"), F.lit(None).cast("bigint").alias("points"),
         player_name().alias("player_name"), *MEASURES)
     both = sides.unionByName(lines)
-    return tracked.keep(both, "team_id") if not tracked.small else both.filter(
-        tracked.contains(F.col("team_id")))
+    return tracked.keep(both, "team_id")
 
 
 def _max_sides(rows: DataFrame) -> DataFrame:

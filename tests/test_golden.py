@@ -32,13 +32,6 @@ def test_report(report):
     assert rows(report, ["match_id", "team_id"]) == golden.EXPECTED_REPORT
 
 
-@pytest.mark.parametrize("bound", [0, 1000])
-def test_report_same_with_literal_or_joined_tracked_set(tables, bound):
-    teams, watch, games, stats = tables
-    rep = r.team_game_report(games, stats, t.tracked(teams, watch, bound=bound))
-    assert rows(rep, ["match_id", "team_id"]) == golden.EXPECTED_REPORT
-
-
 def test_box_scores_need_no_games_row(tables):
     teams, watch, games, stats = tables
     box = s.box_scores(stats, t.tracked(teams, watch))

@@ -31,7 +31,7 @@ def fake_api():
 
 def test_follow_chain_retries_and_stops():
     base, transport = fake_api()
-    got = [(a, c, s) for a, c, _, _, s, _ in paged.follow_chain(transport, base + "1", 0, 10, 3,
+    got = [(a, c, s) for a, c, _, _, s, _ in paged.follow_chain(transport, base + "1", 0, 3,
                                                                   sleep=lambda _: None)]
     assert got == [(1, None, 429), (2, None, 200), (3, "2", 200)]
 
@@ -77,15 +77,24 @@ def test_next_cursor_reads_numbers_strings_and_oddities():
     assert paged.next_cursor("<html>502</html>") == (False, None)
 
 
-def test_follow_chain_gives_up_after_retries_and_caps_fetches():
+def test_follow_chain_gives_up_after_retries():
     def always_busy(url):
         return 429, '{"error":"Too Many Requests"}'
-    got = list(paged.follow_chain(always_busy, "https://a/x", 0, 10, 2, sleep=lambda _: None))
+    got = list(paged.follow_chain(always_busy, "https://a/x", 0, 2, sleep=lambda _: None))
     assert [s for _, _, _, _, s, _ in got] == [429, 429, 429]
 
-    counter = iter(range(1000))
 
-    def endless(url):
-        return 200, '{"data":[1],"meta":{"next_cursor":"c%d"}}' % next(counter)
-    got = list(paged.follow_chain(endless, "https://a/x", 0, 5, 2, sleep=lambda _: None))
-    assert len(got) == 5
+def test_a_chain_of_over_a_thousand_pages_arrives_whole():
+    # Made-up API: every hundredth fetch times out once.
+    failed = set()
+
+    def transport(url):
+        at = int(url.partition("cursor=")[2] or 0)
+        if at % 100 == 99 and at not in failed:
+            failed.add(at)
+            return paged.NO_RESPONSE, "timed out"
+        meta = {"next_cursor": at + 1} if at < 1000 else {}
+        return 200, json.dumps({"data": [at], "meta": meta})
+
+    pages = [body for *_, status, body in paged.follow_chain(transport, "http://api/games", 0, 3, lambda s: None) if status == 200]
+    assert [json.loads(p)["data"][0] for p in pages] == list(range(1001))

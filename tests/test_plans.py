@@ -17,9 +17,8 @@ def report_plan(spark):
     return plan_text(jobs.team_game_report(spark, sf_dir("sf0.01")))
 
 
-def test_tracked_ids_reach_both_scans(report_plan):
-    assert "In(team.id, [" in report_plan
-    assert "Or(In(home_team.id, [" in report_plan
+def test_tracked_teams_are_joined_not_listed(report_plan):
+    assert "LeftSemi" in report_plan and "In(team.id, [" not in report_plan
 
 
 def test_each_table_scanned_once(report_plan):
