@@ -210,6 +210,11 @@ def game_latest_version(spark, base_dir):
     return g.game_latest_version(Tables(spark, base_dir).games)
 
 
+def game_status_timeline(spark, base_dir):
+    """Every listed copy of a game in landing order, with its status and scores."""
+    return g.game_status_timeline(Tables(spark, base_dir).games)
+
+
 def team_season_summary(spark, base_dir):
     """Games, wins, losses and points per team and season, finished games."""
     return g.team_season_summary(Tables(spark, base_dir).games)
@@ -368,8 +373,8 @@ def chain_resume_points(spark, base_dir):
 
 
 def raw_page_ingest(spark, base_dir):
-    """Records of every usable API page with their ids."""
-    return pg.raw_page_ingest(Tables(spark, base_dir).api_pages)
+    """Store typed records, page statuses and incomplete chains of the page log; return the records' ids."""
+    return etl.ingest_log(spark, Tables(spark, base_dir).api_pages, work_dir(spark, "raw_page_ingest"))
 
 
 def json_fields(spark, base_dir):

@@ -88,6 +88,19 @@ def game_latest_version(games: DataFrame) -> DataFrame:
                     F.col("v.source_file").alias("source_file")))
 
 
+def game_status_timeline(games: DataFrame) -> DataFrame:
+    """Each game's listed copies, numbered from 1 in landing order.
+
+    Rows that share id, landed_at and source_file are one copy. The last copy
+    is the one that ``game_latest_version`` keeps.
+    """
+    copies = (games.withColumns({"home_team_id": F.col("home_team.id"), "visitor_team_id": F.col("visitor_team.id")})
+              .groupBy("id", "landed_at", "source_file").agg(F.max(F.struct(*LATEST_FIELDS)).alias("v")))
+    order = Window.partitionBy("id").orderBy("landed_at", "source_file")
+    return copies.select("id", F.row_number().over(order).alias("seq"), "landed_at", "source_file",
+                         "v.status", "v.home_team_score", "v.visitor_team_score")
+
+
 def finished_games(games: DataFrame) -> DataFrame:
     """Latest versions with status 'Final' and both scores present."""
     return game_latest_version(games).filter(

@@ -447,6 +447,14 @@ WITH {LATEST_GAMES_CTE}
 SELECT * FROM latest
 """
 
+GAME_STATUS_TIMELINE_SQL = """
+WITH copies AS (
+  SELECT DISTINCT id, landed_at, source_file, status, home_team_score, visitor_team_score FROM games)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY landed_at NULLS FIRST, source_file NULLS FIRST) AS INTEGER) AS seq,
+  landed_at, source_file, status, home_team_score, visitor_team_score
+FROM copies
+"""
+
 TEAM_SEASON_SUMMARY_SQL = f"""
 WITH {LATEST_GAMES_CTE}
 SELECT team_id, season, count(*) AS games,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxline.operators.games import _both_sides
-from boxline.operators.report import report_from
+from boxline.operators.report import REPORT_SCHEMA, report_from
 from boxline.operators.tracking import Tracked
 from boxline.sinks.tables import read_keyed, upsert
 
@@ -63,4 +63,4 @@ def incremental_report(spark: SparkSession, games: DataFrame, stat_lines: DataFr
     late_g, late_s = games.filter(F.col("landed_at") >= ts), stat_lines.filter(F.col("landed_at") >= ts)
     store_report(spark, report_from(early_g, early_s, tracked), path, buckets)
     merge_batch(spark, path, games, stat_lines, late_g, late_s, tracked, buckets)
-    return read_keyed(spark, path)
+    return read_keyed(spark, path, REPORT_SCHEMA)

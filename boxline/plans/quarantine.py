@@ -1,9 +1,8 @@
-"""Validate stat lines: clean rows to one table, rejected rows with their
-reason to another."""
+"""Validate stat lines: clean rows to one folder, rejected rows with their
+reason to another, in a single pass."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +12,10 @@ from boxline.plans.outputs import RunFolders
 
 def quarantine_stat_lines(spark: SparkSession, stat_lines: DataFrame, games: DataFrame,
                           out_dir: str) -> DataFrame:
-    folders = RunFolders(out_dir)
-    classified = classify_stat_lines(stat_lines, games).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        classified.filter(F.col("reason").isNull()).drop("reason") \
-            .write.mode("overwrite").parquet(folders.clean)
-        classified.filter(F.col("reason").isNotNull()) \
-            .write.mode("overwrite").parquet(folders.quarantined)
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(folders.quarantined).select("id", "landed_at", "source_file", "reason")
+    """Write ``rejected=false`` and ``rejected=true`` under the run's ``stat_lines``
+    folder and return the rejected rows."""
+    path = RunFolders(out_dir).stat_lines
+    classified = classify_stat_lines(stat_lines, games).withColumn("rejected", F.col("reason").isNotNull())
+    classified.write.mode("overwrite").partitionBy("rejected").parquet(path)
+    return (spark.read.schema(classified.schema).parquet(path).filter("rejected")
+            .select("id", "landed_at", "source_file", "reason"))

@@ -3,13 +3,16 @@
 A keyed table is a Parquet folder partitioned by ``bucket``, a hash of the
 key columns. An upsert rewrites only the buckets its rows fall in: rows of
 those buckets whose key is not updated are kept, the updated keys are
-replaced. Rewriting a bucket is a dynamic partition overwrite; the merged
-rows are checkpointed first so the write never reads the files it replaces.
+replaced. The new buckets are first written whole beside the table and then put
+in place by a dynamic partition overwrite. If the run dies in between, the next
+upsert finishes that change first, so no stored row is lost. A table has one
+writer at a time and keeps the number of buckets it was made with.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,21 +27,58 @@ def with_bucket(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The path and its file system, as Spark's own writers see them."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    hpath, fs = _hadoop(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` came to its end."""
+    return "_SUCCESS" in _names(spark, path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) or (
-        fs.exists(hpath) and len(fs.listStatus(hpath)) > 0)
+    """Whether the keyed table has any rows; what a failed first write left does not count."""
+    return any(name.startswith(f"{BUCKET}=") for name in _names(spark, path))
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+def read_keyed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All rows; with ``schema``, a table that has none yet reads as empty."""
+    if schema and not exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop(BUCKET)
 
 
 def _write(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+    """Replace the buckets that ``df`` has rows of."""
+    spark = df.sparkSession
+    change = f"{path}_changes/{uuid.uuid4().hex}"
+    df.write.partitionBy(BUCKET).parquet(change)
+    _apply(spark, path, change)
+    hpath, fs = _hadoop(spark, change)
+    fs.delete(hpath, True)
+
+
+def _apply(spark: SparkSession, path: str, change: str) -> None:
+    if exists(spark, change):
+        (spark.read.parquet(change).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish a change that an earlier run wrote whole but did not put in place."""
+    for name in _names(spark, f"{path}_changes"):
+        change = f"{path}_changes/{name}"
+        if written(spark, change) and "_APPLIED" not in _names(spark, change):
+            _apply(spark, path, change)
+            hpath, fs = _hadoop(spark, f"{change}/_APPLIED")
+            fs.create(hpath).close()
 
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -49,6 +89,7 @@ def _ensure_checkpoint_dir(spark: SparkSession) -> None:
 def read_buckets(spark: SparkSession, path: str, touched: list[int], schema: str) -> DataFrame:
     """Rows of the listed buckets only (partition pruning); an empty frame of
     ``schema`` while the table does not exist yet."""
+    recover(spark, path)
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
@@ -75,6 +116,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     that are read together can share one. ``touched`` may pass the bucket
     numbers of the updates when the caller already knows them.
     """
+    recover(spark, path)
     bkeys = bucket_keys or keys
     cols = [c for c in updates.columns if c != BUCKET]
     upd = with_bucket(updates.select(*cols), bkeys, buckets)
@@ -98,5 +140,4 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
     else:
         others = stored.join(upd.select(*keys), keys, "left_anti")
         merged = upd.unionByName(others.select(*cols, BUCKET))
-    _ensure_checkpoint_dir(spark)
-    _write(merged.checkpoint(eager=True), path)
+    _write(merged, path)

@@ -30,8 +30,8 @@ from boxline.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, join_sides_b
 from boxline.operators.stat_lines import box_score_rows
 from boxline.operators.tracking import Tracked
 from boxline.plans.outputs import RunFolders
-from boxline.sinks.tables import (_ensure_checkpoint_dir, bucket_numbers, exists, read_buckets,
-                                  read_keyed, upsert)
+from boxline.sinks.tables import (_ensure_checkpoint_dir, bucket_numbers, read_buckets, read_keyed, upsert,
+                                  written)
 
 KEYS = ["match_id", "team_id"]
 LINE_KEYS = ["match_id", "team_id", "player_name"]
@@ -107,12 +107,11 @@ def _affected_players(spark: SparkSession, f: RunFolders, fresh: DataFrame, touc
     """(category, player) pairs that led a touched key before or after the
     batch, read from the batch's record when a replay finds one."""
     record = f"{f.affected}/batch={batch_id}" if batch_id is not None else None
-    if record is not None and exists(spark, record):
+    if record is not None and written(spark, record):
         return spark.read.parquet(record)
     pairs = leader_rows(fresh).distinct()
-    if exists(spark, f.report):
-        old = read_buckets(spark, f.report, nums, REPORT_SCHEMA).join(touched, KEYS, "left_semi")
-        pairs = pairs.unionByName(leader_rows(old)).distinct()
+    old = read_buckets(spark, f.report, nums, REPORT_SCHEMA).join(touched, KEYS, "left_semi")
+    pairs = pairs.unionByName(leader_rows(old)).distinct()
     if record is None:
         # No batch id to record under: materialise before the upsert
         # rewrites the buckets the old leaders are read from.
@@ -127,7 +126,7 @@ def _recount(spark: SparkSession, f: RunFolders, affected: DataFrame, buckets: i
     whole result table; pairs that fell to zero are stored as 0. The result
     table holds one row per team and game, orders of magnitude fewer rows
     than the stat lines, so reading it per batch stays cheap."""
-    current = leader_rows(read_keyed(spark, f.report)).join(affected, ["category", "player"], "left_semi")
+    current = leader_rows(read_keyed(spark, f.report, REPORT_SCHEMA)).join(affected, ["category", "player"], "left_semi")
     counts = current.groupBy("category", "player").agg(F.count(F.lit(1)).alias("games"))
     full = (affected.join(counts, ["category", "player"], "left")
             .select("category", "player", F.coalesce("games", F.lit(0)).cast("bigint").alias("games")))
@@ -150,9 +149,9 @@ def start_report_stream(spark: SparkSession, games_stream: DataFrame, stats_stre
 
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
-    return read_keyed(spark, RunFolders(root).report).select(*REPORT_COLUMNS)
+    return read_keyed(spark, RunFolders(root).report, REPORT_SCHEMA).select(*REPORT_COLUMNS)
 
 
 def read_leader_counts(spark: SparkSession, root: str) -> DataFrame:
-    return (read_keyed(spark, RunFolders(root).leader_counts)
+    return (read_keyed(spark, RunFolders(root).leader_counts, "category string, player string, games bigint")
             .filter(F.col("games") > 0).select("category", "player", "games"))

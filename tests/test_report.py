@@ -51,6 +51,7 @@ CASES = {
     "visitor_sides": ref.VISITOR_SIDES_SQL,
     "union_sides": ref.UNION_SIDES_SQL,
     "game_latest_version": ref.GAME_LATEST_VERSION_SQL,
+    "game_status_timeline": ref.GAME_STATUS_TIMELINE_SQL,
     "team_season_summary": ref.TEAM_SEASON_SUMMARY_SQL,
     "head_to_head_records": ref.HEAD_TO_HEAD_RECORDS_SQL,
     "conference_standings": ref.CONFERENCE_STANDINGS_SQL,

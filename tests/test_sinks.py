@@ -6,12 +6,14 @@ import os
 import unicodedata
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from boxline.operators.report import REPORT_COLUMNS, REPORT_SCHEMA
 from boxline.plans import etl, export, incremental
 from boxline.operators import report as r, tracking as t
 from boxline.sinks.jdbc import JdbcTarget
+from boxline.sinks import tables
 from boxline.sinks.tables import read_keyed, upsert
 from boxline.sources import pages as pg
 from tests import golden
@@ -92,6 +94,51 @@ def test_upsert_replace_and_resolve(spark, scratch_dir):
     assert sorted(tuple(x) for x in read_keyed(spark, path).collect()) == [(1, 10), (2, 21), (3, 30), (4, 40)]
 
 
+def test_upsert_survives_a_crash_before_the_change_is_in_place(spark, scratch_dir, monkeypatch):
+    s = "k bigint, v bigint"
+    old = spark.range(40).selectExpr("id AS k", "0L AS v")
+    for first in (True, False):
+        path = os.path.join(scratch_dir, f"crash_{first}")
+        if not first:
+            upsert(spark, path, old, ["k"], buckets=4)
+
+        def die(spark, path, change):
+            if not first:      # a bucket is gone and its replacement not yet there
+                hpath, fs = tables._hadoop(spark, os.path.join(path, "bucket=1"))
+                fs.delete(hpath, True)
+            raise RuntimeError("driver lost")
+
+        with monkeypatch.context() as m:
+            m.setattr(tables, "_apply", die)
+            with pytest.raises(RuntimeError, match="driver lost"):
+                upsert(spark, path, old.withColumn("v", F.lit(1).cast("long")), ["k"], buckets=4)
+        upsert(spark, path, spark.createDataFrame([(3, 2)], s), ["k"], buckets=4)
+        upsert(spark, path, spark.createDataFrame([(4, 2)], s), ["k"], buckets=4)
+        assert {x.k: x.v for x in read_keyed(spark, path).collect()} == {k: 2 if k in (3, 4) else 1 for k in range(40)}
+
+
+def test_empty_report_merges_to_an_empty_table(spark, scratch_dir):
+    tr = t.tracked(golden.teams(spark), golden.watchlist(spark))
+    got = incremental.incremental_report(spark, golden.games(spark).limit(0), golden.stat_lines(spark).limit(0), tr,
+                                         os.path.join(scratch_dir, "none"), buckets=4)
+    assert set(got.columns) == set(REPORT_COLUMNS)
+    assert got.isEmpty()
+
+
+def test_ingest_log_writes_its_outputs(spark, scratch_dir):
+    log = spark.createDataFrame([page(1, 1, 1, None, '{"data":[{"id":1},7]}'), page(2, 2, 1, None, "<html>"),
+                                 page(3, 3, 1, None, '{"data":[]}')], PAGE_SCHEMA)
+    got = etl.ingest_log(spark, log, scratch_dir)
+    assert sorted((x.page_id, x.pos, x.record_id) for x in got.collect()) == [(1, 0, 1), (1, 1, None)]
+
+    def stored(name, *columns):
+        return sorted(tuple(x) for x in spark.read.parquet(os.path.join(scratch_dir, name)).select(*columns).collect())
+    assert stored("page_status", "page_id", "status") == [(1, "ok"), (2, "bad_json"), (3, "ok")]
+    assert stored("page_quarantine", "page_id", "status") == [(2, "bad_json"), (3, "ok")]
+    assert stored("incomplete_chains", "chain_id") == [(2,)]
+    assert stored("games", "page_id", "id") == [(1, 1)] and stored("stats", "page_id") == []
+
+
 def test_incremental_merge_laws(spark, scratch_dir):
     teams, watch = golden.teams(spark), golden.watchlist(spark)
     late = golden.T0.replace(year=2024)
