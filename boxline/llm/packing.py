@@ -218,14 +218,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into training sequences of 1,024 tokens, each document ended by id 2."""
+    """Pack documents into training sequences of 1,024 tokens, each document ended by id 2.
+
+    Returns the pieces of :func:`token_pieces` with their tokens, their ``length`` and
+    where they stand: a sequence is the ``ids`` of its ``sequence_id``, by ``offset``.
+    """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_pieces(docs, file, end_id=2, capacity=1024).select(
-        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
-        F.crc32("ids").alias("ids_crc32"))
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")
     return pack(saved(pieces, "token_pieces"), capacity=1024)
 
 
 def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The place of every document's tokens in packed sequences of 1,024."""
-    return packed_documents(documents(spark, base_dir))
+    """The place and a checksum of every document's tokens in packed sequences of 1,024."""
+    return packed_documents(documents(spark, base_dir)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from boxline.llm.bpe_automaton import MergeAutomaton, encoder, tokenize
-from boxline.llm.packing import pack, plan, token_pieces
+from boxline.llm.packing import pack, packed_documents, plan, token_pieces
 from tests.llm.cases import SCHEMA, table, texts
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -76,6 +76,17 @@ def test_documents_come_back_from_packed_sequences(spark):
     assert len({(r.sequence_id, r.offset) for r in rows}) == len(rows)
 
 
+def test_packed_documents_hold_the_tokens_of_every_sequence(spark):
+    library = Tokenizer.from_file(BYTES)
+    sequences = defaultdict(list)
+    for r in packed_documents(table(spark)).collect():
+        sequences[r.sequence_id].append((r.offset, np.frombuffer(r.ids, "<u4").tolist()))
+    filled = [[i for _, ids in sorted(pieces) for i in ids] for pieces in sequences.values()]
+    assert max(map(len, filled)) <= 1024
+    expected = Counter(i for _, text in texts() for i in [*library.encode(text or "", add_special_tokens=False).ids, 2])
+    assert Counter(i for ids in filled for i in ids) == expected
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert tokenize(none, WORDS).count() == 0
