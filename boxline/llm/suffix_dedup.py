@@ -3,7 +3,9 @@
 Only suffixes that start at a minimiser are kept: the place with the smallest
 hash among neighbouring word runs. The choice depends on the words alone, so
 copies of a passage keep the same suffixes. Suffixes are sorted and compared
-with their neighbours, and each match is extended to the left and right.
+with their neighbours, and each match is extended to the left and right. Where
+more suffixes start alike than neighbours are compared, all runs of words around
+their start are hashed as well, and those that several documents have count.
 
 A match is extended as far as the next kept suffix reaches, so suffixes carry a
 few words on either side, not the rest of the document. Chains of overlapping
@@ -114,47 +116,65 @@ def shared_passages(docs: DataFrame, least: int = 50) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
+        context = NEIGHBOURS + 1
 
-        def reach(table: pa.Table, skip: int, upto: int) -> Iterator[pa.RecordBatch]:
+        def reach(table: pa.Table, skip: int, upto: int) -> pa.RecordBatch:
             key, low, high = (table[c].to_numpy() for c in ("key", "low", "high"))
             right, left = (np.frombuffer(b"".join(table[c].to_pylist()), ">u4").reshape(len(key), side) for c in ("right", "left"))
             copies = low != high
-            ahead = np.where(copies, (right != 0).sum(1), 0)
-            back = np.where(copies, (left != 0).sum(1), 0)
-            best = np.where(copies, core + ahead + back, 0)
-            for step in range(1, NEIGHBOURS + 1):
+            ahead, back = (right != 0).sum(1), (left != 0).sum(1)
+            found = copies & (core + ahead + back >= least)
+            ahead, back = np.where(found, ahead, 0), np.where(found, back, 0)
+            for step in range(1, min(NEIGHBOURS, len(key) - 1) + 1):
                 a, b = slice(None, -step), slice(step, None)
-                if len(key) <= step:
-                    break
                 other = (key[a] == key[b]) & ((low[a] != low[b]) | copies[a] | copies[b])
                 r, l = matched(right[a], right[b]), matched(left[a], left[b])
-                total = np.where(other, core + r + l, 0)
-                for part in (a, b):
-                    better = total > best[part]
-                    best[part] = np.where(better, total, best[part])
-                    ahead[part] = np.where(better, r, ahead[part])
-                    back[part] = np.where(better, l, back[part])
-            cut = slice(skip, upto)
-            good = best[cut] >= least
-            yield from table.select(["key", "right", "left"]).append_column("ahead", pa.array(ahead.astype(np.int32))).append_column(
-                "back", pa.array(back.astype(np.int32)))[cut].filter(pa.array(good)).to_batches()
+                good = other & (core + r + l >= least)
+                for part in (a, b):  # all matches hold the core, so together they are one stretch
+                    found[part] |= good
+                    ahead[part] = np.maximum(ahead[part], np.where(good, r, 0))
+                    back[part] = np.maximum(back[part], np.where(good, l, 0))
+            # Two suffixes that were not compared both have an equal core beyond their neighbours.
+            crowded = np.zeros(len(key), bool)
+            further = key[:-context] == key[context:]
+            crowded[:-context] |= further
+            crowded[context:] |= further
+            cut = np.arange(skip, upto)
+            cut = cut[found[cut] | crowded[cut]]
+            among = cut[crowded[cut]]
+            around = np.concatenate([left[among, ::-1], key[among, None].view(np.uint64), right[among]], 1, dtype=np.uint64)
+            runs = hasher(6).windows(around.ravel(), side + 1)[np.arange(len(among))[:, None] * (2 * side + 1) + np.arange(side + 1)]
+            whole = (around[:, : side + 1] != 0) & (around[:, side:] != 0)
+            ends = np.concatenate([[0], np.cumsum(np.where(crowded[cut], side + 1, 0))]).astype(np.int32)
+            return pa.RecordBatch.from_arrays(
+                [*(pa.array(table[c].to_numpy()[cut]) for c in ("key", "suffix", "low", "high")),
+                 *(pa.array(x[cut].astype(np.int32), mask=~found[cut]) for x in (ahead, back)),
+                 pa.ListArray.from_arrays(ends, pa.array(runs.view(np.int64).ravel(), mask=~whole.ravel()))],
+                ["key", "suffix", "low", "high", "ahead", "back", "runs"])
 
         seen = 0  # rows of `held` that were already given out
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = pa.concat_tables([held, table]) if held is not None else table
-            upto = held.num_rows - NEIGHBOURS
+            upto = held.num_rows - context
             if upto > seen:
-                yield from reach(held, seen, upto)
-                start = max(0, upto - NEIGHBOURS)
+                yield reach(held, seen, upto)
+                start = max(0, upto - context)
                 held, seen = held[start:], upto - start
         if held is not None:
-            yield from reach(held, seen, held.num_rows)
-
-    matches = distinct.repartition("key").sortWithinPartitions("key", "right", "left").mapInArrow(
-        compare, "key long, right binary, left binary, ahead int, back int")
+            yield reach(held, seen, held.num_rows)
+
+    suffix = F.xxhash64("right", "left").alias("suffix")
+    compared = saved(distinct.select("*", suffix).repartition("key").sortWithinPartitions("key", "right", "left").mapInArrow(
+        compare, "key long, suffix long, low long, high long, ahead int, back int, runs array<long>"), "suffix_matches")
+    # Run k of a suffix has k words behind its core. Equal runs are only counted, with partial counts made before the shuffle.
+    runs = compared.select("key", "suffix", "low", "high", F.posexplode("runs").alias("ahead", "run")).where("run IS NOT NULL")
+    shared = runs.groupBy("run").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high").select("run")
+    crowded = runs.join(shared, "run").groupBy("key", "suffix").agg(
+        F.max("ahead").alias("ahead"), (side - F.min("ahead")).alias("back"))
+    matches = compared.where("ahead IS NOT NULL").select("key", "suffix", "ahead", "back").unionByName(crowded)
     # Both sides of this join are shuffled, so a passage with very many copies is split across tasks.
-    spans = kept.join(saved(matches, "suffix_matches"), ["key", "right", "left"]).select(
+    spans = kept.select("key", suffix, "doc_id", "row_key", "at").join(matches, ["key", "suffix"]).select(
         "doc_id", "row_key", (F.col("at") - F.col("back")).alias("first"), (F.col("at") + core + F.col("ahead")).alias("last")).distinct()
     order = Window.partitionBy("row_key").orderBy("first", "last")
     before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))

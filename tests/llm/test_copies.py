@@ -83,17 +83,41 @@ def test_repeated_windows_are_removed(spark):
     assert rows(drop_repeated(table(spark), most_bits=16), "doc_id", "n_words", "n_removed", "kept") == sorted(expected, key=repr)
 
 
-def test_shared_passages_cover_what_documents_share(spark):
-    words = [(i, WORD.findall(t or "")) for i, t in texts() if i is not None]
+def assert_shared_passages(spark, given):
+    words = [(i, WORD.findall(t or "")) for i, t in given if i is not None]
     owners = defaultdict(set)
     for doc_id, w in words:
         for k in range(len(w) - 49):
             owners[tuple(w[k:k + 50])].add(doc_id)
     expected = {(i, at) for i, w in words for k in range(len(w) - 49) if len(owners[tuple(w[k:k + 50])]) > 1 for at in range(k, k + 50)}
-    found = shared_passages(table(spark)).collect()
+    found = shared_passages(table(spark, given)).collect()
     assert {(r.doc_id, at) for r in found for at in range(r.first_word, r.first_word + r.n_words)} == expected
 
 
+def test_shared_passages_cover_what_documents_share(spark):
+    assert_shared_passages(spark, texts())
+
+
+def test_passage_repeated_in_one_document_and_once_in_another(spark):
+    passage = prose(1, 60)
+    many = " ".join(f"{prose(100 + k, 30)} {passage}" for k in range(100))
+    assert_shared_passages(spark, [(1, many), (2, f"{prose(2, 40)} {passage} {prose(3, 40)}")])
+
+
+def test_passages_around_common_boilerplate(spark):
+    common = prose(1, 45)
+    before = [prose(1000 + k // 2 if k < 40 else 1000 + k, 10) for k in range(300)]  # the first forty in pairs
+    assert_shared_passages(spark, [(k, f"{prose(2000 + k, 30)} {b} {common} {prose(3000 + k, 30)}") for k, b in enumerate(before)])
+
+
+def test_passages_shared_with_different_documents_overlap(spark):
+    given = []
+    for k in range(60):
+        w = prose(k, 100).split()
+        given += [(3 * k, " ".join(w)), (3 * k + 1, " ".join([*w[:50], prose(500 + k, 30)])), (3 * k + 2, " ".join([prose(700 + k, 30), *w[20:80]]))]
+    assert_shared_passages(spark, given)
+
+
 def test_empty_tables(spark, scratch_dir):
     none = spark.createDataFrame([], SCHEMA)
     assert DigestIndex(spark, f"{scratch_dir}/index", buckets=2).add(none).count() == 0
