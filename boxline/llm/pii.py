@@ -41,10 +41,14 @@ def kind(value: Column) -> Column:
     return out
 
 
-def canonical(value: Column, of: Column) -> Column:
-    """One form for all spellings: digits alone, or lower case."""
-    body = F.regexp_replace(value, LEAD, "")
-    return F.when(of.isin("card", "phone"), F.regexp_replace(body, "[^0-9]", "")).when(of == "email", F.lower(value)).otherwise(body)
+def lead(value: Column, of: Column) -> Column:
+    """The start of a match that stays as it is."""
+    return F.when(of.isin("email", "ip"), "").otherwise(F.regexp_extract(value, LEAD, 0))
+
+
+def canonical(body: Column, of: Column) -> Column:
+    """One form for all spellings of a match without its lead: digits alone, or lower case."""
+    return F.when(of.isin("card", "phone"), F.regexp_replace(body, "[^0-9]", "")).when(of == "email", F.lower(body)).otherwise(body)
 
 
 def luhn_digit(digits: Column) -> Column:
@@ -74,11 +78,13 @@ def reshaped(body: Column, draw: Column, of: Column) -> Column:
     return F.array_join(F.transform(chars, one), "")
 
 
-def surrogate(value: Column, of: Column, same: Column, turn: Column, key: str) -> Column:
-    """The replacement for a match, drawn from its canonical form ``same``."""
+def surrogate(body: Column, of: Column, same: Column, turn: Column, key: str) -> Column:
+    """The replacement for a match without its lead, drawn from its canonical form ``same``.
+
+    Every third turn adds two letters, so short values never run out of surrogates.
+    """
+    more = (F.floor(turn / 3) * 2).cast("int")
     draw = F.sha2(F.concat_ws("\n", F.lit(key), of, same, turn.cast("string")).cast("binary"), 512)
-    lead = F.regexp_extract(value, LEAD, 0)
-    body = F.regexp_replace(value, LEAD, "")
     octets = F.array_join(F.transform(F.array(*map(F.lit, (1, 3, 5, 7))), lambda i: (
         F.conv(F.substr(draw, i, F.lit(2)), 16, 10).cast("int") % 254 + 1).cast("string")), ".")
     # Numbers: draw all digits first, then put them between the original's separators.
@@ -90,14 +96,15 @@ def surrogate(value: Column, of: Column, same: Column, turn: Column, key: str) -
     spaced = F.array_join(F.transform(F.split(body, "[0-9]", -1), lambda gap, i: F.concat(
         F.when(i > 0, F.substr(digits, i.cast("int"), F.lit(1))).otherwise(""), gap)), "")
     # Public suffixes stay, so an address still reads as one.
-    suffix = F.regexp_extract(value, r"\.[^.@]+$", 0)
-    address = F.concat(reshaped(F.substr(value, F.lit(1), F.length(value) - F.length(suffix)), draw, of), suffix)
+    suffix = F.regexp_extract(body, r"\.[^.@]+$", 0)
+    address = F.concat(reshaped(F.concat(F.repeat(F.lit("x"), more), F.substr(body, F.lit(1), F.length(body) - F.length(suffix))), draw, of), suffix)
     # Names end as names of that gender do.
-    name = reshaped(body, draw, of)
+    name = reshaped(F.concat(body, F.repeat(F.lower(F.left(body, F.lit(1))), more)), draw, of)
     name = F.when(of == "woman", F.regexp_replace(F.regexp_replace(F.regexp_replace(
         name, r"[a-z](?!\p{L})", "a"), r"[а-яё](?!\p{L})", "а"), r"[α-ω](?!\p{L})", "α")).otherwise(name)
-    return F.when(of == "ip", octets).when(of.isin("card", "phone"), F.concat(lead, spaced)).when(of == "email", address).when(
-        of.isin("man", "woman"), F.concat(lead, name)).otherwise(F.concat(lead, reshaped(body, draw, of)))
+    return F.when(of == "ip", octets).when(of.isin("card", "phone"), spaced).when(of == "email", address).when(
+        of.isin("man", "woman"), name).when(of == "access key", reshaped(body, draw, of)).otherwise(
+        reshaped(F.concat(body, F.repeat(F.lit("x"), more)), draw, of))
 
 
 def assigned(values: DataFrame, key: str) -> DataFrame:
@@ -127,12 +134,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("text").alias("text_key"))
     found = saved(rows.where(F.col("text").rlike(ANY)).select("text_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value"))
-                  .withColumn("kind", kind(F.col("value"))).withColumn("same", canonical(F.col("value"), F.col("kind"))), "personal_data")
+                  .withColumn("kind", kind(F.col("value"))).withColumn("lead", lead(F.col("value"), F.col("kind")))
+                  .withColumn("body", F.expr("substr(value, length(lead) + 1)")).withColumn("same", canonical(F.col("body"), F.col("kind"))), "personal_data")
     turns = assigned(found.select("kind", "same").distinct(), key)
-    spelled = found.select("kind", "same", "value").distinct().join(turns, ["kind", "same"]).select(
-        "value", surrogate(F.col("value"), F.col("kind"), F.col("same"), F.col("turn"), key).alias("new"))
+    spelled = found.select("kind", "same", "value", "lead", "body").distinct().join(turns, ["kind", "same"]).select(
+        "value", F.concat("lead", surrogate(F.col("body"), F.col("kind"), F.col("same"), F.col("turn"), key)).alias("new"))
     # A value that fills many rows is split across tasks: both sides of this join are shuffled.
-    news = (found.distinct().join(saved(spelled, "surrogates"), "value").groupBy("text_key")
+    news = (found.select("text_key", "at", "value").distinct().join(saved(spelled, "surrogates"), "value").groupBy("text_key")
             .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("news")))
     filled = F.array_join(F.transform(F.split("text", ANY, -1), lambda gap, i: F.concat(
         gap, F.coalesce(F.try_element_at("news", (i + 1).cast("int")), F.lit("")))), "")

@@ -94,6 +94,16 @@ def test_distinct_values_stay_distinct(spark):
     assert replace_personal_data(docs, "k").select("text").distinct().count() == 3000
 
 
+def test_people_with_short_or_double_names_stay_distinct(spark):
+    # All names and the masked password are made up for the test.
+    letters = "bcdfghklmnprstvwxz"
+    short = [f"Ms {a.upper()}{b}" for a in letters for b in "iu"]
+    double = [f"Ms {a.upper()}{b} {c.upper()}{d}" for a in letters for b in "iu" for c in letters for d in "ou"]
+    found = [r.text for r in replace_personal_data(table(spark, list(enumerate([*short, *double, "password=******"]))), "k").collect()]
+    assert len(set(found)) == len(short) + len(double) + 1
+    assert not set(found) & {*short, *double, "password=******"}
+
+
 def test_neighbours_match_brute_force(spark):
     r = np.random.default_rng(3)
     vectors = {k: r.normal(size=8).astype("float32").tolist() for k in range(300)} | {k: [1.0] * 8 for k in range(300, 340)}
