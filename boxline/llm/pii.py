@@ -13,20 +13,27 @@ from pyspark.sql import functions as F
 
 from boxline.llm.common import documents, saved
 
+#: One part of a person's name, without a possessive ending.
+NAME = r"(?<!\p{L})\p{Lu}(?:(?:['’-](?!s(?!\p{L})))?\p{L})+"
+GROUP = "[0-9A-Fa-f]{1,4}"
 #: What is replaced, tried in this order at every place of a text.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])",
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}])(?=[0-9A-Fa-f]{{0,4}}:)(?:(?:{GROUP}:){{7}}{GROUP}|(?=[A-Fa-f:]*[0-9])(?:{GROUP}(?::{GROUP}){{0,6}})?::(?:{GROUP}(?::{GROUP}){{0,6}})?)(?![\p{{L}}\p{{N}}:]|\.[0-9])",
     "card": r"(?<![\p{L}\p{N}+])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}(?![\p{L}\p{N}])",
+    "phone": (r"(?<![\p{L}\p{N}])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}"
+              r"|(?:\+[0-9]{1,3}[ .-]?[0-9]|0[0-9])(?:[ .-][0-9]{2}){4}|\+[0-9]{8,15}|\+[0-9]{1,3}[ .-][0-9]{2,5}[ .-]?[0-9]{5,9})(?![\p{L}\p{N}])"),
     "access key": r"(?<![\p{L}\p{N}])A[KS]IA[A-Z0-9]{16}(?![\p{L}\p{N}])",
     "secret": r"""(?<!\p{L})(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?[^\s"',;]{6,}+""",
-    "woman": r"(?<!\p{L})(?:Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Г-жа|г-жа)\.? \p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?",
-    "man": r"(?<!\p{L})(?:Mr|Herr|Monsieur|Sr|Señor|Г-н|г-н)\.? \p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?",
+    "woman": r"(?<!\p{L})(?:Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Г-жа|г-жа)\.? " + f"{NAME}(?: {NAME})?",
+    "man": r"(?<!\p{L})(?:Mr|Herr|Monsieur|Sr|Señor|Г-н|г-н)\.? " + f"{NAME}(?: {NAME})?",
 }
 ANY = "|".join(PATTERNS.values())
-#: What of a match stays: the words that only say what it is.
-LEAD = r"""^(?:(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?|\+[0-9]{1,3}(?=[^0-9])|A[KS]IA|\p{L}[\p{L}-]*\.? (?=\p{Lu}))"""
+#: Country codes, for numbers written without separators.
+COUNTRY = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
+#: What of a match stays: the words that only say what it is, country codes and the zero in their place.
+LEAD = rf"""^(?:(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?\s{{0,3}}[=:]\s{{0,3}}["']?|\+(?:[0-9]{{1,3}}(?=[^0-9])|{COUNTRY})|0(?=[0-9](?:[ .-][0-9]{{2}}){{4}}$)|A[KS]IA|\p{{L}}[\p{{L}}-]*\.? (?=\p{{Lu}}))"""
 #: Letters that keyed letters are drawn from, by script; 16 each, one per hexadecimal digit.
 LATIN, CYRILLIC, GREEK = "bcdfghklmnprstvz", "бвгдзклмнпрстфхц", "βγδζθκλμνξπρστφχ"
 VOWELS = {"latin": "aeiouaeiouaeioua", "cyrillic": "аеиоуаеиоуаеиоуа", "greek": "αειοωαειοωαειοωα"}
@@ -43,12 +50,15 @@ def kind(value: Column) -> Column:
 
 def lead(value: Column, of: Column) -> Column:
     """The start of a match that stays as it is."""
-    return F.when(of.isin("email", "ip"), "").otherwise(F.regexp_extract(value, LEAD, 0))
+    return F.when(of.isin("email", "ip", "ipv6"), "").otherwise(F.regexp_extract(value, LEAD, 0))
 
 
 def canonical(body: Column, of: Column) -> Column:
-    """One form for all spellings of a match without its lead: digits alone, or lower case."""
-    return F.when(of.isin("card", "phone"), F.regexp_replace(body, "[^0-9]", "")).when(of == "email", F.lower(body)).otherwise(body)
+    """One form for all spellings of a match without its lead: digits alone, lower case, or all groups of an address."""
+    before, after = (F.filter(F.split(F.coalesce(F.get(F.split(F.lower(body), "::", -1), F.lit(k)), F.lit("")), ":"), lambda x: x != "") for k in (0, 1))
+    groups = F.concat(before, F.array_repeat(F.lit("0"), 8 - F.size(before) - F.size(after)), after)
+    groups = F.array_join(F.transform(groups, lambda x: F.regexp_replace(x, "^0+(?=.)", "")), ":")
+    return F.when(of == "ipv6", groups).when(of.isin("card", "phone"), F.regexp_replace(body, "[^0-9]", "")).when(of == "email", F.lower(body)).otherwise(body)
 
 
 def luhn_digit(digits: Column) -> Column:
@@ -102,48 +112,69 @@ def surrogate(body: Column, of: Column, same: Column, turn: Column, key: str) ->
     name = reshaped(F.concat(body, F.repeat(F.lower(F.left(body, F.lit(1))), more)), draw, of)
     name = F.when(of == "woman", F.regexp_replace(F.regexp_replace(F.regexp_replace(
         name, r"[a-z](?!\p{L})", "a"), r"[а-яё](?!\p{L})", "а"), r"[α-ω](?!\p{L})", "α")).otherwise(name)
-    return F.when(of == "ip", octets).when(of.isin("card", "phone"), spaced).when(of == "email", address).when(
+    return F.when(of == "ip", octets).when(of == "ipv6", F.regexp_replace(F.left(draw, F.lit(32)), "(.{4})(?=.)", "$1:")).when(of.isin("card", "phone"), spaced).when(of == "email", address).when(
         of.isin("man", "woman"), name).when(of == "access key", reshaped(body, draw, of)).otherwise(
         reshaped(F.concat(body, F.repeat(F.lit("x"), more)), draw, of))
 
 
 def assigned(values: DataFrame, key: str) -> DataFrame:
     """For distinct ``kind`` and ``same``, the ``turn`` at which each gets a surrogate of its own."""
+    # Names are also replaced without their title, so men and women share one pool.
+    pool = F.when(F.col("kind").isin("man", "woman"), "person").otherwise(F.col("kind")).alias("pool")
+    one = F.concat_ws("\n", "same", "kind")
     drawn = values.withColumn("turn", F.lit(0))
     while True:
-        drawn = saved(drawn.withColumn("new", F.lower(surrogate(F.col("same"), F.col("kind"), F.col("same"), F.col("turn"), key))), "surrogates")
-        real = values.select("kind", F.lower("same").alias("new"), F.lit(None).cast("string").alias("same"))
-        taken = (drawn.select("kind", "new", "same").unionByName(real).groupBy("kind", "new")
-                 .agg(F.count(F.lit(1)).alias("n"), F.count("same").alias("drawn"), F.min("same").alias("first"), F.max(F.col("same").isNull()).alias("real"))
+        drawn = saved(drawn.select("*", pool, F.lower(surrogate(F.col("same"), F.col("kind"), F.col("same"), F.col("turn"), key)).alias("new")), "surrogates")
+        real = values.select(pool, F.lower("same").alias("new"), F.lit(None).cast("string").alias("one")).distinct()
+        taken = (drawn.select("pool", "new", one.alias("one")).unionByName(real).groupBy("pool", "new")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count("one").alias("drawn"), F.min("one").alias("first"), F.max(F.col("one").isNull()).alias("real"))
                  .where("n > 1 and drawn > 0"))
         if taken.isEmpty():
-            return drawn.drop("new")
+            return drawn.drop("pool", "new")
         # The first of those that share a surrogate keeps it, unless it is a real value.
-        drawn = drawn.join(taken.select("kind", "new", "first", "real"), ["kind", "new"], "left").select(
-            "kind", "same", (F.col("turn") + F.when(F.col("real") | (F.col("first") != F.col("same")), 1).otherwise(0)).alias("turn"))
+        drawn = drawn.join(taken.select("pool", "new", "first", "real"), ["pool", "new"], "left").select(
+            "kind", "same", (F.col("turn") + F.when(F.col("real") | (F.col("first") != one), 1).otherwise(0)).alias("turn"))
+
+
+def renamed(gap: Column, names: Column) -> Column:
+    """``gap`` with every name that ``names`` holds replaced, others unchanged."""
+    words = F.regexp_extract_all(gap, F.lit(NAME), F.lit(0))
+    new = F.transform(words, lambda w: F.coalesce(F.get(names["new"], (F.array_position(names["body"], w) - 1).cast("int")), w))
+    return F.array_join(F.transform(F.split(gap, NAME, -1), lambda rest, i: F.concat(rest, F.coalesce(F.get(new, i), F.lit("")))), "")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; all other columns unchanged.
 
     Replaced are e-mail and IP addresses, card and phone numbers, access keys,
-    passwords and tokens behind their keyword, and names behind a title. Nothing
-    else in a text changes. Null and empty texts stay as they are, rows that
+    passwords and tokens behind their keyword, and names behind a title, with all
+    other places in the same text where a part of such a name stands. Nothing else
+    in a text changes. Null and empty texts stay as they are, rows that
     repeat each stay, and the same ``key`` gives the same surrogates in any run
     over the same values.
     """
     rows = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("text").alias("text_key"))
     found = saved(rows.where(F.col("text").rlike(ANY)).select("text_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value"))
                   .withColumn("kind", kind(F.col("value"))).withColumn("lead", lead(F.col("value"), F.col("kind")))
-                  .withColumn("body", F.expr("substr(value, length(lead) + 1)")).withColumn("same", canonical(F.col("body"), F.col("kind"))), "personal_data")
-    turns = assigned(found.select("kind", "same").distinct(), key)
-    spelled = found.select("kind", "same", "value", "lead", "body").distinct().join(turns, ["kind", "same"]).select(
-        "value", F.concat("lead", surrogate(F.col("body"), F.col("kind"), F.col("same"), F.col("turn"), key)).alias("new"))
+                  .withColumn("body", F.expr("substr(value, length(lead) + 1)")), "personal_data")
+    person = F.col("kind").isin("man", "woman")
+    # Each part of a name has a surrogate of its own, so a person keeps it however they are called.
+    parts = (found.select("kind", "value", "lead", "body").distinct()
+             .select("kind", "value", "lead", F.posexplode(F.when(person, F.split("body", " ")).otherwise(F.array("body"))).alias("part", "body"))
+             .withColumn("same", canonical(F.col("body"), F.col("kind"))))
+    turns = assigned(parts.select("kind", "same").distinct(), key)
+    spelled = (parts.join(turns, ["kind", "same"])
+               .withColumn("new", surrogate(F.col("body"), F.col("kind"), F.col("same"), F.col("turn"), key))
+               .groupBy("value", "lead", "kind").agg(F.array_sort(F.collect_list(F.struct("part", "body", "new"))).alias("parts"))
+               .select("value", F.concat("lead", F.array_join(F.col("parts")["new"], " ")).alias("new"),
+                       F.when(person, F.transform("parts", lambda p: F.struct(p["body"].alias("body"), p["new"].alias("new")))).alias("names")))
     # A value that fills many rows is split across tasks: both sides of this join are shuffled.
     news = (found.select("text_key", "at", "value").distinct().join(saved(spelled, "surrogates"), "value").groupBy("text_key")
-            .agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "new"))), lambda x: x["new"]).alias("news")))
+            .agg(F.array_sort(F.collect_list(F.struct("at", "new", "names"))).alias("all"))
+            .select("text_key", F.col("all")["new"].alias("news"),
+                    F.array_distinct(F.flatten(F.filter(F.col("all")["names"], lambda n: n.isNotNull()))).alias("names")))
     filled = F.array_join(F.transform(F.split("text", ANY, -1), lambda gap, i: F.concat(
-        gap, F.coalesce(F.try_element_at("news", (i + 1).cast("int")), F.lit("")))), "")
+        F.when(F.size("names") > 0, renamed(gap, F.col("names"))).otherwise(gap), F.coalesce(F.try_element_at("news", (i + 1).cast("int")), F.lit("")))), "")
     text = F.when(F.col("news").isNull(), F.col("text")).otherwise(filled)
     return rows.join(news, "text_key", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 

@@ -104,6 +104,34 @@ def test_people_with_short_or_double_names_stay_distinct(spark):
     assert not set(found) & {*short, *double, "password=******"}
 
 
+def test_people_keep_their_surrogate_without_a_title(spark):
+    # All people are made up for the test.
+    text = "Mrs Anna Smith came. Anna Smith's hat, Mrs Smith, Smith and Anna; Smithson and Annabel stay, as does Mr Jean-Luc O'Brien."
+    out = {r.doc_id: r.text for r in replace_personal_data(table(spark, [(1, text), (2, "Anna Smith is someone else here.")]), "k").collect()}
+    found = re.fullmatch(r"Mrs (\w+) (\w+) came\. \1 \2's hat, Mrs \2, \2 and \1; Smithson and Annabel stay, as does Mr (\S+) (\S+)\.", out[1])
+    assert found and not {"Anna", "Smith", "Jean-Luc", "O'Brien"} & set(found.groups()), out[1]
+    assert out[2] == "Anna Smith is someone else here."
+
+
+def test_more_forms_of_numbers_and_addresses(spark):
+    # All numbers and addresses are made up for the test.
+    same = [["+15551234567", "+1 555 123-4567"], ["+33 1 23 45 67 89", "01 23 45 67 89", "+33123456789"], ["+49 170 1234567"],
+            ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8a2e:0370:7334"], ["::1"], ["fe80::1"]]
+    given = [(k, f"at:{v} ok") for k, v in enumerate(v for group in same for v in group)]
+    kept = [(100, "at 12:30:45, std::vector a::b, 00:1b:44:11:3a:b7, 1+12345 and 10 20 30")]
+    out = {r.doc_id: r.text for r in replace_personal_data(table(spark, given + kept), "k").collect()}
+    assert out[100] == kept[0][1]
+    k = 0
+    for group in same:
+        bodies = set()
+        for value in group:
+            assert re.fullmatch(r"at:[+0-9a-f:. -]+ ok", out[k]) and value not in out[k]
+            new = out[k][3:-3]
+            bodies.add(new if ":" in new else re.sub("[^0-9]", "", new)[-9:])
+            k += 1
+        assert len(bodies) == 1, out
+
+
 def test_neighbours_match_brute_force(spark):
     r = np.random.default_rng(3)
     vectors = {k: r.normal(size=8).astype("float32").tolist() for k in range(300)} | {k: [1.0] * 8 for k in range(300, 340)}
