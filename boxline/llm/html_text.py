@@ -28,7 +28,7 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"""(class|id|role|data-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORD = re.compile(r"[a-z]+")
 #: Elements whose content is never page text.
-HIDDEN = frozenset("script style template noscript head title iframe svg math object canvas select button textarea".split())
+HIDDEN = frozenset("script style template noscript head title iframe svg canvas select button textarea".split())
 #: Elements that start a block of their own.
 BLOCKS = frozenset((
     "html body main article section nav header footer aside div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot"

@@ -71,6 +71,11 @@ def test_odd_pages(spark):
     assert extract_text(spark.createDataFrame(odd, "page_id long, url string, html string, text int"), model).count() == 6
 
 
+def test_formulas_and_fallback_text_stay():
+    page = read_page("<p>Area <math><mi>a</mi><mo>=</mo><mn>2</mn></math>, see <object data='c.svg'>a chart</object>.</p>")
+    assert [text for _, text in page.blocks] == ["Area a=2, see a chart."]
+
+
 def test_personal_data_gets_consistent_surrogates(spark):
     # All people, numbers and secrets are made up for the test.
     text = ("Mail Ann.Lee@mail.example.com, call +1 (988) 555-2485, card 4111 1111 1111 1111, host 10.20.30.40, "
