@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEASURES = ("pts", "reb", "ast", "blk")
@@ -63,6 +63,19 @@ def latest(*cols: str) -> Column:
     return F.max(F.struct(*[F.col(c) for c in cols]))
 
 
+def current_rows(table: DataFrame, *cols: Column | str) -> DataFrame:
+    """``id`` and ``cols`` (by default every column) of the current row of each id.
+
+    The current row is the last one landed, ties to the greatest source file.
+    """
+    if not cols:
+        cols = tuple(c for c in table.columns if c != "id")
+    kept = table.select("id", F.struct("landed_at", "source_file").alias("_order"), F.struct(*cols).alias("_row"))
+    newest = kept.groupBy("id").agg(F.max(F.struct("_order", "_row")).alias("_newest"))
+    rows = newest.select("id", "_newest._row.*")
+    return rows.select(*table.columns) if set(rows.columns) == set(table.columns) else rows
+
+
 def round_half_even(c: Column, digits: int) -> Column:
     """Round to ``digits`` decimals with halves to even (``bround``)."""
     return F.bround(c, digits)

@@ -14,20 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxline.functions.columns import integral
-from boxline.operators import dashboard, games as g, report as r, stat_lines as s, tracking as t
+from boxline.operators import dashboard, games as g, players, report as r, results, stat_lines as s, tracking as t
 from boxline.operators import trends
-from boxline.plans import etl, export, incremental, quarantine, transform
-from boxline.session import work_dir
+from boxline.plans import etl, export, incremental, quarantine, repair, resume, transform, warehouse
+from boxline.session import apply_conf, work_dir
 from boxline.sinks.files import read_json_lines, write_json_lines
 from boxline.sinks.jdbc import JdbcTarget
 from boxline.sources import landing as land, pages as pg
+from boxline.sources.stored import stored_pages
 from boxline.sources.tables import read_table
 
 
 class Tables:
-    """Lazy access to the tables of one folder."""
+    """Lazy access to the tables of one folder, with the session settings that jobs rely on."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        apply_conf(spark)
         self.spark = spark
         self.base_dir = base_dir
         self._frames: dict[str, DataFrame] = {}
@@ -354,6 +356,22 @@ def team_rolling_form(spark, base_dir):
     return trends.team_rolling_form(Tables(spark, base_dir).games)
 
 
+def team_strength_ratings(spark, base_dir):
+    """Every team's scoring margin per season, adjusted for the opponents it met."""
+    return results.team_strength_ratings(Tables(spark, base_dir).games)
+
+
+def team_record_with_player(spark, base_dir):
+    """Each team's results in games a player played and in those the player missed."""
+    tb = Tables(spark, base_dir)
+    return players.team_record_with_player(tb.games, tb.stat_lines)
+
+
+def player_directory(spark, base_dir):
+    """Usual name, spellings, latest team and active dates of every player id."""
+    return players.player_directory(Tables(spark, base_dir).stat_lines)
+
+
 # --- raw page log ------------------------------------------------------------------
 
 
@@ -372,6 +390,14 @@ def chain_resume_points(spark, base_dir):
     return pg.chain_resume_points(Tables(spark, base_dir).api_pages)
 
 
+def collection_resume(spark, base_dir):
+    """Fetch the chains that the page log lacks in part again, answered from the stored tables; return the records of all chains."""
+    tb = Tables(spark, base_dir)
+    done = resume.resume_collection(spark, tb.api_pages, lambda requests: stored_pages(requests, tb.games, tb.stat_lines),
+                                    work_dir(spark, "collection_resume"))
+    return done.records()
+
+
 def raw_page_ingest(spark, base_dir):
     """Store typed records, page statuses and incomplete chains of the page log; return the records' ids."""
     return etl.ingest_log(spark, Tables(spark, base_dir).api_pages, work_dir(spark, "raw_page_ingest"))
@@ -409,6 +435,12 @@ def json_scan_stats(spark, base_dir):
     return land.json_scan_stats(Tables(spark, base_dir).landed_files)
 
 
+def landing_repair(spark, base_dir):
+    """Land records again that were fetched but are in no readable landed file; return which."""
+    tb = Tables(spark, base_dir)
+    return repair.repair_landing(spark, tb.api_pages, tb.landed_files, work_dir(spark, "landing_repair"))
+
+
 # --- sinks and whole runs -----------------------------------------------------------
 
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -426,6 +458,11 @@ def csv_sink(spark, base_dir):
     return export.csv_sink(spark, Tables(spark, base_dir).report(), work_dir(spark, "csv_sink"))
 
 
+def report_csv_file(spark, base_dir):
+    """Write the report as one CSV file under a chosen name and read it back."""
+    return export.report_csv_file(spark, Tables(spark, base_dir).report(), work_dir(spark, "report_csv_file"), "team_game_report.csv")
+
+
 def jdbc_sink(spark, base_dir):
     """Replace a relational table's rows with the report and read it back."""
     return export.jdbc_sink(spark, Tables(spark, base_dir).report(), local_table("TEAM_GAME_REPORT"))
@@ -473,6 +510,12 @@ def landed_file_transform(spark, base_dir):
                                        work_dir(spark, "landed_file_transform"))
 
 
+def warehouse_load(spark, base_dir):
+    """Load current games and lines into tables by season, rejected lines apart; return what each game got."""
+    tb = Tables(spark, base_dir)
+    return warehouse.load_warehouse(spark, tb.games, tb.stat_lines, work_dir(spark, "warehouse_load"))
+
+
 def stat_line_quarantine(spark, base_dir):
     """Split stat lines into clean and rejected rows with a reason."""
     tb = Tables(spark, base_dir)

@@ -640,3 +640,66 @@ j AS (
 )
 SELECT * FROM j WHERE change IS NOT NULL
 """
+
+# Current stat lines: the last landed row of each id.
+CURRENT_LINES_CTE = """
+current_lines AS (
+  SELECT id, min, pts, player.id AS player_id, player.first_name || ' ' || player.last_name AS spelling,
+         team.id AS team_id, game.id AS game_id, game.date AS date
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, source_file DESC) AS rn
+        FROM stat_lines) WHERE rn = 1
+)"""
+
+TEAM_RECORD_WITH_PLAYER_SQL = f"""
+WITH {LATEST_GAMES_CTE}, {CURRENT_LINES_CTE},
+sides AS (
+  SELECT id, season, home_team_id AS team_id, home_team_score - visitor_team_score AS margin FROM fin
+  UNION ALL SELECT id, season, visitor_team_id, visitor_team_score - home_team_score FROM fin
+),
+appearances AS (
+  SELECT DISTINCT game_id, team_id, player_id FROM current_lines WHERE min IS NOT NULL AND player_id IS NOT NULL
+),
+roster AS (
+  SELECT DISTINCT s.season, s.team_id, a.player_id FROM sides s JOIN appearances a ON a.game_id = s.id AND a.team_id = s.team_id
+),
+games_of AS (
+  SELECT r.season, r.team_id, r.player_id, s.margin,
+    EXISTS (SELECT 1 FROM appearances a WHERE a.game_id = s.id AND a.team_id = r.team_id AND a.player_id = r.player_id) AS played
+  FROM roster r JOIN sides s ON s.season = r.season AND s.team_id = r.team_id
+)
+SELECT season, team_id, player_id,
+  count(*) FILTER (WHERE played) AS games_with, count(*) FILTER (WHERE played AND margin > 0) AS wins_with,
+  avg(margin) FILTER (WHERE played) AS margin_with,
+  count(*) FILTER (WHERE NOT played) AS games_without, count(*) FILTER (WHERE NOT played AND margin > 0) AS wins_without,
+  avg(margin) FILTER (WHERE NOT played) AS margin_without
+FROM games_of GROUP BY season, team_id, player_id
+"""
+
+PLAYER_DIRECTORY_SQL = f"""
+WITH {CURRENT_LINES_CTE},
+names AS (
+  SELECT player_id, spelling, row_number() OVER (PARTITION BY player_id ORDER BY count(*) DESC, spelling) AS place
+  FROM current_lines WHERE spelling IS NOT NULL GROUP BY player_id, spelling
+),
+teams_of AS (
+  SELECT player_id, team_id, row_number() OVER (PARTITION BY player_id ORDER BY date DESC, id DESC) AS place
+  FROM current_lines WHERE date IS NOT NULL AND team_id IS NOT NULL
+)
+SELECT c.player_id, any_value(n.spelling) AS player_name, count(DISTINCT c.spelling) AS spellings,
+  any_value(t.team_id) AS team_id, min(c.date) AS first_date, max(c.date) AS last_date
+FROM current_lines c
+LEFT JOIN names n ON n.player_id = c.player_id AND n.place = 1
+LEFT JOIN teams_of t ON t.player_id = c.player_id AND t.place = 1
+WHERE c.player_id IS NOT NULL GROUP BY c.player_id
+"""
+
+WAREHOUSE_LOAD_SQL = f"""
+WITH {LATEST_GAMES_CTE}, {CURRENT_LINES_CTE},
+loaded AS (SELECT * FROM current_lines WHERE player_id IS NOT NULL)
+SELECT g.id AS game_id, g.season,
+  count(*) FILTER (WHERE l.team_id = g.home_team_id) AS home_lines,
+  count(*) FILTER (WHERE l.team_id = g.visitor_team_id) AS visitor_lines,
+  CAST(sum(l.pts) FILTER (WHERE l.team_id = g.home_team_id) AS BIGINT) AS home_pts,
+  CAST(sum(l.pts) FILTER (WHERE l.team_id = g.visitor_team_id) AS BIGINT) AS visitor_pts
+FROM latest g LEFT JOIN loaded l ON l.game_id = g.id GROUP BY g.id, g.season
+"""

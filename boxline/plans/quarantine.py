@@ -1,5 +1,5 @@
-"""Validate stat lines: clean rows to one folder, rejected rows with their
-reason to another, in a single pass."""
+"""Validate stat lines: clean rows to one table, rejected rows with their
+reason to another."""
 
 from __future__ import annotations
 
@@ -12,10 +12,12 @@ from boxline.plans.outputs import RunFolders
 
 def quarantine_stat_lines(spark: SparkSession, stat_lines: DataFrame, games: DataFrame,
                           out_dir: str) -> DataFrame:
-    """Write ``rejected=false`` and ``rejected=true`` under the run's ``stat_lines``
-    folder and return the rejected rows."""
-    path = RunFolders(out_dir).stat_lines
-    classified = classify_stat_lines(stat_lines, games).withColumn("rejected", F.col("reason").isNotNull())
-    classified.write.mode("overwrite").partitionBy("rejected").parquet(path)
-    return (spark.read.schema(classified.schema).parquet(path).filter("rejected")
+    """Write clean rows unchanged to ``clean_lines`` and the others, with their reason,
+    to ``rejected_lines``; return the rejected rows."""
+    folders = RunFolders(out_dir)
+    classified = classify_stat_lines(stat_lines, games)
+    classified.filter("reason IS NULL").select(*stat_lines.columns).write.mode("overwrite").parquet(folders.clean_lines)
+    rejected = classified.filter("reason IS NOT NULL")
+    rejected.write.mode("overwrite").parquet(folders.rejected_lines)
+    return (spark.read.schema(rejected.schema).parquet(folders.rejected_lines)
             .select("id", "landed_at", "source_file", "reason"))

@@ -232,3 +232,47 @@ FROM flat WHERE json_type(e) = 'OBJECT'
 """
 
 WRITE_FLAT_JSON_SQL = JSON_SCAN_GAMES_SQL
+
+# Ids of the fetched records, with their page and place.
+FETCHED_CTE = f"""
+elems AS (
+  SELECT page_id, entity, chain_id, unnest(range(records)) AS pos, body
+  FROM decoded WHERE data_type = 'ARRAY'
+),
+fetched AS (
+  SELECT page_id, pos, entity, chain_id, CASE WHEN json_type(e) = 'OBJECT' THEN {INTEGRAL_ID} END AS record_id
+  FROM (SELECT *, json_extract(body, '$.data[' || pos || ']') AS e FROM elems)
+)"""
+
+LANDING_REPAIR_SQL = f"""
+WITH {PAGE_FACTS_CTE}, {FETCHED_CTE}, {RAW_FLAT_CTE.format(suffix='.json')},
+landed AS (
+  SELECT l.entity, CASE WHEN json_type(e) = 'OBJECT' THEN {INTEGRAL_ID} END AS record_id
+  FROM flat JOIN landed_files l USING (file_id)
+),
+placed AS (
+  SELECT f.*, row_number() OVER (PARTITION BY f.entity, record_id ORDER BY fetched_at DESC, page_id DESC, pos DESC) AS rn
+  FROM fetched f JOIN api_pages USING (page_id) WHERE record_id IS NOT NULL
+)
+SELECT entity, record_id, page_id, CAST(pos AS INTEGER) AS pos FROM placed p
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM landed l WHERE l.entity = p.entity AND l.record_id = p.record_id)
+"""
+
+COLLECTION_RESUME_SQL = f"""
+WITH {PAGE_FACTS_CTE}, {FETCHED_CTE},
+chains AS ({CURSOR_CHAINS_SQL.replace("WITH " + PAGE_FACTS_CTE + ",", "WITH")}),
+urls AS (SELECT chain_id, min(request_url) AS url FROM api_pages GROUP BY chain_id),
+answers AS (
+  SELECT c.chain_id, g.id AS record_id FROM chains c JOIN games g ON g.season = c.season
+    AND c.team_id IN (g.home_team.id, g.visitor_team.id) WHERE c.entity = 'games' AND NOT c.complete
+  UNION SELECT c.chain_id, s.id FROM chains c JOIN urls u USING (chain_id) JOIN stat_lines s ON s.team.id = c.team_id
+    AND list_contains(regexp_extract_all(u.url, 'game_ids\\[\\]=(\\d+)', 1), CAST(s.game.id AS VARCHAR))
+    WHERE c.entity = 'stats' AND NOT c.complete
+),
+found AS (
+  SELECT chain_id, record_id, true AS logged FROM fetched WHERE record_id IS NOT NULL
+  UNION ALL SELECT chain_id, record_id, false FROM answers
+)
+SELECT f.chain_id, f.record_id, c.entity, bool_or(logged) AS logged
+FROM found f JOIN chains c USING (chain_id) GROUP BY f.chain_id, f.record_id, c.entity
+"""

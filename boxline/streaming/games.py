@@ -1,9 +1,9 @@
 """Upsert each game's latest version as listing rows stream in.
 
 Rows may arrive in any order. Each micro-batch is reduced to one row per game
-(greatest landed_at, then source_file) and merged into a keyed table by the
-same rule, so an older copy arriving late never replaces a newer one, and a
-replayed batch changes nothing.
+(greatest landed_at, then source_file) and stored under its id. The current version
+follows from all batches by the same rule, so an older copy arriving late never
+replaces a newer one, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxline.functions.columns import latest
 from boxline.operators.games import LATEST_FIELDS
-from boxline.sinks.tables import read_keyed, upsert
+from boxline.sinks.batches import read_batches, write_batch
 
 COLUMNS = ("id", *LATEST_FIELDS, "landed_at", "source_file")
+SCHEMA = ("id bigint, season int, status string, home_team_id bigint, visitor_team_id bigint, "
+          "home_team_score bigint, visitor_team_score bigint, landed_at timestamp, source_file string")
 
 
 def flat_games(games: DataFrame) -> DataFrame:
@@ -35,16 +37,16 @@ def keep_latest(rows: DataFrame) -> DataFrame:
 
 
 def start_game_updates(spark: SparkSession, games_stream: DataFrame, table: str,
-                       progress: str, buckets: int = 64) -> StreamingQuery:
+                       progress: str) -> StreamingQuery:
     """Start the upsert stream; ``progress`` is its checkpoint folder."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(spark, table, keep_latest(flat_games(batch)), ["id"], buckets, resolve=keep_latest)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch(keep_latest(flat_games(batch)), table, batch_id)
 
-    return (games_stream.writeStream.foreachBatch(merge)
+    return (games_stream.writeStream.foreachBatch(store)
             .option("checkpointLocation", progress)
             .trigger(availableNow=True).start())
 
 
 def read_game_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_keyed(spark, table).select(*COLUMNS)
+    return keep_latest(read_batches(spark, table, SCHEMA)).select(*COLUMNS)

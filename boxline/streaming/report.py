@@ -1,157 +1,38 @@
 """Keep the team-game report current while games and stat lines land.
 
-Both landings are read as streams and merged into one stream of
-contributions keyed by (match_id, team_id). Every micro-batch is processed
-as an ordinary batch job:
-
-1. side scores (greatest listed score) and kept player lines (greatest
-   measures per name) are max-merged into two keyed state tables, bucketed
-   by match_id so a game's state sits in one bucket;
-2. the report rows of the keys the batch touched are recomputed from that
-   state and upserted into the result table;
-3. optionally, leader counts of every player who led a touched key before
-   or after the batch are recounted from the result table and upserted, so
-   a leader that changes is taken off the old player's count; those players
-   are recorded under the batch id first, so a replay recounts them too.
-
-Max-merges and recounts are idempotent: a batch replayed after a restart
-leaves the same tables. No watermark drops late rows; the state keeps every
-key.
+Both landings are read as streams and merged into one stream of contributions.
+Every micro-batch is applied to the stored report as an ordinary batch
+(``boxline.plans.incremental``) under its own id, so a batch that is replayed after a
+restart leaves the same report. No watermark drops late rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxline.functions.columns import MEASURES, best_line, player_name
-from boxline.operators.report import REPORT_COLUMNS, REPORT_SCHEMA, join_sides_box_scores, leader_rows
-from boxline.operators.stat_lines import box_score_rows
+from boxline.operators.dashboard import leader_frequency
 from boxline.operators.tracking import Tracked
-from boxline.plans.outputs import RunFolders
-from boxline.sinks.tables import (_ensure_checkpoint_dir, bucket_numbers, read_buckets, read_keyed, upsert,
-                                  written)
-
-KEYS = ["match_id", "team_id"]
-LINE_KEYS = ["match_id", "team_id", "player_name"]
-SIDE_SCHEMA = "match_id bigint, team_id bigint, points bigint"
-LINE_SCHEMA = ("match_id bigint, team_id bigint, player_name string, "
-               "pts bigint, reb bigint, ast bigint, blk bigint")
-
-
-def contributions(games: DataFrame, stat_lines: DataFrame, tracked: Tracked) -> DataFrame:
-    """One stream of side and line contributions of tracked teams."""
-    sides = games.select(F.col("id").alias("match_id"), F.inline(F.array(
-        F.struct(F.col("home_team.id").alias("team_id"), F.col("home_team_score").alias("points")),
-        F.struct(F.col("visitor_team.id").alias("team_id"), F.col("visitor_team_score").alias("points")))))
-    sides = sides.filter(F.col("match_id").isNotNull() & F.col("team_id").isNotNull())
-    sides = sides.select(F.lit("side").alias("kind"), "match_id", "team_id", "points",
-                         F.lit(None).cast("string").alias("player_name"),
-                         *[F.lit(None).cast("bigint").alias(m) for m in MEASURES])
-    lines = stat_lines.filter(F.col("game.id").isNotNull() & F.col("team.id").isNotNull()).select(
-        F.lit("line").alias("kind"), F.col("game.id").alias("match_id"),
-        F.col("team.id").alias("team_id"), F.lit(None).cast("bigint").alias("points"),
-        player_name().alias("player_name"), *MEASURES)
-    both = sides.unionByName(lines)
-    return tracked.keep(both, "team_id")
-
-
-def _max_sides(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*KEYS).agg(F.max("points").alias("points"))
-
-
-def _max_lines(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy(*LINE_KEYS).agg(best_line(*MEASURES).alias("k"))
-            .select(*LINE_KEYS, *[F.col(f"k.{m}").alias(m) for m in MEASURES]))
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, tracked: Tracked, root: str,
-                  buckets: int = 64, leader_counts: bool = False,
-                  batch_id: int | None = None) -> None:
-    """Apply one micro-batch to the state, result and leader-count tables.
-
-    With leader counts, the players whose counts the batch can change (the
-    touched keys' leaders before and after) are written down under the
-    batch id before any table changes, and a replay of the same batch id
-    reuses that record: a crash between the report upsert and the recount
-    therefore cannot lose the players who lost a lead.
-    """
-    f = RunFolders(root)
-    batch = batch.persist()
-    try:
-        touched = batch.select(*KEYS).distinct()
-        # Every state table is bucketed by match_id: one list serves all.
-        nums = bucket_numbers(touched, ["match_id"], buckets)
-        if not nums:
-            return
-        side_rows = batch.filter(F.col("kind") == "side")
-        line_rows = batch.filter(F.col("kind") == "line")
-        upsert(spark, f.sides, _max_sides(side_rows), KEYS, buckets, _max_sides, ["match_id"], nums)
-        upsert(spark, f.lines, _max_lines(line_rows), LINE_KEYS, buckets, _max_lines, ["match_id"], nums)
-        sides = read_buckets(spark, f.sides, nums, SIDE_SCHEMA).join(touched, KEYS, "left_semi")
-        lines = read_buckets(spark, f.lines, nums, LINE_SCHEMA).join(touched, KEYS, "left_semi")
-        lines = lines.withColumnRenamed("match_id", "game_id")
-        box = box_score_rows(lines)
-        fresh = tracked.with_name(join_sides_box_scores(sides, box), "team_id").select(*REPORT_COLUMNS)
-        affected = _affected_players(spark, f, fresh, touched, nums, batch_id) if leader_counts else None
-        upsert(spark, f.report, fresh, KEYS, buckets, bucket_keys=["match_id"], touched=nums)
-        if leader_counts:
-            _recount(spark, f, affected, buckets)
-    finally:
-        batch.unpersist()
-
-
-def _affected_players(spark: SparkSession, f: RunFolders, fresh: DataFrame, touched: DataFrame,
-                      nums: list[int], batch_id: int | None) -> DataFrame:
-    """(category, player) pairs that led a touched key before or after the
-    batch, read from the batch's record when a replay finds one."""
-    record = f"{f.affected}/batch={batch_id}" if batch_id is not None else None
-    if record is not None and written(spark, record):
-        return spark.read.parquet(record)
-    pairs = leader_rows(fresh).distinct()
-    old = read_buckets(spark, f.report, nums, REPORT_SCHEMA).join(touched, KEYS, "left_semi")
-    pairs = pairs.unionByName(leader_rows(old)).distinct()
-    if record is None:
-        # No batch id to record under: materialise before the upsert
-        # rewrites the buckets the old leaders are read from.
-        _ensure_checkpoint_dir(spark)
-        return pairs.checkpoint(eager=True)
-    pairs.write.mode("overwrite").parquet(record)
-    return spark.read.parquet(record)
-
-
-def _recount(spark: SparkSession, f: RunFolders, affected: DataFrame, buckets: int) -> None:
-    """Recount games led for the affected (category, player) pairs from the
-    whole result table; pairs that fell to zero are stored as 0. The result
-    table holds one row per team and game, orders of magnitude fewer rows
-    than the stat lines, so reading it per batch stays cheap."""
-    current = leader_rows(read_keyed(spark, f.report, REPORT_SCHEMA)).join(affected, ["category", "player"], "left_semi")
-    counts = current.groupBy("category", "player").agg(F.count(F.lit(1)).alias("games"))
-    full = (affected.join(counts, ["category", "player"], "left")
-            .select("category", "player", F.coalesce("games", F.lit(0)).cast("bigint").alias("games")))
-    upsert(spark, f.leader_counts, full, ["category", "player"], buckets)
+from boxline.plans.incremental import apply_batch, contributions, read_report
 
 
 def start_report_stream(spark: SparkSession, games_stream: DataFrame, stats_stream: DataFrame,
-                        tracked: Tracked, root: str, progress: str, buckets: int = 64,
-                        leader_counts: bool = False) -> StreamingQuery:
-    """Start the stream; state and result tables live under ``root`` and
+                        tracked: Tracked, root: str, progress: str) -> StreamingQuery:
+    """Start the stream; the stored report lives under ``root`` and
     the stream's progress under ``progress``."""
-    stream = contributions(games_stream, stats_stream, tracked)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, tracked, root, buckets, leader_counts, batch_id)
+        apply_batch(spark, batch, tracked, root, batch_id)
 
-    return (stream.writeStream.foreachBatch(handle)
+    return (contributions(games_stream, stats_stream, tracked).writeStream.foreachBatch(handle)
             .option("checkpointLocation", progress)
             .trigger(availableNow=True).start())
 
 
-def read_report(spark: SparkSession, root: str) -> DataFrame:
-    return read_keyed(spark, RunFolders(root).report, REPORT_SCHEMA).select(*REPORT_COLUMNS)
+def read_leader_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Games led per category and player. Counted over the current report, so a
+    player who lost a lead to a late line loses the count as well."""
+    return leader_frequency(read_report(spark, root))
 
 
-def read_leader_counts(spark: SparkSession, root: str) -> DataFrame:
-    return (read_keyed(spark, RunFolders(root).leader_counts, "category string, player string, games bigint")
-            .filter(F.col("games") > 0).select("category", "player", "games"))
+__all__ = ["start_report_stream", "read_report", "read_leader_counts"]

@@ -22,6 +22,8 @@ CASES = {
     "json_discover": ref.JSON_DISCOVER_SQL,
     "json_scan_games": ref.JSON_SCAN_GAMES_SQL,
     "json_scan_stats": ref.JSON_SCAN_STATS_SQL,
+    "landing_repair": ref.LANDING_REPAIR_SQL,
+    "collection_resume": ref.COLLECTION_RESUME_SQL,
 }
 
 

@@ -64,6 +64,9 @@ CASES = {
     "request_urls": ref.REQUEST_URLS_SQL,
     "stats_request_plan": ref.STATS_REQUEST_PLAN_SQL,
     "stats_for_games": ref.STATS_FOR_GAMES_SQL,
+    "team_record_with_player": ref.TEAM_RECORD_WITH_PLAYER_SQL,
+    "player_directory": ref.PLAYER_DIRECTORY_SQL,
+    "warehouse_load": ref.WAREHOUSE_LOAD_SQL,
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]

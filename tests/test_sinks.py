@@ -10,11 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxline.operators.report import REPORT_COLUMNS, REPORT_SCHEMA
-from boxline.plans import etl, export, incremental
+from boxline.plans import etl, export, incremental, quarantine
 from boxline.operators import report as r, tracking as t
 from boxline.sinks.jdbc import JdbcTarget
-from boxline.sinks import tables
-from boxline.sinks.tables import read_keyed, upsert
+from boxline.sinks.batches import latest_batch, read_batches, write_batch
 from boxline.sources import pages as pg
 from tests import golden
 from tests.test_pages import SCHEMA as PAGE_SCHEMA, page
@@ -79,48 +78,58 @@ def test_land_raw_json_replaces_only_written_partitions(spark, scratch_dir):
     assert got == [(1, '{"id":9}'), (2, '{"id":3}')]
 
 
-def test_upsert_replace_and_resolve(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "keyed")
-    s = "k bigint, v bigint"
-    upsert(spark, path, spark.createDataFrame([(1, 10), (2, 20), (3, 30)], s), ["k"], buckets=4)
-    upsert(spark, path, spark.createDataFrame([(2, 21)], s), ["k"], buckets=4)
-    assert sorted(tuple(x) for x in read_keyed(spark, path).collect()) == [(1, 10), (2, 21), (3, 30)]
-
-    def keep_max(df):
-        return df.groupBy("k").agg(F.max("v").alias("v"))
-    older = spark.createDataFrame([(3, 5), (4, 40)], s)
-    upsert(spark, path, older, ["k"], buckets=4, resolve=keep_max)
-    upsert(spark, path, older, ["k"], buckets=4, resolve=keep_max)
-    assert sorted(tuple(x) for x in read_keyed(spark, path).collect()) == [(1, 10), (2, 21), (3, 30), (4, 40)]
-
-
-def test_upsert_survives_a_crash_before_the_change_is_in_place(spark, scratch_dir, monkeypatch):
-    s = "k bigint, v bigint"
-    old = spark.range(40).selectExpr("id AS k", "0L AS v")
-    for first in (True, False):
-        path = os.path.join(scratch_dir, f"crash_{first}")
-        if not first:
-            upsert(spark, path, old, ["k"], buckets=4)
-
-        def die(spark, path, change):
-            if not first:      # a bucket is gone and its replacement not yet there
-                hpath, fs = tables._hadoop(spark, os.path.join(path, "bucket=1"))
-                fs.delete(hpath, True)
-            raise RuntimeError("driver lost")
-
-        with monkeypatch.context() as m:
-            m.setattr(tables, "_apply", die)
-            with pytest.raises(RuntimeError, match="driver lost"):
-                upsert(spark, path, old.withColumn("v", F.lit(1).cast("long")), ["k"], buckets=4)
-        upsert(spark, path, spark.createDataFrame([(3, 2)], s), ["k"], buckets=4)
-        upsert(spark, path, spark.createDataFrame([(4, 2)], s), ["k"], buckets=4)
-        assert {x.k: x.v for x in read_keyed(spark, path).collect()} == {k: 2 if k in (3, 4) else 1 for k in range(40)}
+def test_one_csv_file_under_a_chosen_name(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "marts")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "kept.txt"), "w") as other, open(os.path.join(folder, "report.csv"), "w") as earlier:
+        other.write("other file")
+        earlier.write("an earlier report")
+    rep = odd_report(spark).unionByName(spark.createDataFrame([(50, 1, "line\nbreak", *[None] * 9)], REPORT_SCHEMA))
+    for _ in range(2):
+        assert as_set(export.report_csv_file(spark, rep, folder, "report.csv")) == as_set(rep)
+        assert sorted(os.listdir(folder)) == ["kept.txt", "report.csv"]
+    export.report_csv_file(spark, rep.limit(0), folder, "report.csv")
+    with open(os.path.join(folder, "report.csv")) as file:
+        assert file.read().strip() == ",".join(REPORT_COLUMNS)
+    for bad in ("", "a/b.csv", "_hidden.csv", ".hidden.csv"):
+        with pytest.raises(ValueError, match="file name"):
+            export.report_csv_file(spark, rep, folder, bad)
+
+
+def test_jdbc_table_is_read_in_ranges(spark):
+    rep, target = odd_report(spark), derby()
+    back = export.jdbc_sink(spark, rep, target, readers=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert as_set(back) == as_set(rep)
+    assert export.jdbc_sink(spark, rep.limit(0), target).count() == 0
+
+
+def test_a_batch_written_again_replaces_only_itself(spark, scratch_dir):
+    path, s = os.path.join(scratch_dir, "batches"), "k bigint, v bigint"
+    assert read_batches(spark, path, s).count() == 0
+    write_batch(spark.createDataFrame([(1, 10), (2, 20)], s), path, 0)
+    for _ in range(2):
+        write_batch(spark.createDataFrame([(2, 5), (3, 30)], s), path, 1)
+    write_batch(spark.createDataFrame([], s), path, 2)
+    rows = read_batches(spark, path, s)
+    assert sorted(tuple(x) for x in rows.collect()) == [(1, 10, 0), (2, 5, 1), (2, 20, 0), (3, 30, 1)]
+    assert sorted(tuple(x) for x in latest_batch(rows, ["k"]).collect()) == [(1, 10), (2, 5), (3, 30)]
+
+
+def test_quarantine_writes_two_tables(spark, scratch_dir):
+    lines = golden.stat_lines(spark)
+    quarantine.quarantine_stat_lines(spark, lines, golden.games(spark), scratch_dir)
+    clean = spark.read.parquet(os.path.join(scratch_dir, "clean_lines"))
+    rejected = spark.read.parquet(os.path.join(scratch_dir, "rejected_lines"))
+    assert clean.columns == lines.columns
+    assert sorted(map(repr, clean.collect())) == sorted(map(repr, lines.filter("game.id <> 199").collect()))
+    assert [(x.game.id, x.reason) for x in rejected.collect()] == [(199, "unknown_game")]
 
 
 def test_empty_report_merges_to_an_empty_table(spark, scratch_dir):
     tr = t.tracked(golden.teams(spark), golden.watchlist(spark))
     got = incremental.incremental_report(spark, golden.games(spark).limit(0), golden.stat_lines(spark).limit(0), tr,
-                                         os.path.join(scratch_dir, "none"), buckets=4)
+                                         os.path.join(scratch_dir, "none"))
     assert set(got.columns) == set(REPORT_COLUMNS)
     assert got.isEmpty()
 
@@ -150,9 +159,9 @@ def test_incremental_merge_laws(spark, scratch_dir):
     full = as_set(r.team_game_report(games, stats, tr))
     for cutoff in ("2023-06-01T00:00:00Z", "2020-01-01T00:00:00Z", "2030-01-01T00:00:00Z"):
         path = os.path.join(scratch_dir, cutoff[:4])
-        got = incremental.incremental_report(spark, games, stats, tr, path, cutoff, buckets=4)
+        got = incremental.incremental_report(spark, games, stats, tr, path, cutoff)
         assert as_set(got) == full
-        ts = F.to_timestamp(F.lit(cutoff))
-        incremental.merge_batch(spark, path, games, stats, games.filter(F.col("landed_at") >= ts),
-                                stats.filter(F.col("landed_at") >= ts), tr, buckets=4)
-        assert as_set(read_keyed(spark, path)) == full
+        landed = F.col("landed_at") >= F.to_timestamp(F.lit(cutoff))
+        again = incremental.contributions(games.filter(landed), stats.filter(landed), tr)
+        incremental.apply_batch(spark, again, tr, path, 1)
+        assert as_set(incremental.read_report(spark, path)) == full
