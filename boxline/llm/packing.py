@@ -23,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from boxline.llm.common import documents, saved, slices
 
@@ -151,31 +152,46 @@ def plan(histogram: dict[int, int], capacity: int, groups: int = 400) -> list[tu
     return runs
 
 
+def numbered(pieces: DataFrame) -> DataFrame:
+    """Each piece as ``piece``, with its ``size``, its ``share`` (the task that wrote it) and ``own``, its number among the share's pieces of that size.
+
+    Counting while rows pass by needs no shuffle, so tokens stay where they were made.
+    """
+    rows = pieces.select(F.col("length").cast("long").alias("size"), F.struct(*pieces.columns).alias("piece"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter = Counter()
+        for batch in batches:
+            own = []
+            for size in batch.column("size").to_pylist():
+                own.append(seen[size])
+                seen[size] += 1
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int64())], ["size", "piece", "own"])
+
+    return rows.mapInArrow(run, StructType([*rows.schema, StructField("own", LongType())])).withColumn("share", F.spark_partition_id())
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and ``length`` and must give the same rows
-    each time it is read, as a stored table does. Other columns are kept. Pieces
+    ``pieces`` needs ``length``; columns of the two new names are replaced, all others kept. Pieces
     of a sequence follow one another without gaps. No pieces give no rows.
     """
     spark = pieces.sparkSession
-    # Ranks within a length are counted in shares, so that no task holds all pieces of a common length.
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shares)))
-    counts = dealt.groupBy("length", "share").agg(F.count(F.lit(1)).alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.partitionBy("length").orderBy("share").rowsBetween(
+    stored = saved(numbered(pieces.drop("sequence_id", "offset")), "numbered_pieces")
+    counts = stored.groupBy("size", "share").agg(F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("size").orderBy("share").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0))
     starts = saved(counts.withColumn("before", before), "packing")
-    histogram = {r.length: r.n for r in starts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    histogram = {r["size"]: r.n for r in starts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
     runs = spark.createDataFrame(
         plan(histogram, capacity), "run_length long, first long, last long, sequence long, offset long")
-    own = F.row_number().over(Window.partitionBy("length", "share").orderBy("doc_id", "piece")) - 1
-    ranked = (dealt.withColumn("own", own).join(starts.drop("n"), ["length", "share"])
-              .withColumn("rank", F.col("own") + F.col("before")))
+    # One row per size and task: Spark broadcasts it while it is small and sorts both sides beyond that.
+    ranked = stored.join(starts.drop("n"), ["size", "share"]).withColumn("rank", F.col("own") + F.col("before"))
     # At most a few thousand runs, whatever the number of pieces.
-    place = (F.col("length") == F.col("run_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last"))
+    place = (F.col("size") == F.col("run_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last"))
     return ranked.join(F.broadcast(runs), place).select(
-        *pieces.columns, (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")
+        "piece.*", (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")
 
 
 @lru_cache(maxsize=1)
@@ -226,7 +242,7 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_pieces(docs, file, end_id=2, capacity=1024).select(
         "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")
-    return pack(saved(pieces, "token_pieces"), capacity=1024)
+    return pack(pieces, capacity=1024)
 
 
 def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

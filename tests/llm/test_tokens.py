@@ -15,6 +15,9 @@ from boxline.llm.packing import pack, packed_documents, plan, token_pieces
 from tests.llm.cases import SCHEMA, table, texts
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+with open(WORDS, encoding="utf-8") as file:
+    SPEC = file.read()
+LIBRARY = Tokenizer.from_str(SPEC)
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -31,9 +34,7 @@ def test_tokenize_agrees_with_the_library(spark):
 @settings(max_examples=200, deadline=None)
 @given(st.text(max_size=60))
 def test_any_text_encodes_as_in_the_library(text):
-    with open(WORDS, encoding="utf-8") as file:
-        own = encoder(file.read())
-    assert list(own.encode(text)) == Tokenizer.from_file(WORDS).encode(text, add_special_tokens=False).ids if text.isascii() else True
+    assert list(encoder(SPEC).encode(text)) == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
 def test_automaton_prefers_earlier_merges():
@@ -87,6 +88,15 @@ def test_packed_documents_hold_the_tokens_of_every_sequence(spark):
     assert Counter(i for ids in filled for i in ids) == expected
 
 
+def test_packing_keeps_columns_of_any_name(spark):
+    own = "doc_id long, length long, share string, own string, before int, rank int, size int, piece int, first int, sequence int"
+    rows = [(k, 1 + k % 7, "s", "o", k, 2, 3, 4, 5, 6) for k in range(50)]
+    packed = pack(spark.createDataFrame(rows, own).repartition(4), 8)
+    assert packed.columns == [*(c.split()[0] for c in own.split(", ")), "sequence_id", "offset"]
+    assert sorted(tuple(r)[:-2] for r in packed.collect()) == rows
+    assert pack(packed, 8).columns == packed.columns
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert tokenize(none, WORDS).count() == 0
