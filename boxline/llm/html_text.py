@@ -23,12 +23,17 @@ from boxline.llm.common import slices
 from boxline.llm.page_layouts import labelled_pages
 from boxline.sources.tables import read_table
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+SPECIAL = r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?"
+NAME = r"<(/?)([a-zA-Z][^\s/>]*)"
+#: Quotes enclose a value only right after ``=``; elsewhere in a tag they are characters like any other.
+TOKEN = re.compile(SPECIAL + "|" + NAME + r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(>?)""", re.S)
+#: For what follows a quote that is never closed: tags end at the next ``>``.
+PLAIN_TOKEN = re.compile(SPECIAL + "|" + NAME + "([^>]*)(>?)", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|data-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 WORD = re.compile(r"[a-z]+")
-#: Elements whose content is never page text.
-HIDDEN = frozenset("script style template noscript head title iframe svg canvas select button textarea".split())
+#: Elements whose content is never page text: those that hold no markup of their own, and those that do.
+RAW = frozenset("script style head title iframe textarea".split())
+HIDDEN = frozenset("template svg canvas select button".split())
 #: Elements that start a block of their own.
 BLOCKS = frozenset((
     "html body main article section nav header footer aside div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot"
@@ -67,10 +72,16 @@ class Page:
 
 
 def read_page(source: str) -> Page:
-    """The tree of block elements and the text blocks in them. Any input gives a tree."""
+    """The tree of block elements and the text blocks in them, in time linear in the page.
+
+    Any input gives a tree. An element that is not closed ends with its parent.
+    """
     page = Page([Node("body", -1, frozenset())])
     nodes, at, held = page.nodes, 0, []
     links = 0
+    hidden, hidden_in = "", 0  # the hidden element that is open, and the node it stands in
+    endless: set[str] = set()  # elements whose end no longer comes
+    token = TOKEN
 
     def end_block() -> None:
         text = " ".join("".join(held).split())
@@ -81,19 +92,24 @@ def read_page(source: str) -> Page:
             nodes[at].marks += text.count(",") + text.count(".")
 
     def close(tags: Iterable[str], within: Iterable[str]) -> None:
-        nonlocal at
+        nonlocal at, hidden
         up = at
         while up > 0 and nodes[up].tag not in within:
             if nodes[up].tag in tags:
                 at = nodes[up].parent
+                if at < hidden_in:
+                    hidden = ""
                 return
             up = nodes[up].parent
 
     place, size = 0, len(source)
     while place < size:
-        found = TOKEN.search(source, place)
+        found = token.search(source, place)
+        if found and found[2] and not found[4] and token is TOKEN:
+            token = PLAIN_TOKEN
+            found = token.match(source, found.start())
         text = source[place: found.start() if found else size]
-        if text:
+        if text and not hidden:
             text = html.unescape(text)
             held.append(text)
             if links:
@@ -106,10 +122,21 @@ def read_page(source: str) -> Page:
         ends, tag = found[1], found[2].lower()
         if tag == "a":
             links = 0 if ends else 1
+        elif tag in RAW:
+            if not ends and not found[3].endswith("/") and tag not in endless:
+                end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(source, place)
+                if end:
+                    place = end.end()
+                elif tag in ("script", "style"):
+                    place = size
+                else:
+                    endless.add(tag)
+            held.append(" ")
         elif tag in HIDDEN:
-            if not ends and not found[3].endswith("/"):
-                end = re.compile(f"</{re.escape(tag)}\\b[^>]*>", re.I).search(source, place)
-                place = end.end() if end else size if tag in ("script", "style") else place
+            if ends and tag == hidden:
+                hidden = ""
+            elif not ends and not hidden and not found[3].endswith("/"):
+                hidden, hidden_in = tag, at
             held.append(" ")
         elif tag not in BLOCKS:
             if tag in ("br", "img", "input"):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 
@@ -76,6 +77,26 @@ def test_formulas_and_fallback_text_stay():
     assert [text for _, text in page.blocks] == ["Area a=2, see a chart."]
 
 
+def test_malformed_markup_loses_no_text():
+    def blocks(source):
+        return [text for _, text in read_page(source).blocks]
+    assert blocks('<article><p class="x"">One</p><p title=it\'s>Two</p><p title="a > b">Three</p></article>') == ["One", "Two", "Three"]
+    assert blocks("<article><p>One <button>Share</p><p>Two <button>Like</button> too</p></article>") == ["One", "Two too"]
+    assert blocks("<article><p>One<noscript> and two</noscript></p><select><option>A</select><p>Three</p></article>") == ["One and two", "Three"]
+    assert blocks('<article><p title="never closed>One</p><p>Two</p></article>') == ["One", "Two"]
+    assert blocks("<button><div>Menu</div></button><svg><title>x</title><text>y</text></svg><p>One</p>") == ["One"]
+
+
+def test_time_grows_with_the_page():
+    def seconds(source):
+        start = time.process_time()
+        read_page(source)
+        return time.process_time() - start
+    for part in ('<a "', '<a x="', "<a x='", "<p x=", "<title>", "<!--", "<button>", "<", "</"):
+        seconds(part * 2_000)
+        assert seconds(part * 80_000) < 20 * seconds(part * 20_000) + 0.5, part
+
+
 def test_personal_data_gets_consistent_surrogates(spark):
     # All people, numbers and secrets are made up for the test.
     text = ("Mail Ann.Lee@mail.example.com, call +1 (988) 555-2485, card 4111 1111 1111 1111, host 10.20.30.40, "
