@@ -15,25 +15,46 @@ from boxline.llm.common import documents, saved
 
 #: One part of a person's name, without a possessive ending.
 NAME = r"(?<!\p{L})\p{Lu}(?:(?:['’-](?!s(?!\p{L})))?\p{L})+"
+#: Titles of women, of men and of either, and given names that are hardly ever other words.
+WOMEN_TITLES = "Mrs|MRS|Ms|MS|Miss|Frau|Mme|Madame|Sra|Señora|Г-жа|г-жа"
+MEN_TITLES = "Mr|MR|Herr|Monsieur|Sr|Señor|Г-н|г-н"
+TITLES = "Dr|DR|Prof|Professor|Doctor"
+WOMEN = (
+    "Alice|Amanda|Amy|Andrea|Angela|Anna|Anne|Barbara|Betty|Brenda|Carla|Carmen|Carol|Caroline|Catherine|Charlotte|Christine|Clara|Claudia|Cynthia"
+    "|Deborah|Diana|Donna|Dorothy|Elena|Elisabeth|Elizabeth|Emily|Emma|Eva|Hannah|Helen|Helena|Ingrid|Irene|Isabel|Jane|Janet|Jennifer|Jessica|Julia"
+    "|Karen|Katharina|Kimberly|Laura|Linda|Lisa|Lucia|Margaret|María|Maria|Marie|Martha|Mary|Melissa|Michelle|Monika|Nancy|Nicole|Olivia|Pamela"
+    "|Patricia|Rachel|Rebecca|Ruth|Sabine|Samantha|Sandra|Sarah|Sharon|Sofia|Sophie|Stephanie|Susan|Teresa|Ursula|Virginie")
+MEN = (
+    "Alexander|Andrew|Anthony|Antonio|Benjamin|Brian|Carlos|Charles|Christopher|Daniel|David|Dennis|Diego|Donald|Edward|Eric|Fernando|Frank|François"
+    "|Gary|George|Gregory|Hans|Henry|Jack|Jacob|James|Jason|Jean|Jeffrey|Jerry|John|Jonathan|Jorge|José|Joseph|Joshua|Juan|Jürgen|Kenneth|Kevin|Klaus"
+    "|Larry|Luis|Manuel|Matthew|Michael|Miguel|Nicholas|Patrick|Paul|Pedro|Peter|Philippe|Pierre|Raymond|Richard|Robert|Ronald|Ryan|Samuel|Scott"
+    "|Stefan|Stephen|Steven|Thomas|Timothy|William|Wolfgang")
 GROUP = "[0-9A-Fa-f]{1,4}"
-#: What is replaced, tried in this order at every place of a text.
+#: What may be replaced, tried in this order at every place of a text.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])",
     "ipv6": rf"(?<![\p{{L}}\p{{N}}])(?=[0-9A-Fa-f]{{0,4}}:)(?:(?:{GROUP}:){{7}}{GROUP}|(?=[A-Fa-f:]*[0-9])(?:{GROUP}(?::{GROUP}){{0,6}})?::(?:{GROUP}(?::{GROUP}){{0,6}})?)(?![\p{{L}}\p{{N}}:]|\.[0-9])",
     "card": r"(?<![\p{L}\p{N}+])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])",
-    "phone": (r"(?<![\p{L}\p{N}])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-]?[0-9]{4}"
-              r"|(?:\+[0-9]{1,3}[ .-]?[0-9]|0[0-9])(?:[ .-][0-9]{2}){4}|\+[0-9]{8,15}|\+[0-9]{1,3}[ .-][0-9]{2,5}[ .-]?[0-9]{5,9})(?![\p{L}\p{N}])"),
+    "social security": r"(?<![\p{L}\p{N}-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![\p{L}\p{N}-])",
+    # With a country code or brackets any grouping; without, area codes as they are written at home; and local numbers that say so.
+    "phone": (r"(?<![\p{L}\p{N}-])(?:(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}"
+              r"|\+[0-9]{1,3}[ .-]?[0-9]{2,4}[ .-][0-9]{3,4}[ .-]?[0-9]{4}|(?:1[ .-])?[2-9][0-9]{2}[ .-][2-9][0-9]{2}[ .-][0-9]{4}"
+              r"|0[0-9]{1,4}[ .-][0-9]{3,4}[ .-]?[0-9]{4}|555-[0-9]{4}|(?i:phone|tel|call|fax|mobile)[.:]{0,2} [2-9][0-9]{2}-[0-9]{4}"
+              r"|(?:\+[0-9]{1,3}[ .-]?[0-9]|0[0-9])(?:[ .-][0-9]{2}){4}|\+[0-9]{8,15}|\+[0-9]{1,3}[ .-][0-9]{2,5}[ .-]?[0-9]{5,9})(?![\p{L}\p{N}]|-[0-9])"),
     "access key": r"(?<![\p{L}\p{N}])A[KS]IA[A-Z0-9]{16}(?![\p{L}\p{N}])",
     "secret": r"""(?<!\p{L})(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?\s{0,3}[=:]\s{0,3}["']?[^\s"',;]{6,}+""",
-    "woman": r"(?<!\p{L})(?:Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Г-жа|г-жа)\.? " + f"{NAME}(?: {NAME})?",
-    "man": r"(?<!\p{L})(?:Mr|Herr|Monsieur|Sr|Señor|Г-н|г-н)\.? " + f"{NAME}(?: {NAME})?",
+    "woman": rf"(?<!\p{{L}})(?=\p{{L}})(?:(?:{WOMEN_TITLES})\.? {NAME}(?: {NAME})?|(?:(?:{TITLES})\.? )?(?:{WOMEN}) {NAME})",
+    "man": rf"(?<!\p{{L}})(?=\p{{L}})(?:(?:{MEN_TITLES})\.? {NAME}(?: {NAME})?|(?:(?:{TITLES})\.? )?(?:{MEN}) {NAME})",
+    "person": rf"(?<!\p{{L}})(?:{TITLES})\.? {NAME}(?: {NAME})?",
 }
+PEOPLE = ("man", "woman", "person")
+NUMBERS = ("card", "social security", "phone")
 ANY = "|".join(PATTERNS.values())
 #: Country codes, for numbers written without separators.
 COUNTRY = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 #: What of a match stays: the words that only say what it is, country codes and the zero in their place.
-LEAD = rf"""^(?:(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?\s{{0,3}}[=:]\s{{0,3}}["']?|\+(?:[0-9]{{1,3}}(?=[^0-9])|{COUNTRY})|0(?=[0-9](?:[ .-][0-9]{{2}}){{4}}$)|A[KS]IA|\p{{L}}[\p{{L}}-]*\.? (?=\p{{Lu}}))"""
+LEAD = rf"""^(?:(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?\s{{0,3}}[=:]\s{{0,3}}["']?|\+(?:[0-9]{{1,3}}(?=[^0-9])|{COUNTRY})|0(?=[0-9](?:[ .-][0-9]{{2}}){{4}}$)|A[KS]IA|(?i:phone|tel|call|fax|mobile)[.:]{{0,2}} |(?:{WOMEN_TITLES}|{MEN_TITLES}|{TITLES})\.? )"""
 #: Letters that keyed letters are drawn from, by script; 16 each, one per hexadecimal digit.
 LATIN, CYRILLIC, GREEK = "bcdfghklmnprstvz", "бвгдзклмнпрстфхц", "βγδζθκλμνξπρστφχ"
 VOWELS = {"latin": "aeiouaeiouaeioua", "cyrillic": "аеиоуаеиоуаеиоуа", "greek": "αειοωαειοωαειοωα"}
@@ -41,11 +62,16 @@ HEX = "0123456789abcdef"
 
 
 def kind(value: Column) -> Column:
-    """Which of the patterns a match belongs to."""
+    """Which of the patterns a match belongs to; null for a long number that cannot be a card's.
+
+    A card number has a valid check digit, and thirteen digits from 978 or 979 on are a book's.
+    """
     out = F.lit(None).cast("string")
     for name, pattern in reversed(PATTERNS.items()):
         out = F.when(value.rlike(f"^(?:{pattern})$"), name).otherwise(out)
-    return out
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    card = F.call_function("luhn_check", digits) & ~digits.rlike("^97[89][0-9]{10}$")
+    return F.when((out != "card") | card, out)
 
 
 def lead(value: Column, of: Column) -> Column:
@@ -54,11 +80,12 @@ def lead(value: Column, of: Column) -> Column:
 
 
 def canonical(body: Column, of: Column) -> Column:
-    """One form for all spellings of a match without its lead: digits alone, lower case, or all groups of an address."""
+    """One form for all spellings of a match without its lead: digits alone, one case, or all groups of an address."""
     before, after = (F.filter(F.split(F.coalesce(F.get(F.split(F.lower(body), "::", -1), F.lit(k)), F.lit("")), ":"), lambda x: x != "") for k in (0, 1))
     groups = F.concat(before, F.array_repeat(F.lit("0"), 8 - F.size(before) - F.size(after)), after)
     groups = F.array_join(F.transform(groups, lambda x: F.regexp_replace(x, "^0+(?=.)", "")), ":")
-    return F.when(of == "ipv6", groups).when(of.isin("card", "phone"), F.regexp_replace(body, "[^0-9]", "")).when(of == "email", F.lower(body)).otherwise(body)
+    return (F.when(of == "ipv6", groups).when(of.isin(*NUMBERS), F.regexp_replace(body, "[^0-9]", "")).when(of == "email", F.lower(body))
+            .when(of.isin(*PEOPLE), F.initcap(body)).otherwise(body))
 
 
 def luhn_digit(digits: Column) -> Column:
@@ -71,7 +98,7 @@ def luhn_digit(digits: Column) -> Column:
 def reshaped(body: Column, draw: Column, of: Column) -> Column:
     """Replace every letter and digit by a keyed one of the same script, case and sort."""
     hexadecimal = body.rlike("^[0-9a-f]+$")
-    person = of.isin("man", "woman")
+    person = of.isin(*PEOPLE)
     chars = F.split(body, "(?<=.)(?=.)")
 
     def one(c: Column, i: Column) -> Column:
@@ -108,23 +135,28 @@ def surrogate(body: Column, of: Column, same: Column, turn: Column, key: str) ->
     # Public suffixes stay, so an address still reads as one.
     suffix = F.regexp_extract(body, r"\.[^.@]+$", 0)
     address = F.concat(reshaped(F.concat(F.repeat(F.lit("x"), more), F.substr(body, F.lit(1), F.length(body) - F.length(suffix))), draw, of), suffix)
-    # Names end as names of that gender do.
-    name = reshaped(F.concat(body, F.repeat(F.lower(F.left(body, F.lit(1))), more)), draw, of)
+    # Names end as names of that gender do. In capitals they are the same names.
+    capitals = body == F.upper(body)
+    written = F.when(capitals, F.initcap(body)).otherwise(body)
+    name = reshaped(F.concat(written, F.repeat(F.lower(F.left(written, F.lit(1))), more)), draw, of)
     name = F.when(of == "woman", F.regexp_replace(F.regexp_replace(F.regexp_replace(
         name, r"[a-z](?!\p{L})", "a"), r"[а-яё](?!\p{L})", "а"), r"[α-ω](?!\p{L})", "α")).otherwise(name)
-    return F.when(of == "ip", octets).when(of == "ipv6", F.regexp_replace(F.left(draw, F.lit(32)), "(.{4})(?=.)", "$1:")).when(of.isin("card", "phone"), spaced).when(of == "email", address).when(
-        of.isin("man", "woman"), name).when(of == "access key", reshaped(body, draw, of)).otherwise(
+    name = F.when(capitals, F.upper(name)).otherwise(name)
+    return F.when(of == "ip", octets).when(of == "ipv6", F.regexp_replace(F.left(draw, F.lit(32)), "(.{4})(?=.)", "$1:")).when(of.isin(*NUMBERS), spaced).when(of == "email", address).when(
+        of.isin(*PEOPLE), name).when(of == "access key", reshaped(body, draw, of)).otherwise(
         reshaped(F.concat(body, F.repeat(F.lit("x"), more)), draw, of))
 
 
 def assigned(values: DataFrame, key: str) -> DataFrame:
     """For distinct ``kind`` and ``same``, the ``turn`` at which each gets a surrogate of its own."""
     # Names are also replaced without their title, so men and women share one pool.
-    pool = F.when(F.col("kind").isin("man", "woman"), "person").otherwise(F.col("kind")).alias("pool")
+    pool = F.when(F.col("kind").isin(*PEOPLE), "person").otherwise(F.col("kind")).alias("pool")
     one = F.concat_ws("\n", "same", "kind")
     drawn = values.withColumn("turn", F.lit(0))
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        drawn = saved(drawn.select("*", pool, F.lower(surrogate(F.col("same"), F.col("kind"), F.col("same"), F.col("turn"), key)).alias("new")), "surrogates")
+        # Drawing takes far longer than its few bytes suggest, so it is dealt to a fixed number of tasks.
+        drawn = saved(drawn.repartition(tasks, "kind", "same").select("*", pool, F.lower(surrogate(F.col("same"), F.col("kind"), F.col("same"), F.col("turn"), key)).alias("new")), "surrogates")
         real = values.select(pool, F.lower("same").alias("new"), F.lit(None).cast("string").alias("one")).distinct()
         taken = (drawn.select("pool", "new", one.alias("one")).unionByName(real).groupBy("pool", "new")
                  .agg(F.count(F.lit(1)).alias("n"), F.count("one").alias("drawn"), F.min("one").alias("first"), F.max(F.col("one").isNull()).alias("real"))
@@ -146,10 +178,11 @@ def renamed(gap: Column, names: Column) -> Column:
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced; all other columns unchanged.
 
-    Replaced are e-mail and IP addresses, card and phone numbers, access keys,
-    passwords and tokens behind their keyword, and names behind a title, with all
-    other places in the same text where a part of such a name stands. Nothing else
-    in a text changes. Null and empty texts stay as they are, rows that
+    Replaced are e-mail and IP addresses, card, phone and social security numbers,
+    access keys, passwords and tokens behind their keyword, and names behind a title
+    or with a common given name, with all other places in the same text where a part of
+    such a name stands. Numbers count only in a form they are written in, cards only with a
+    valid check digit. What looks the same but is not cannot always be told apart. Null and empty texts stay as they are, rows that
     repeat each stay, and the same ``key`` gives the same surrogates in any run
     over the same values.
     """
@@ -157,19 +190,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = saved(rows.where(F.col("text").rlike(ANY)).select("text_key", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value"))
                   .withColumn("kind", kind(F.col("value"))).withColumn("lead", lead(F.col("value"), F.col("kind")))
                   .withColumn("body", F.expr("substr(value, length(lead) + 1)")), "personal_data")
-    person = F.col("kind").isin("man", "woman")
+    person = F.col("kind").isin(*PEOPLE)
     # Each part of a name has a surrogate of its own, so a person keeps it however they are called.
-    parts = (found.select("kind", "value", "lead", "body").distinct()
+    parts = (found.where("kind IS NOT NULL").select("kind", "value", "lead", "body").distinct()
              .select("kind", "value", "lead", F.posexplode(F.when(person, F.split("body", " ")).otherwise(F.array("body"))).alias("part", "body"))
              .withColumn("same", canonical(F.col("body"), F.col("kind"))))
     turns = assigned(parts.select("kind", "same").distinct(), key)
-    spelled = (parts.join(turns, ["kind", "same"])
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spelled = (parts.join(turns, ["kind", "same"]).repartition(tasks, "value")
                .withColumn("new", surrogate(F.col("body"), F.col("kind"), F.col("same"), F.col("turn"), key))
                .groupBy("value", "lead", "kind").agg(F.array_sort(F.collect_list(F.struct("part", "body", "new"))).alias("parts"))
                .select("value", F.concat("lead", F.array_join(F.col("parts")["new"], " ")).alias("new"),
                        F.when(person, F.transform("parts", lambda p: F.struct(p["body"].alias("body"), p["new"].alias("new")))).alias("names")))
     # A value that fills many rows is split across tasks: both sides of this join are shuffled.
-    news = (found.select("text_key", "at", "value").distinct().join(saved(spelled, "surrogates"), "value").groupBy("text_key")
+    news = (found.select("text_key", "at", "value").distinct().join(saved(spelled, "surrogates"), "value", "left")
+            .withColumn("new", F.coalesce("new", "value")).groupBy("text_key")
             .agg(F.array_sort(F.collect_list(F.struct("at", "new", "names"))).alias("all"))
             .select("text_key", F.col("all")["new"].alias("news"),
                     F.array_distinct(F.flatten(F.filter(F.col("all")["names"], lambda n: n.isNotNull()))).alias("names")))

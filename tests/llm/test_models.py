@@ -136,7 +136,26 @@ def test_people_keep_their_surrogate_without_a_title(spark):
     out = {r.doc_id: r.text for r in replace_personal_data(table(spark, [(1, text), (2, "Anna Smith is someone else here.")]), "k").collect()}
     found = re.fullmatch(r"Mrs (\w+) (\w+) came\. \1 \2's hat, Mrs \2, \2 and \1; Smithson and Annabel stay, as does Mr (\S+) (\S+)\.", out[1])
     assert found and not {"Anna", "Smith", "Jean-Luc", "O'Brien"} & set(found.groups()), out[1]
-    assert out[2] == "Anna Smith is someone else here."
+    assert out[2] == f"{found[1]} {found[2]} is someone else here."
+
+
+def test_people_and_numbers_are_told_from_other_text(spark):
+    # All people and numbers are made up for the test.
+    private = ["Anna Smith", "Dr Jane Miller", "Dr. Miller", "Peter Brown", "Call 555-2485", "call 733-2485", "078-05-1120", "(212) 555-0147", "212-555-0147",
+               "030 1234 5678", "4111 1111 1111 1111"]
+    public = ["Seasons 2019 2020 2021", "ISBN 978-0-306-40615-7", "ISBN 978-0-14-044913-6", "Sizes 100 200 3000", "Order 4111111111111112", "Order 12-3456-7890", "pages 210-2040",
+              "Drive to New York", "Peter's Church", "San Francisco", "1914-07-28", "12,345,678.90"]
+    docs = table(spark, list(enumerate([f"So {x} it is." for x in private + public])))
+    out = {r.doc_id: r.text for r in replace_personal_data(docs, "k").collect()}
+    for k, value in enumerate(private + public):
+        assert (out[k] != f"So {value} it is.") == (k < len(private)), out[k]
+        assert k >= len(private) or not set(re.findall(r"[A-Z]\w{3,}|\d{4,}", value.replace("Call", ""))) & set(re.findall(r"\w+", out[k]))
+
+
+def test_names_in_capitals_are_the_same_names(spark):
+    # All people are made up for the test.
+    out = [r.text for r in replace_personal_data(table(spark, [(1, "Mr Brown"), (2, "MR BROWN"), (3, "Mrs Green"), (4, "MRS GREEN")]), "k").orderBy("doc_id").collect()]
+    assert out[0].upper() == out[1] and out[2].upper() == out[3] and "BROWN" not in out[1] and "GREEN" not in out[3]
 
 
 def test_more_forms_of_numbers_and_addresses(spark):
