@@ -1,9 +1,11 @@
 """Removing passages that occur more than once, behind a count-min prefilter.
 
-1. Every partition counts its word windows in a count-min sketch; the sketches are
-   merged cell by cell. A window's estimate is never below its true count.
-2. Only windows estimated to repeat are grouped exactly. Those that turn out to be
-   alone are few, and each belongs to one document.
+1. Of every word window the shorter run with the least hash is its mark. Every partition
+   counts its marks in a count-min sketch; the sketches are merged cell by cell. A
+   mark's estimate is never below its true count, and a repeated window has a repeated
+   mark. Neighbouring windows share marks, so few runs are counted.
+2. Only windows whose mark is estimated to repeat are grouped exactly. Those that turn
+   out to be alone are few, and each belongs to one document.
 3. Each document drops the words covered by windows estimated to repeat, save those
    found alone.
 
@@ -24,7 +26,9 @@ from boxline.llm.common import documents, saved, slices
 from boxline.llm.words import hasher, spans, text_bytes
 
 ROWS = 2  # hash rows of the sketch
-BLOCK = 1 << 16  # cells that travel together, so that a cell takes two bytes
+PARTS = 256  # pieces that a row of the sketch travels in, whatever its size
+HELD = 1_000_000  # marks that a task gathers before it sends their cells
+FEWEST_BITS = 16
 
 
 def window_hashes(text: str | None, size: int, seed: int = 1) -> np.ndarray:
@@ -33,79 +37,109 @@ def window_hashes(text: str | None, size: int, seed: int = 1) -> np.ndarray:
     return own.windows(own.words(data, *spans(data)), size)
 
 
-def sketch_cells(windows: np.ndarray, bits: int) -> list[np.ndarray]:
-    """The cell of each window in each row of the sketch."""
+def over_stretches(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (a minimum or maximum) over each stretch of ``size`` values, by doubling."""
+    done = 1
+    while done < size and len(values):
+        step = min(done, size - done)
+        values = pick(values[:-step], values[step:]) if len(values) > step else values[:0]
+        done += step
+    return values
+
+
+def run_hashes(text: str | None, size: int) -> np.ndarray:
+    """Hashes of the runs, about a third of a window long, that marks are chosen from."""
+    return window_hashes(text, -(-size // 3), seed=3)
+
+
+def runs_in(size: int) -> int:
+    return size - -(-size // 3) + 1
+
+
+def marks(text: str | None, size: int) -> np.ndarray:
+    """For each window the least hash of a run in it."""
+    return over_stretches(run_hashes(text, size), runs_in(size), np.minimum)
+
+
+def marking_runs(text: str | None, size: int) -> np.ndarray:
+    """The runs of a text that are the mark of a window they lie in, one for each place."""
+    runs = run_hashes(text, size)
+    least = over_stretches(runs, runs_in(size), np.minimum)
+    if not len(least):
+        return least
+    edge = np.zeros(runs_in(size) - 1, np.uint64)
+    return runs[over_stretches(np.concatenate([edge, least, edge]), runs_in(size), np.maximum) == runs]
+
+
+def sketch_cells(marks: np.ndarray, bits: int) -> list[np.ndarray]:
+    """The cell of each mark in each row of the sketch."""
     mask = np.uint64((1 << bits) - 1)
-    return [(windows >> np.uint64(row * 32)) & mask for row in range(ROWS)]
+    return [(marks >> np.uint64(row * 32)) & mask for row in range(ROWS)]
 
 
 def repeated_cells(texts: DataFrame, size: int, bits: int) -> np.ndarray:
     """One bit per cell of the merged sketch: whether its count is two or more."""
-    blocks = (1 << bits) // BLOCK
+    part = (1 << bits) // PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            windows = np.concatenate(held)
-            for row, cells in enumerate(sketch_cells(windows, bits)):
+            found = np.concatenate(held)
+            held.clear()
+            for row, cells in enumerate(sketch_cells(found, bits)):
                 cells, counts = np.unique(cells, return_counts=True)
                 cells = np.repeat(cells, np.minimum(counts, 2))
-                block = (cells // BLOCK).astype(np.int32)
-                cuts = np.flatnonzero(np.diff(block, prepend=-1))
-                data = (cells % BLOCK).astype("<u2")
-                offsets = np.append(cuts, len(data)).astype(np.int32) * 2
+                cuts = np.searchsorted(cells, np.arange(PARTS + 1, dtype=np.uint64) * np.uint64(part))
+                data = (cells % np.uint64(part)).astype("<u4")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block[cuts] + row * blocks),
-                     pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])],
-                    ["block", "cells"])
-            held.clear()
+                    [pa.array(np.arange(PARTS, dtype=np.int32) + row * PARTS),
+                     pa.Array.from_buffers(pa.binary(), PARTS, [None, pa.py_buffer((cuts * 4).astype(np.int32)), pa.py_buffer(data)])],
+                    ["part", "cells"])
 
         for batch in slices(batches):
-            held += [w for text in batch.column("text").to_pylist() if len(w := window_hashes(text, size))]
-            if sum(map(len, held)) > 1_000_000:
+            held += [m for text in batch.column("text").to_pylist() if len(m := marking_runs(text, size))]
+            if sum(map(len, held)) > HELD:
                 yield from flush()
         if held:
             yield from flush()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once: dict[int, np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
+        counts: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, data in zip(batch.column("block").to_pylist(), batch.column("cells")):
-                if block not in once:
-                    once[block], twice[block] = np.zeros(BLOCK, bool), np.zeros(BLOCK, bool)
-                cells = np.frombuffer(data.as_buffer(), "<u2")
-                repeated = cells[1:][cells[1:] == cells[:-1]]
-                twice[block][cells[once[block][cells]]] = True
-                twice[block][repeated] = True
-                once[block][cells] = True
-        for block, bits_set in twice.items():
+            for key, data in zip(batch.column("part").to_pylist(), batch.column("cells")):
+                seen = counts.setdefault(key, np.zeros(part, np.uint8))
+                cells = np.frombuffer(data.as_buffer(), "<u4")
+                seen[cells] = np.minimum(seen[cells] + 1, 2)
+                seen[cells[1:][cells[1:] == cells[:-1]]] = 2
+        for key, seen in counts.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int32()), pa.array([np.packbits(bits_set, bitorder="little").tobytes()])],
-                ["block", "bits"])
+                [pa.array([key], pa.int32()), pa.array([np.packbits(seen > 1, bitorder="little").tobytes()])], ["part", "bits"])
 
-    partial = texts.select("text").mapInArrow(count, "block int, cells binary")
-    merged = partial.repartition("block").mapInArrow(merge, "block int, bits binary")
-    sketch = np.zeros(ROWS * blocks * BLOCK // 8, np.uint8)
+    partial = texts.select("text").mapInArrow(count, "part int, cells binary")
+    merged = partial.repartition("part").mapInArrow(merge, "part int, bits binary")
+    sketch = np.zeros((ROWS << bits) // 8, np.uint8)
     for row in saved(merged, "sketch").toLocalIterator():  # as large as the sketch, whatever the input
-        sketch[row.block * BLOCK // 8: (row.block + 1) * BLOCK // 8] = np.frombuffer(row.bits, np.uint8)
+        sketch[row.part * part // 8: (row.part + 1) * part // 8] = np.frombuffer(row.bits, np.uint8)
     return sketch
 
 
-def maybe_repeated(windows: np.ndarray, sketch: np.ndarray, bits: int) -> np.ndarray:
-    """For each window, whether its estimated count is two or more."""
-    found = np.ones(len(windows), bool)
-    for row, cells in enumerate(sketch_cells(windows, bits)):
+def maybe_repeated(marks: np.ndarray, sketch: np.ndarray, bits: int) -> np.ndarray:
+    """For each mark, whether its estimated count is two or more."""
+    found = np.ones(len(marks), bool)
+    for row, cells in enumerate(sketch_cells(marks, bits)):
         at = cells + np.uint64(row << bits)
         found &= (sketch[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
     return found
 
 
-def sketch_bits(texts: DataFrame, most: int) -> int:
-    """The sketch's size for a corpus: about four cells per word, between one block and ``2 ** most`` cells."""
+def sketch_bits(texts: DataFrame, size: int, most: int) -> int:
+    """The sketch's size for a corpus: at least four cells per mark, between ``2 ** FEWEST_BITS`` and ``2 ** most`` cells.
+
+    Of random runs about two in every ``runs_in(size)`` are marks.
+    """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return min(most, max(BLOCK.bit_length() - 1, (4 * n_bytes // 7).bit_length()))
+    return min(most, max(FEWEST_BITS, (8 * n_bytes // 7 // runs_in(size)).bit_length()))
 
 
 def drop_repeated(docs: DataFrame, size: int = 35, most_bits: int = 30) -> DataFrame:
@@ -117,23 +151,23 @@ def drop_repeated(docs: DataFrame, size: int = 35, most_bits: int = 30) -> DataF
     well as between them, so all copies go. A text that is null, empty or shorter
     than ``size`` words loses nothing. Equal rows count as copies of one another.
 
-    The sketch has two rows of about four cells per word of the corpus, but at
-    most ``2 ** most_bits`` cells each, and takes two bits per cell in each Python
-    worker. Where that leaves fewer cells per word, more windows are grouped in
-    step 2; the result is the same.
+    The sketch has two rows of at least four cells per mark, but at most ``2 ** most_bits``
+    cells each, and takes two bits per cell in each Python worker. The default is enough
+    for about 20 GB of text with ``size=35``. Beyond that more windows are grouped in step 2; the
+    result is the same.
     """
     spark = docs.sparkSession
     # Ids may be missing or repeated; a row is told by its id and text together.
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
-    bits = sketch_bits(texts, most_bits)
+    bits = sketch_bits(texts, size, most_bits)
     sketch = spark.sparkContext.broadcast(repeated_cells(texts, size, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text").to_pylist()):
-                windows = window_hashes(text, size)
-                at = np.flatnonzero(maybe_repeated(windows, sketch.value, bits))
+                at = np.flatnonzero(maybe_repeated(marks(text, size), sketch.value, bits))
                 if len(at):
+                    windows = window_hashes(text, size)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(windows[at].view(np.int64)),
                          pa.array(window_hashes(text, size, seed=2)[at].astype(np.uint32).view(np.int32)),
@@ -151,8 +185,7 @@ def drop_repeated(docs: DataFrame, size: int = 35, most_bits: int = 30) -> DataF
             for text, single in zip(batch.column("text").to_pylist(), batch.column("alone")):
                 data = text_bytes(text)
                 first, last = spans(data)
-                windows = hasher(1).windows(hasher(1).words(data, first, last), size)
-                repeated = maybe_repeated(windows, sketch.value, bits)
+                repeated = maybe_repeated(marks(text, size), sketch.value, bits)
                 if single.is_valid:
                     repeated[single.values.to_numpy()] = False
                 change = np.zeros(len(first) + 1, np.int64)

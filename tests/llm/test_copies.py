@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from boxline.llm.exact_dedup import DigestIndex, drop_copies
 from boxline.llm.components import connected
 from boxline.llm.ngram_join import keep_one_of_each, near_duplicates
-from boxline.llm.substring_dedup import drop_repeated
+from boxline.llm.substring_dedup import drop_repeated, marking_runs, marks, maybe_repeated, repeated_cells, run_hashes
 from boxline.llm.suffix_dedup import shared_passages
 from tests.llm.cases import SCHEMA, WORD, prose, table, texts
 
@@ -83,6 +85,25 @@ def test_repeated_windows_are_removed(spark):
     assert rows(drop_repeated(table(spark), most_bits=16), "doc_id", "n_words", "n_removed", "kept") == sorted(expected, key=repr)
 
 
+def test_a_small_sketch_still_rules_out_most_unrepeated_windows(spark):
+    repeated, size, bits = prose(1, 400), 35, 13
+    clean = [prose(100 + k, 2000) for k in range(10)]
+    docs = table(spark, [*enumerate(clean), (50, repeated), (51, f"{prose(7, 50)} {repeated}")])
+    sketch = repeated_cells(docs, size, bits)
+    assert maybe_repeated(marks(repeated, size), sketch, bits).all()
+    assert np.mean([maybe_repeated(marks(text, size), sketch, bits).mean() for text in clean]) < 0.15
+
+
+def test_marks_are_the_least_runs_of_their_windows():
+    for n in (0, 10, 34, 35, 36, 300):
+        text = prose(n, n) if n != 300 else "same words again and " * 75
+        runs = run_hashes(text, 35)
+        windows = [runs[k:k + 24] for k in range(max(0, n - 34))]
+        assert marks(text, 35).tolist() == [w.min() for w in windows]
+        places = {k + at for k, w in enumerate(windows) for at in np.flatnonzero(w == w.min())}
+        assert marking_runs(text, 35).tolist() == runs[sorted(places)].tolist()
+
+
 def assert_shared_passages(spark, given):
     words = [(i, WORD.findall(t or "")) for i, t in given if i is not None]
     owners = defaultdict(set)
