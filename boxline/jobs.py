@@ -361,6 +361,11 @@ def team_strength_ratings(spark, base_dir):
     return results.team_strength_ratings(Tables(spark, base_dir).games)
 
 
+def season_win_projection(spark, base_dir):
+    """Every team's expected wins at the end of the running seasons."""
+    return results.season_win_projection(Tables(spark, base_dir).games)
+
+
 def team_record_with_player(spark, base_dir):
     """Each team's results in games a player played and in those the player missed."""
     tb = Tables(spark, base_dir)

@@ -578,13 +578,17 @@ PLAYER_SCORING_STREAKS_SQL = f"""
 WITH {REPORT_CTE},
 cal AS (
   SELECT id AS match_id, arg_max(season, (landed_at, source_file)) AS season,
-         arg_max(date, (landed_at, source_file)) AS date
+         arg_max(date, (landed_at, source_file)) AS date,
+         arg_max(status, (landed_at, source_file)) AS status,
+         arg_max([home_team.id, visitor_team.id], (landed_at, source_file)) AS teams
   FROM games GROUP BY id
 ),
+schedule AS (SELECT match_id, season, date, status, unnest(teams) AS team_id FROM cal),
 numbered AS (
-  SELECT r.team_id, c.season, r.best_scorer AS player,
-         row_number() OVER (PARTITION BY r.team_id, c.season ORDER BY c.date, r.match_id) AS n
-  FROM report r JOIN cal c USING (match_id)
+  -- A finished game without stat lines is one of the team's games as well.
+  SELECT s.team_id, s.season, r.best_scorer AS player,
+         row_number() OVER (PARTITION BY s.team_id, s.season ORDER BY s.date, s.match_id) AS n
+  FROM schedule s LEFT JOIN report r USING (match_id, team_id) WHERE s.status = 'Final' OR r.match_id IS NOT NULL
 ),
 led AS (
   SELECT *, n - row_number() OVER (PARTITION BY team_id, season, player ORDER BY n) AS island

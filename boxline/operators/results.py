@@ -66,3 +66,68 @@ def team_strength_ratings(games: DataFrame) -> DataFrame:
                          "team_id": teams, "games": played, "rating": ratings})
 
     return pairs.groupBy("season").applyInArrow(solve, "season int, team_id long, games long, rating double")
+
+
+def solved_strengths(home: np.ndarray, visitor: np.ndarray, home_wins: np.ndarray, visitor_wins: np.ndarray) -> np.ndarray:
+    """The home advantage and each team's strength, from decided games per ordered pair of teams (numbered from 1).
+
+    Minimises half the sum of their squares minus the log-probability of the results,
+    by Newton's method with steps halved until they improve. There is one minimum.
+    """
+    n = int(max(home.max(), visitor.max())) + 1
+    values, decided = np.zeros(n), home_wins + visitor_wins
+
+    def edge(x: np.ndarray) -> np.ndarray:
+        return x[0] + x[home] - x[visitor]
+
+    def loss(x: np.ndarray) -> float:
+        return x @ x / 2 + home_wins @ np.logaddexp(0, -edge(x)) + visitor_wins @ np.logaddexp(0, edge(x))
+
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-edge(values)))
+        surplus, weight = decided * chance - home_wins, decided * chance * (1 - chance)
+        slope = values + np.bincount(home, surplus, n) - np.bincount(visitor, surplus, n)
+        slope[0] += surplus.sum()
+        curve = np.eye(n)
+        for a, a_sign in ((np.zeros_like(home), 1), (home, 1), (visitor, -1)):
+            for b, b_sign in ((np.zeros_like(home), 1), (home, 1), (visitor, -1)):
+                np.add.at(curve, (a, b), a_sign * b_sign * weight)
+        step = np.linalg.solve(curve, slope)
+        if np.abs(step).max() < 1e-11:
+            break
+        share = 1.0
+        while share > 1e-6 and loss(values - share * step) > loss(values):
+            share /= 2
+        values = values - share * step
+    return values
+
+
+def season_win_projection(games: DataFrame) -> DataFrame:
+    """Every team's wins at the end of the seasons that still have open games.
+
+    The home team wins with a probability that grows with its strength, the visitor's
+    weakness and the season's home advantage, all estimated from the games decided so far.
+    ``expected_wins`` adds a team's chances in its open games to its wins. Games are
+    summed per pair of teams first, so a season's task holds its pairings, not its games.
+    """
+    home, visitor = F.col("home_team.id"), F.col("visitor_team.id")
+    current = current_rows(games, "season", "status", home.alias("home"), visitor.alias("visitor"), "home_team_score", "visitor_team_score").where("home <> visitor")
+    final, margin = F.col("status") == "Final", F.col("home_team_score") - F.col("visitor_team_score")
+    pairs = (current.groupBy("season", "home", "visitor")
+             .agg(F.count_if(final & (margin > 0)).alias("home_wins"), F.count_if(final & (margin < 0)).alias("visitor_wins"), F.count_if(~final).alias("open"))
+             .where("home_wins + visitor_wins + open > 0"))
+
+    def project(season: pa.Table) -> pa.Table:
+        ids, home_wins, visitor_wins, still_open = (season.column(c).to_numpy() for c in ("home", "home_wins", "visitor_wins", "open"))
+        teams, at = np.unique(np.concatenate([ids, season.column("visitor").to_numpy()]), return_inverse=True)
+        one, two = at[:len(ids)] + 1, at[len(ids):] + 1
+        values = solved_strengths(one, two, home_wins, visitor_wins) if still_open.any() else np.zeros(len(teams) + 1)
+        chance = 1 / (1 + np.exp(-(values[0] + values[one] - values[two])))
+        total = lambda a, b: (np.bincount(one, a, len(teams) + 1) + np.bincount(two, b, len(teams) + 1))[1:]
+        wins = total(home_wins, visitor_wins)
+        rows = pa.table({"season": pa.array([season.column("season")[0].as_py()] * len(teams), pa.int32()), "team_id": teams,
+                         "wins": wins.astype(np.int64), "open_games": total(still_open, still_open).astype(np.int64),
+                         "expected_wins": wins + total(still_open * chance, still_open * (1 - chance))})
+        return rows if still_open.any() else rows.slice(0, 0)
+
+    return pairs.groupBy("season").applyInArrow(project, "season int, team_id long, wins long, open_games long, expected_wins double")

@@ -5,29 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxline.functions.columns import latest, nonblank
-
-
-def game_calendar(games: DataFrame) -> DataFrame:
-    """(match_id, season, date) of every game from its latest landing."""
-    keep = latest("landed_at", "source_file", "season", "date")
-    return (games.groupBy(F.col("id").alias("match_id")).agg(keep.alias("v"))
-            .select("match_id", F.col("v.season").alias("season"), F.col("v.date").alias("date")))
+from boxline.functions.columns import current_rows, latest, nonblank
 
 
 def player_scoring_streaks(report: DataFrame, games: DataFrame) -> DataFrame:
     """Per (team, season, player): games led in scoring and the longest run
     of consecutive team games led.
 
-    A team's report rows are numbered by (date, match_id) within the season;
+    A team's games are its report rows and its other finished games: one without
+    stat lines has no leader and ends a run. They are numbered by (date, match_id) within the season;
     a player's leading rows whose number minus their own rank is constant
     form one run (gaps and islands). The windows are partitioned by team
     and season, so each holds one team's schedule.
     """
-    rows = report.join(game_calendar(games), "match_id")
+    listed = current_rows(games, "season", "date", "status", F.array("home_team.id", "visitor_team.id").alias("teams")).withColumnRenamed("id", "match_id")
+    finished = listed.filter("status = 'Final'").select(
+        "match_id", "season", "date", F.explode("teams").alias("team_id"), F.lit(None).cast("string").alias("player"))
+    reported = report.join(listed, "match_id").select("match_id", "season", "date", "team_id", F.col("best_scorer").alias("player"))
+    played = finished.unionByName(reported).groupBy("team_id", "season", "date", "match_id").agg(F.max("player").alias("player"))
     team_w = Window.partitionBy("team_id", "season").orderBy("date", "match_id")
-    numbered = rows.withColumn("n", F.row_number().over(team_w))
-    led = numbered.filter(nonblank(F.col("best_scorer"))).withColumnRenamed("best_scorer", "player")
+    led = played.withColumn("n", F.row_number().over(team_w)).filter(nonblank(F.col("player")))
     player_w = Window.partitionBy("team_id", "season", "player").orderBy("n")
     islands = led.withColumn("island", F.col("n") - F.row_number().over(player_w))
     runs = islands.groupBy("team_id", "season", "player", "island").agg(F.count(F.lit(1)).alias("run"))

@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 
 from boxline.operators.players import player_directory, team_record_with_player
-from boxline.operators.results import solved_ratings, team_strength_ratings
+from boxline.operators.report import team_game_report
+from boxline.operators.results import season_win_projection, solved_ratings, team_strength_ratings
+from boxline.operators.tracking import tracked
+from boxline.operators.trends import player_scoring_streaks
 from boxline.plans.warehouse import load_warehouse
 from tests import golden
 
@@ -46,6 +49,39 @@ def test_ratings_agree_with_a_direct_solution():
         assert abs(ratings.sum()) < 1e-6 and played.sum() == 2 * len(a)
 
 
+def test_projection_minimises_its_loss(spark):
+    final = [golden.game(k, *side, 90 + (k * 7) % 12, 95) for k, side in enumerate([(1, 2), (2, 1), (1, 3), (3, 1), (2, 3), (1, 2), (3, 2)])]
+    still_open = [golden.game(20, 1, 2, 0, 0, status="7:30 pm ET"), golden.game(21, 3, 1, 40, 30, status="Q2")]
+    other = [golden.game(30, 1, 2, 9, 5, season=2020), golden.game(31, 1, 1, 0, 0, status="Q1"), golden.game(32, 2, 3, 9, 9), golden.game(33, 1, 3, None, 9)]
+    found = {r.team_id: r for r in season_win_projection(golden.games(spark, final + still_open + other)).collect()}
+    assert {r.season for r in found.values()} == {2022}
+
+    # By hand: gradient descent over the home advantage and three strengths.
+    decided = [(g[8][0], g[9][0], g[10] > g[11]) for g in final if g[10] != g[11]]
+    x = np.zeros(4)
+    chance = lambda h, v: 1 / (1 + np.exp(-(x[0] + x[h] - x[v])))
+    for _ in range(5000):
+        slope = x.copy()
+        for h, v, won in decided:
+            slope[[0, h]] += chance(h, v) - won
+            slope[v] -= chance(h, v) - won
+        x = x - 0.1 * slope
+    for team in (1, 2, 3):
+        wins = sum(won if h == team else not won for h, v, won in decided if team in (h, v))
+        extra = {1: chance(1, 2) + 1 - chance(3, 1), 2: 1 - chance(1, 2), 3: chance(3, 1)}[team]
+        assert (found[team].wins, found[team].open_games) == (wins, {1: 2, 2: 1, 3: 1}[team])
+        assert found[team].expected_wins == pytest.approx(wins + extra, abs=1e-6)
+    assert sum(r.expected_wins for r in found.values()) == pytest.approx(len(decided) + 2)
+
+
+def test_a_game_without_stat_lines_ends_a_streak(spark):
+    games = golden.games(spark, [golden.game(k, 1, 3, 9, 8) for k in range(1, 6)])
+    stats = golden.stat_lines(spark, [golden.line(k, 1, "Ann", "Ash", 9, 1, 1, 1) for k in (1, 2, 4, 5)] + [golden.line(5, 1, "Bo", "Beck", 10, 1, 1, 1)])
+    report = team_game_report(games, stats, tracked(golden.teams(spark), golden.watchlist(spark)))
+    found = sorted((r.player, r.games_led, r.longest_streak) for r in player_scoring_streaks(report, games).collect())
+    assert found == [("Ann Ash", 3, 2), ("Bo Beck", 1, 1)]
+
+
 def test_record_with_a_missed_game(spark):
     games = golden.games(spark, [golden.game(1, 1, 2, 100, 90), golden.game(2, 3, 1, 95, 80), golden.game(3, 1, 3, 99, 98),
                                  golden.game(4, 1, 3, 0, 0, status="Q1"), golden.game(5, 1, 2, 70, 60, season=2023)])
