@@ -65,9 +65,11 @@ def side_points(games: DataFrame, tracked: Tracked | None) -> DataFrame:
 
 
 def game_sides(games: DataFrame, tracked: Tracked) -> DataFrame:
-    """One row per tracked team per listed game with its greatest score."""
-    sides = tracked.with_name(side_points(games, tracked), "team_id")
-    return sides.select("match_id", "team_id", "team_name", "points")
+    """One row per tracked team per listed game with its greatest score.
+
+    The join that keeps tracked teams also brings their names."""
+    return (tracked.named(_both_sides(games), "team_id").groupBy("match_id", "team_id")
+            .agg(F.max("team_name").alias("team_name"), F.max("points").alias("points")))
 
 
 # ---------------------------------------------------------------------------

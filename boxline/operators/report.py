@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxline.functions.columns import CATEGORIES, LEADER_COLUMNS, MEASURES, nonblank
-from boxline.operators.games import side_points
+from boxline.operators.games import game_sides, side_points
 from boxline.operators.stat_lines import box_score_rows, dedup_lines, usable_lines
 from boxline.operators.tracking import Tracked
 
@@ -46,10 +46,8 @@ def report_from(games: DataFrame, stat_lines: DataFrame, tracked: Tracked,
     ``player_key`` is "name" (lines of namesakes on one team merge, the
     report's definition) or "id" (players told apart by id).
     """
-    sides = side_points(games, tracked)
     box = box_score_rows(dedup_lines(usable_lines(stat_lines, tracked, player_key)))
-    joined = tracked.with_name(join_sides_box_scores(sides, box), "team_id")
-    return joined.select(*REPORT_COLUMNS)
+    return join_sides_box_scores(game_sides(games, tracked), box).select(*REPORT_COLUMNS)
 
 
 def team_game_report(games: DataFrame, stat_lines: DataFrame, tracked: Tracked,

@@ -67,6 +67,10 @@ class Tracked:
         ids = self.table.select(F.col("team_id").alias(id_col))
         return df.join(ids, id_col, "left_semi")
 
+    def named(self, df: DataFrame, id_col: str, out: str = "team_name") -> DataFrame:
+        """Rows of ``df`` whose ``id_col`` is tracked, with the team's full name as ``out``."""
+        return df.join(self.table.select(F.col("team_id").alias(id_col), F.col("full_name").alias(out)), id_col)
+
     def with_name(self, df: DataFrame, id_col: str, out: str = "team_name") -> DataFrame:
         """Add the tracked team's full name of ``id_col`` as ``out``."""
         names = self.table.select(F.col("team_id").alias(id_col), F.col("full_name").alias(out))
