@@ -7,10 +7,11 @@ key need no comparison.
 
 * A set with more unique keys than a partner may differ in has no partner. That
   rules out nearly all texts before any pair is formed.
-* Of the others, each is first compared with one set that stands for its keys, which joins
-  groups of copies without comparing all their pairs.
-* Only between different groups are further pairs formed, from a set's rarest
-  keys, as many as it needs. Every pair is verified on the whole texts.
+* Every key has a centre, one set that stands for all who hold it. The others are compared
+  with their centres only, which joins groups of copies without comparing all their pairs.
+* Two similar sets of which one is unlike their centre must have changed it alike, in a
+  shingle both added or both lack. Further pairs are formed from such changes, the rarest first,
+  as many as a set needs. Every pair is verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ LEAST = 75
 FULL = 256
 #: Standard deviations allowed for when differences are counted in a sample.
 SAFETY = 6
+#: Sets compared with the same set in one task.
+TOGETHER = 1000
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -105,23 +108,69 @@ def keyed(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "key long, set_id long, lane byte")
 
 
-def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` of sets that are similar, checked on their whole texts."""
+def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare the sets ``a`` with the sets ``b`` on their whole texts.
+
+    Returns for each pair whether it is ``alike``, the sizes of both sets, how many
+    shingles ``a`` has ``more`` and ``less`` than ``b``, and these shingles as
+    ``added`` and ``removed``, as far as a set similar to ``a`` could share them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            good, last, y = [], None, None
+            out, last, y = [], None, None
             for b, one, other in zip(*(batch.column(c).to_pylist() for c in ("b", "one", "other"))):
                 if b != last:  # pairs arrive sorted by b
                     last, y = b, shingles(other)
                 x = shingles(one)
-                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                good.append(100 * both >= LEAST * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(good))
+                added, removed = np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)
+                more, less = len(added), len(removed)
+                alike = (100 + LEAST) * (more + less) <= (100 - LEAST) * (len(x) + len(y))
+                # Sets that share what they lack, but nothing they added, are smaller than b or have added little.
+                lacks = len(x) < len(y) if alike else LEAST * more <= (100 - LEAST) * (len(y) - less)
+                out.append((alike, len(x), len(y), more, less, added.view(np.int64), removed.view(np.int64) if lacks else removed[:0].view(np.int64)))
+            alike, size, centre_size, more, less, added, removed = zip(*out)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(alike), *(pa.array(x, pa.int64()) for x in (size, centre_size, more, less)),
+                 *(pa.array(x, pa.list_(pa.int64())) for x in (added, removed))],
+                ["a", "b", "alike", "size", "centre_size", "more", "less", "added", "removed"])
 
+    # A set that very many are compared with is repeated, so that they are spread over tasks.
+    parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).alias("parts"))
     one = texts.select(F.col("set_id").alias("a"), F.col("text").alias("one"))
-    other = texts.select(F.col("set_id").alias("b"), F.col("text").alias("other"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(run, "a long, b long")
+    other = parts.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("other")), "b").select(
+        "b", "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return (pairs.join(parts, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part")).join(one, "a").join(other, ["b", "part"])
+            .select("a", "b", "one", "other").mapInArrow(
+                run, "a long, b long, alike boolean, size long, centre_size long, more long, less long, added array<long>, removed array<long>"))
+
+
+def changed_alike(compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` from different groups that may be similar because they changed a common centre alike.
+
+    With ``d`` the most shingles in which two similar sets differ, the one with fewer
+    additions shares all but ``d / 2`` of them with the other, and at least one. So it looks for partners by its
+    ``d / 2 + 1`` rarest. If they share no addition, the same holds for what they lack.
+    """
+    grouped = compared.join(groups.select(F.col("node").alias("a"), "component"), "a", "left").withColumn("group", F.coalesce("component", "a"))
+    centres = grouped.groupBy("b").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.expr("centre_size - size")).alias("smaller"))
+    changed = grouped.join(centres.where("low < high").select("b", "smaller"), "b")
+    lacks = F.expr(f"{100 + LEAST} * (more + less) - {100 - LEAST} * (size + centre_size) <= {2 * LEAST} * smaller")
+    each = [changed.select("b", "a", "group", "size", "more", "less", F.lit(lane).alias("lane"), F.explode(name).alias("item"))
+            for lane, name, changed in ((0, "added", changed), (1, "removed", changed.where(lacks)))]
+    changes = saved(each[0].unionByName(each[1]), "changes")
+    place = ["b", "lane", "item"]
+    mixed = changes.groupBy(place).agg(F.count(F.lit(1)).alias("holders"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    shared = saved(changes.join(mixed.select(*place, "holders"), place).withColumn("own", F.expr("if(lane = 0, more, less)")), "shared_changes")
+    rare = Window.partitionBy("a", "b", "lane")
+    # Changes that nobody in another group made come first; they lead nowhere.
+    seekers = (shared.withColumn("before", F.col("own") - F.count(F.lit(1)).over(rare)).withColumn("at", F.row_number().over(rare.orderBy("holders", "item")))
+               .where(f"before + at <= size * {100 - LEAST} div {2 * LEAST} + 1"))
+    x, y = seekers.alias("x"), shared.alias("y")
+    differ = "if(x.lane = 0, abs(x.more - y.more), x.more + y.more) + abs(x.less - y.less)"
+    fits = F.expr(f"x.group <> y.group and (x.own < y.own or x.own = y.own and x.a < y.a) and {100 + LEAST} * ({differ}) <= {100 - LEAST} * (x.size + y.size)")
+    same = (F.col("x.b") == F.col("y.b")) & (F.col("x.lane") == F.col("y.lane")) & (F.col("x.item") == F.col("y.item"))
+    return x.join(y, same & fits).select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -154,34 +203,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     open_texts = saved(texts.join(open_sets, "row_key").dropDuplicates(["set_id"]).select("set_id", "text", "spare", "differ"), "open_texts")
     keys = saved(keyed(open_texts), "shingle_keys")
 
-    # The set with the fewest keys of its own stands for those it shares: among copies with changes
-    # of their own that is the one they were made from. A set meets the one it shares most keys with.
-    held = keys.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    common = saved(keys.join(held.where("low < high").select("key", "holders"), "key"), "common_keys")
+    # The set with the fewest keys of its own is the centre of those it shares: among copies with changes
+    # of their own that is the one they were made from.
+    held = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
+    common = saved(keys.join(held, "key"), "common_keys")
     weights = (common.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).join(keys.groupBy("set_id").agg(F.count(F.lit(1)).alias("all")), "set_id")
                .select("set_id", (F.col("n") / F.col("all")).alias("weight")))
-    weighted = common.join(weights, "set_id")
-    centres = weighted.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"))
-    most = Window.partitionBy("set_id").orderBy(F.desc("n"), "centre")
-    first_pairs = (common.join(saved(centres, "centres"), "key").where("set_id <> centre").groupBy("set_id", "centre").agg(F.count(F.lit(1)).alias("n"))
-                   .withColumn("place", F.row_number().over(most)).where("place = 1")
-                   .select(F.greatest("set_id", "centre").alias("a"), F.least("set_id", "centre").alias("b")).distinct())
-    links = saved(similar(first_pairs, open_texts), "similar")
+    centres = saved(common.join(weights, "set_id").groupBy("key").agg(
+        F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"), F.count(F.lit(1)).alias("holders")), "centres")
+    # Similar sets share one of their first keys in any order common to all. With the keys of
+    # the largest centres first, a set has few centres to be compared with.
+    largest = centres.groupBy("centre").agg(F.sum("holders").alias("reach"))
+    first = Window.partitionBy("set_id", "lane").orderBy(F.desc("reach"), "centre", "key")
+    followers = (common.join(centres.join(largest, "centre").select("key", "centre", "reach"), "key").join(open_texts.select("set_id", "spare", "differ"), "set_id")
+                 .withColumn("place", F.row_number().over(first)).where("place <= if(lane < 2, spare, differ) + 1 and set_id <> centre")
+                 .select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct())
+    compared = saved(compare(saved(followers, "followers"), open_texts), "compared")
+    links = compared.where("alike").select("a", "b")
     groups = connected(links)
-
-    # What is left are pairs between groups. The smaller group's sets look for them.
-    ranked = groups.join(groups.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component").select(
-        F.col("node").alias("set_id"), F.struct("size", "component").alias("group"))
-    members = saved(common.join(ranked, "set_id", "left").withColumn(
-        "group", F.coalesce("group", F.struct(F.lit(1).cast("long").alias("size"), F.col("set_id").alias("component")))), "key_members")
-    mixed = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("largest")).where("least < largest").select("key", "largest")
-    rare = Window.partitionBy("set_id", "lane").orderBy("holders", "key")
-    seekers = (members.join(open_texts.select("set_id", "spare", "differ"), "set_id").withColumn("place", F.row_number().over(rare))
-               .where("place <= if(lane < 2, spare, differ) + 1").join(mixed, "key").where("group < largest")
-               .select("key", F.col("set_id").alias("seeker"), F.col("group").alias("own")))
-    further = (seekers.join(members, "key").where("own < group")
-               .select(F.least("seeker", "set_id").alias("a"), F.greatest("seeker", "set_id").alias("b")).distinct())
-    further = saved(similar(further, open_texts), "similar")
+    further = saved(compare(saved(changed_alike(compared, groups), "further"), open_texts).where("alike").select("a", "b"), "similar")
     if not further.isEmpty():
         groups = connected(links.unionByName(further))
 

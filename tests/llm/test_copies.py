@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from boxline.llm.components import connected
 from boxline.llm.ngram_join import keep_one_of_each, near_duplicates
 from boxline.llm.substring_dedup import drop_repeated, marking_runs, marks, maybe_repeated, repeated_cells, run_hashes
 from boxline.llm.suffix_dedup import shared_passages
-from tests.llm.cases import SCHEMA, WORD, prose, table, texts
+from tests.llm.cases import SCHEMA, WORD, edited, prose, table, texts
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -53,21 +54,44 @@ def shingles(text):
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
+def smallest_linked(given):
+    """The smallest id that links lead to, from all pairs."""
+    sets = {i: shingles(t) for i, t in given}
+    label = {i: i for i in sets}
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if a < b and x and 100 * len(x & y) >= 75 * len(x | y)]
+    while any(label[a] != label[b] for a, b in links):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
 def test_near_duplicates_match_all_pairs(spark):
     given = [(i, t) for i, t in texts() if i is not None]
-    label = {i: i for i, _ in given}
-    for _ in given:
-        for a, s in given:
-            for b, t in given:
-                x, y = shingles(s), shingles(t)
-                if x and 100 * len(x & y) >= 75 * len(x | y):
-                    label[a] = label[b] = min(label[a], label[b])
+    label = smallest_linked(given)
     found = near_duplicates(table(spark, given))
     assert rows(found, "doc_id", "n_shingles", "component_id") == sorted(((i, len(shingles(t)), label[i]) for i, t in given), key=repr)
     kept = keep_one_of_each(table(spark, given))
     assert {r.doc_id for r in kept.collect()} == set(label.values()) and kept.columns == table(spark).columns
 
 
+def test_near_duplicates_in_families_of_copies(spark):
+    """Copies of one text that are unlike it, but like each other in what they changed, left out or added."""
+    r, given = random.Random(3), []
+    for n in (60, 150, 700):  # the longest are compared by a sample of their shingles first
+        base = prose(n, n).split()
+        for share in (0.01, 0.02, 0.03, 0.05, 0.06, 0.08) * 2:
+            child = [prose(r.randrange(10**9), 1) if r.random() < share else w for w in base]
+            cut = r.randrange(n // 2)
+            for text in (child, child[: n - r.randrange(n // 2)], base[cut:], base[cut + n // 50:], [*child, *prose(r.randrange(40), n // 4).split()]):
+                given.append(" ".join(text))
+                given.append(edited(given[-1], r.sample(range(len(text)), n // 60)))
+    r.shuffle(given)
+    given = list(enumerate(given))
+    label = smallest_linked(given)
+    assert 10 < len(set(label.values())) < 300
+    assert rows(near_duplicates(table(spark, given)), "doc_id", "component_id") == sorted(label.items(), key=repr)
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 20)] + [(40, 30)], "a long, b long")
     assert rows(connected(links), "node", "component") == sorted([(k, 1) for k in range(1, 21)] + [(30, 30), (40, 30)], key=repr)
