@@ -20,6 +20,7 @@ from boxline.plans import etl, export, incremental, quarantine, repair, resume,
 from boxline.session import apply_conf, work_dir
 from boxline.sinks.files import read_json_lines, write_json_lines
 from boxline.sinks.jdbc import JdbcTarget
+from boxline.sources import fields
 from boxline.sources import landing as land, pages as pg
 from boxline.sources.stored import stored_pages
 from boxline.sources.tables import read_table
@@ -408,6 +409,11 @@ def raw_page_ingest(spark, base_dir):
     return etl.ingest_log(spark, Tables(spark, base_dir).api_pages, work_dir(spark, "raw_page_ingest"))
 
 
+def record_field_profile(spark, base_dir):
+    """Every field the API has delivered, with its JSON types and when each was seen."""
+    return fields.record_field_profile(Tables(spark, base_dir).api_pages)
+
+
 def json_fields(spark, base_dir):
     """First and last record ids and the sent cursor of each page, typed."""
     return pg.json_fields(Tables(spark, base_dir).api_pages)
