@@ -105,7 +105,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = 204
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*tile), (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
-    found = asked.join(candidates, ["lane", "dim"]).select("dim", "query_ids", "queries", "ids", "vectors").mapInArrow(
+    # The repeated query blocks are far larger than their files: never gathered for a broadcast.
+    found = asked.hint("merge").join(candidates, ["lane", "dim"]).select("dim", "query_ids", "queries", "ids", "vectors").mapInArrow(
         run, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

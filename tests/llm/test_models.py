@@ -192,6 +192,12 @@ def test_neighbours_match_brute_force(spark):
         assert [found[query, place + 1] for place in range(5)] == [(k, -s) for s, k in best]
 
 
+def test_query_blocks_are_dealt_to_tasks_not_broadcast(spark):
+    vectors = spark.createDataFrame([(k, [1.0, float(k)]) for k in range(100)], "vec_id long, embedding array<float>")
+    plan = nearest(vectors, vectors.where("vec_id % 50 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert replace_personal_data(none, "k").count() == 0 and score_documents(none, labels(spark, [])).count() == 0
