@@ -181,7 +181,8 @@ def best_in_windows(anchors: DataFrame, index: DataFrame, lanes: int, rows: int,
     # Blocks meet lane by lane: each block of anchors goes once to every lane, each indexed block is in one.
     asked = (saved(anchor_blocks(anchors, rows, step), "anchor_blocks")
              .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).withColumn("lane", F.col("lane").cast("long")))
-    found = asked.join(index, ["lane", "dim"]).drop("lane").mapInArrow(run, HITS)
+    # The repeated anchor blocks are far larger than their files: never gathered for a broadcast.
+    found = asked.hint("merge").join(index, ["lane", "dim"]).drop("lane").mapInArrow(run, HITS)
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 

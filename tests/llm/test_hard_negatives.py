@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from boxline.llm.hard_negatives import ANY_SCORE, hard_negatives
+from boxline.llm.hard_negatives import ANY_SCORE, best_in_windows, hard_negatives, indexed
 
 SCHEMA = "vec_id long, label int, embedding array<double>, row string, window int, score double"
 
@@ -67,6 +67,14 @@ def test_the_window_and_the_counts_are_parameters(spark):
     assert set(found(spark, rows, {0, 30}, **options)) == by_hand(rows, {0, 30}, **options)
 
 
+def test_anchor_blocks_are_dealt_to_tasks_not_broadcast(spark):
+    vectors = spark.createDataFrame([(k, k % 2, [1.0, float(k)]) for k in range(100)], "vec_id long, label long, embedding array<double>")
+    anchors = vectors.where("vec_id % 50 = 0").selectExpr("*", f"array({ANY_SCORE[0] + 1}L, {ANY_SCORE[1]}L) AS windows")
+    hits = best_in_windows(anchors, indexed(vectors, 64, 256).selectExpr("*", "0L AS lane"), lanes=2, rows=4, step=256, same=True, k=5)
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_positives_and_no_rows(spark):
     assert found(spark, [(1, 1, [1.0, 1.0]), (2, 2, [1.0, 1.0])], {1}) == []
     none = spark.createDataFrame([], SCHEMA)
