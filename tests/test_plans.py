@@ -56,3 +56,16 @@ def test_landings_are_counted_before_the_delay_join(spark):
     # A partial count per (game, season, landed_at) runs ahead of its exchange.
     assert "partial_count(1)" in text
     assert "keys=[_groupingexpression" in text or "keys=[game_id" in text
+
+
+def test_lines_are_not_dealt_by_team(spark):
+    """However large Spark takes the tables to be, no task gets all lines of a team."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "1")
+    try:
+        text = plan_text(jobs.tied_leaders(spark, sf_dir("sf0.01")))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "hashpartitioning(team_id" not in text and "partial_max(struct(pts" in text
+    assert text.index("Generate") < text.index("Window")  # a line becomes four rows after the maxima are known
