@@ -9,6 +9,22 @@ from boxline.functions.columns import current_rows
 from boxline.plans.outputs import RunFolders
 
 
+def checked_lines(stat_lines: DataFrame, sides: DataFrame) -> DataFrame:
+    """Current lines with their game's ``season`` and teams, and whether they can be ``loaded``.
+
+    Lines are checked by their ids alone. Whole lines are shuffled once, to meet what was found about them.
+    """
+    refs = current_rows(stat_lines, *[F.col(f"{c}.id").alias(f"{c}_id") for c in ("game", "team", "player")])
+    team = F.col("team_id")
+    fits = F.col("player_id").isNotNull() & ((team == F.col("home_team_id")) | (team == F.col("visitor_team_id")))
+    found = F.struct("game_id", "season", "home_team_id", "visitor_team_id", F.coalesce(fits, F.lit(False)).alias("loaded"))
+    checked = refs.join(sides, "game_id", "left").select("id", found.alias("found"))
+    line = F.struct(*[c for c in stat_lines.columns if c != "id"]).alias("line")
+    landed = stat_lines.select("id", F.struct("landed_at", "source_file", line).alias("row"))
+    return (landed.unionByName(checked, allowMissingColumns=True).repartition("id")
+            .groupBy("id").agg(F.max("row")["line"].alias("line"), F.max("found").alias("found")).select("id", "line.*", "found.*"))
+
+
 def load_warehouse(spark: SparkSession, games: DataFrame, stat_lines: DataFrame, out_dir: str) -> DataFrame:
     """Write ``games`` and ``lines``, partitioned by season, and ``rejected_lines``.
 
@@ -27,14 +43,10 @@ def load_warehouse(spark: SparkSession, games: DataFrame, stat_lines: DataFrame,
 
     sides = current.select(F.col("id").alias("game_id"), "season", F.col("home_team.id").alias("home_team_id"),
                            F.col("visitor_team.id").alias("visitor_team_id"))
-    lines = current_rows(stat_lines)
-    team = F.col("team.id")
-    matched = lines.withColumn("game_id", F.col("game.id")).join(sides, "game_id", "left").withColumn("loaded", F.coalesce(
-        F.col("player.id").isNotNull() & ((team == F.col("home_team_id")) | (team == F.col("visitor_team_id"))), F.lit(False)))
+    matched = checked_lines(stat_lines, sides)
     matched.write.mode("overwrite").parquet(folders.matched_lines)
     matched = spark.read.schema(matched.schema).parquet(folders.matched_lines)
-    (matched.where("loaded").drop("loaded").hint("rebalance", "season")
-     .write.mode("overwrite").partitionBy("season").parquet(folders.lines))
+    matched.where("loaded").drop("loaded").write.mode("overwrite").partitionBy("season").parquet(folders.lines)
     matched.where("NOT loaded").select(*stat_lines.columns).write.mode("overwrite").parquet(folders.rejected_lines)
 
     home, visitor = (F.col("team.id") == F.col(c) for c in ("home_team_id", "visitor_team_id"))

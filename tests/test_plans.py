@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from boxline import jobs
+from boxline.functions.columns import current_rows
+from boxline.plans.warehouse import checked_lines
 from tests.conftest import sf_dir
 
 
@@ -69,3 +71,13 @@ def test_lines_are_not_dealt_by_team(spark):
         spark.conf.set(threshold, before)
     assert "hashpartitioning(team_id" not in text and "partial_max(struct(pts" in text
     assert text.index("Generate") < text.index("Window")  # a line becomes four rows after the maxima are known
+
+
+def test_whole_lines_are_shuffled_once_for_the_warehouse(spark, scratch_dir):
+    """Stored lines and the check of their ids are the only inputs of the one shuffle that whole lines pass."""
+    tables = jobs.Tables(spark, sf_dir("sf0.01"))
+    whole = checked_lines(tables.stat_lines, current_rows(tables.games).selectExpr(
+        "id AS game_id", "season", "home_team.id AS home_team_id", "visitor_team.id AS visitor_team_id"))
+    text = plan_text(whole)
+    above = text[:text.index("Union")]
+    assert above.count("Exchange") == 1 and "Join" not in above
