@@ -86,8 +86,20 @@ def segment_keys(items: np.ndarray, band: int) -> list[np.ndarray]:
     return [keys, mix(spread ^ np.uint64(0x2545F4914F6CDD1D)) if few else keys[:0]]
 
 
-def keyed(texts: DataFrame) -> DataFrame:
-    """Rows ``key``, ``set_id``, ``lane``: 0 and 1 for segments in a set's bands, 2 and 3 for single shingles."""
+def first_keys(keys: np.ndarray, size: int, band: int) -> np.ndarray:
+    """Enough keys, in an order common to all sets, to tell a set without partners.
+
+    Of its first ``may_differ + 1 + k`` keys a set shares ``k + 1`` with any partner, and these are
+    among the partner's first keys too, as ``k`` is the same for the whole band.
+    """
+    return np.sort(keys)[: may_differ(size, band) + 1 + min(FULL, 1 << band) // 8]
+
+
+def keyed(texts: DataFrame, first: bool = False) -> DataFrame:
+    """Rows ``key``, ``set_id``, ``lane``: 0 and 1 for segments in a set's bands, 2 and 3 for single shingles.
+
+    With ``first`` only the first segments, and no single shingles.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -97,7 +109,7 @@ def keyed(texts: DataFrame) -> DataFrame:
                 owner = set_id(items)
                 for lane, band in enumerate(bands(len(items))):
                     whole, single = segment_keys(items, band)
-                    out += [(whole, owner, lane), (single, owner, lane + 2)]
+                    out += [(first_keys(whole, len(items), band), owner, lane)] if first else [(whole, owner, lane), (single, owner, lane + 2)]
             if out:
                 sizes = [len(keys) for keys, _, _ in out]
                 yield pa.RecordBatch.from_arrays(
@@ -193,14 +205,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sets = saved(texts.mapInArrow(measure, "doc_id long, row_key long, n_shingles long, set_id long, differ array<int>"), "shingle_sets")
 
-    # Keys that one set alone has, counted per set. Beyond `differ` of them no partner is possible.
-    unique = (keyed(texts).groupBy("key").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"), F.min("lane").alias("lane"))
+    # First keys that one set alone has, counted per set. Beyond `differ` of them no partner is possible.
+    unique = (keyed(texts, first=True).groupBy("key").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"), F.min("lane").alias("lane"))
               .where("set_id = last").groupBy("set_id", "lane").agg(F.count(F.lit(1)).alias("n")))
     distinct = sets.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key"), F.first("differ").alias("differ"))
-    open_sets = (distinct.select("set_id", "row_key", F.posexplode("differ").alias("lane", "differ"))
-                 .join(unique, ["set_id", "lane"], "left").withColumn("spare", F.col("differ") - F.coalesce("n", F.lit(0)))
-                 .where("spare >= 0").groupBy("row_key", "set_id").agg(F.max("spare").alias("spare"), F.max("differ").alias("differ")))
-    open_texts = saved(texts.join(open_sets, "row_key").dropDuplicates(["set_id"]).select("set_id", "text", "spare", "differ"), "open_texts")
+    # Saved, so that Spark knows how few they are and need not shuffle all texts to find theirs.
+    open_sets = saved(distinct.select("set_id", "row_key", F.posexplode("differ").alias("lane", "differ"))
+                      .join(unique, ["set_id", "lane"], "left").where("coalesce(n, 0) <= differ")
+                      .groupBy("row_key", "set_id").agg(F.max("differ").alias("differ")), "open_sets")
+    open_texts = saved(texts.join(open_sets, "row_key").dropDuplicates(["set_id"]).select("set_id", "text", "differ"), "open_texts")
     keys = saved(keyed(open_texts), "shingle_keys")
 
     # The set with the fewest keys of its own is the centre of those it shares: among copies with changes
@@ -211,12 +224,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                .select("set_id", (F.col("n") / F.col("all")).alias("weight")))
     centres = saved(common.join(weights, "set_id").groupBy("key").agg(
         F.max(F.struct("weight", "set_id"))["set_id"].alias("centre"), F.count(F.lit(1)).alias("holders")), "centres")
+    # All keys count now: those that a set has alone are differences from any partner.
+    per_lane = ["set_id", "lane"]
+    alone = (keys.groupBy(per_lane).agg(F.count(F.lit(1)).alias("all")).join(common.groupBy(per_lane).agg(F.count(F.lit(1)).alias("n")), per_lane)
+             .select(*per_lane, F.expr("if(lane < 2, all - n, 0)").alias("alone")))
     # Similar sets share one of their first keys in any order common to all. With the keys of
     # the largest centres first, a set has few centres to be compared with.
     largest = centres.groupBy("centre").agg(F.sum("holders").alias("reach"))
     first = Window.partitionBy("set_id", "lane").orderBy(F.desc("reach"), "centre", "key")
-    followers = (common.join(centres.join(largest, "centre").select("key", "centre", "reach"), "key").join(open_texts.select("set_id", "spare", "differ"), "set_id")
-                 .withColumn("place", F.row_number().over(first)).where("place <= if(lane < 2, spare, differ) + 1 and set_id <> centre")
+    followers = (common.join(centres.join(largest, "centre").select("key", "centre", "reach"), "key").join(open_texts.select("set_id", "differ"), "set_id").join(alone, per_lane)
+                 .withColumn("place", F.row_number().over(first)).where("place <= differ - alone + 1 and set_id <> centre")
                  .select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct())
     compared = saved(compare(saved(followers, "followers"), open_texts), "compared")
     links = compared.where("alike").select("a", "b")

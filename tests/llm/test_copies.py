@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from boxline.llm.exact_dedup import DigestIndex, drop_copies
+from boxline.llm import ngram_join
 from boxline.llm.components import connected
 from boxline.llm.ngram_join import keep_one_of_each, near_duplicates
 from boxline.llm.substring_dedup import drop_repeated, marking_runs, marks, maybe_repeated, repeated_cells, run_hashes
@@ -74,6 +75,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(label.values()) and kept.columns == table(spark).columns
 
 
+def test_first_keys_tell_texts_that_have_near_copies():
+    """A set shares more of its first keys with a near copy than it may have alone, and they are far fewer than all."""
+    for n in (40, 120, 330, 1200):
+        base = prose(n, n)
+        one, other = (ngram_join.shingles(text) for text in (base, edited(base, range(0, n, 45))))
+        for band in set(ngram_join.bands(len(one))) & set(ngram_join.bands(len(other))):
+            whole = [ngram_join.segment_keys(items, band)[0] for items in (one, other)]
+            first = [ngram_join.first_keys(keys, len(items), band) for keys, items in zip(whole, (one, other))]
+            for keys, rest, items in ((*first, one), (*first[::-1], other)):
+                assert len(np.setdiff1d(keys, rest)) <= ngram_join.may_differ(len(items), band)
+            assert len(first[0]) < 0.85 * len(whole[0])
+
+
 def test_near_duplicates_in_families_of_copies(spark):
     """Copies of one text that are unlike it, but like each other in what they changed, left out or added."""
     r, given = random.Random(3), []
