@@ -7,7 +7,8 @@ key need no comparison.
 
 * A set with more unique keys than a partner may differ in has no partner. That
   rules out nearly all texts before any pair is formed.
-* Every key has a centre, one set that stands for all who hold it. The others are compared
+* Sets meet by the rarest of their shared keys. The few holders of a rare key are compared with each other.
+* A key with more holders has a centre, one set that stands for all of them. The others are compared
   with their centres only, which joins groups of copies without comparing all their pairs.
 * Two similar sets of which one is unlike their centre must have changed it alike, in a
   shingle both added or both lack. Further pairs are formed from such changes, the rarest first,
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boxline.llm.common import documents, saved, slices
+from boxline.llm.common import documents, maybe_in, saved, slices
 from boxline.llm.components import connected
 from boxline.llm.words import hasher, mix, word_hashes
 
@@ -35,6 +36,8 @@ LEAST = 75
 FULL = 256
 #: Standard deviations allowed for when differences are counted in a sample.
 SAFETY = 6
+#: Keys with at most so many holders have no centre; all their holders are compared.
+FEW = 4
 #: Sets compared with the same set in one task.
 TOGETHER = 1000
 
@@ -124,14 +127,14 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Compare the sets ``a`` with the sets ``b`` on their whole texts.
 
     Returns for each pair whether it is ``alike``, the sizes of both sets, how many
-    shingles ``a`` has ``more`` and ``less`` than ``b``, and these shingles as
-    ``added`` and ``removed``, as far as a set similar to ``a`` could share them.
+    shingles ``a`` has ``more`` and ``less`` than ``b``, and, if ``b`` is there as a ``centre``, these shingles
+    as ``added`` and ``removed``, as far as a set similar to ``a`` could share them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             out, last, y = [], None, None
-            for b, one, other in zip(*(batch.column(c).to_pylist() for c in ("b", "one", "other"))):
+            for b, centre, one, other in zip(*(batch.column(c).to_pylist() for c in ("b", "centre", "one", "other"))):
                 if b != last:  # pairs arrive sorted by b
                     last, y = b, shingles(other)
                 x = shingles(one)
@@ -140,7 +143,8 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 alike = (100 + LEAST) * (more + less) <= (100 - LEAST) * (len(x) + len(y))
                 # Sets that share what they lack, but nothing they added, are smaller than b or have added little.
                 lacks = len(x) < len(y) if alike else LEAST * more <= (100 - LEAST) * (len(y) - less)
-                out.append((alike, len(x), len(y), more, less, added.view(np.int64), removed.view(np.int64) if lacks else removed[:0].view(np.int64)))
+                added, removed = added if centre else added[:0], removed if centre and lacks else removed[:0]
+                out.append((alike, len(x), len(y), more, less, added.view(np.int64), removed.view(np.int64)))
             alike, size, centre_size, more, less, added, removed = zip(*out)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b"), pa.array(alike), *(pa.array(x, pa.int64()) for x in (size, centre_size, more, less)),
@@ -152,8 +156,8 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     one = texts.select(F.col("set_id").alias("a"), F.col("text").alias("one"))
     other = parts.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("other")), "b").select(
         "b", "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    return (pairs.join(parts, "b").select("a", "b", F.pmod(F.xxhash64("a"), "parts").alias("part")).join(one, "a").join(other, ["b", "part"])
-            .select("a", "b", "one", "other").mapInArrow(
+    return (pairs.join(parts, "b").select("a", "b", "centre", F.pmod(F.xxhash64("a"), "parts").alias("part")).join(one, "a").join(other, ["b", "part"])
+            .select("a", "b", "centre", "one", "other").mapInArrow(
                 run, "a long, b long, alike boolean, size long, centre_size long, more long, less long, added array<long>, removed array<long>"))
 
 
@@ -182,7 +186,7 @@ def changed_alike(compared: DataFrame, groups: DataFrame) -> DataFrame:
     differ = "if(x.lane = 0, abs(x.more - y.more), x.more + y.more) + abs(x.less - y.less)"
     fits = F.expr(f"x.group <> y.group and (x.own < y.own or x.own = y.own and x.a < y.a) and {100 + LEAST} * ({differ}) <= {100 - LEAST} * (x.size + y.size)")
     same = (F.col("x.b") == F.col("y.b")) & (F.col("x.lane") == F.col("y.lane")) & (F.col("x.item") == F.col("y.item"))
-    return x.join(y, same & fits).select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct()
+    return x.join(y, same & fits).select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b"), F.lit(False).alias("centre")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -209,11 +213,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     unique = (keyed(texts, first=True).groupBy("key").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"), F.min("lane").alias("lane"))
               .where("set_id = last").groupBy("set_id", "lane").agg(F.count(F.lit(1)).alias("n")))
     distinct = sets.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key"), F.first("differ").alias("differ"))
-    # Saved, so that Spark knows how few they are and need not shuffle all texts to find theirs.
     open_sets = saved(distinct.select("set_id", "row_key", F.posexplode("differ").alias("lane", "differ"))
                       .join(unique, ["set_id", "lane"], "left").where("coalesce(n, 0) <= differ")
                       .groupBy("row_key", "set_id").agg(F.max("differ").alias("differ")), "open_sets")
-    open_texts = saved(texts.join(open_sets, "row_key").dropDuplicates(["set_id"]).select("set_id", "text", "differ"), "open_texts")
+    open_texts = saved(texts.where(maybe_in(open_sets, "row_key")).join(open_sets, "row_key").dropDuplicates(["set_id"]).select("set_id", "text", "differ"), "open_texts")
     keys = saved(keyed(open_texts), "shingle_keys")
 
     # The set with the fewest keys of its own is the centre of those it shares: among copies with changes
@@ -228,14 +231,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     per_lane = ["set_id", "lane"]
     alone = (keys.groupBy(per_lane).agg(F.count(F.lit(1)).alias("all")).join(common.groupBy(per_lane).agg(F.count(F.lit(1)).alias("n")), per_lane)
              .select(*per_lane, F.expr("if(lane < 2, all - n, 0)").alias("alone")))
-    # Similar sets share one of their first keys in any order common to all. With the keys of
-    # the largest centres first, a set has few centres to be compared with.
+    # Similar sets share one of their first keys in any order common to all. Rare keys come first, as few
+    # unlike sets share them, then those of the largest centres, so that a set has few centres to be compared with.
     largest = centres.groupBy("centre").agg(F.sum("holders").alias("reach"))
-    first = Window.partitionBy("set_id", "lane").orderBy(F.desc("reach"), "centre", "key")
-    followers = (common.join(centres.join(largest, "centre").select("key", "centre", "reach"), "key").join(open_texts.select("set_id", "differ"), "set_id").join(alone, per_lane)
-                 .withColumn("place", F.row_number().over(first)).where("place <= differ - alone + 1 and set_id <> centre")
-                 .select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct())
-    compared = saved(compare(saved(followers, "followers"), open_texts), "compared")
+    first = Window.partitionBy("set_id", "lane").orderBy(F.least("holders", F.lit(FEW + 1)), F.desc("reach"), "centre", "key")
+    needed = alone.join(open_texts.select("set_id", "differ"), "set_id").selectExpr(*per_lane, "differ - alone + 1 as needed").where("needed > 0")
+    meetings = (common.join(centres.join(largest, "centre"), "key").join(needed, per_lane)
+                .withColumn("place", F.row_number().over(first)).where("place <= needed")
+                .select("set_id", F.expr(f"holders > {FEW}").alias("centre"), F.expr(f"if(holders > {FEW}, centre, key)").alias("at")).distinct())
+    meetings = saved(meetings, "meetings")
+    followers = meetings.where("centre and set_id <> at").select(F.col("set_id").alias("a"), F.col("at").alias("b"), "centre")
+    few = (meetings.where("not centre").groupBy("at").agg(F.collect_set("set_id").alias("sets"))
+           .select("sets", F.explode("sets").alias("a")).select("a", F.explode("sets").alias("b")).where("a < b"))
+    pairs = followers.unionByName(few.withColumn("centre", F.lit(False))).groupBy("a", "b").agg(F.max("centre").alias("centre"))
+    compared = saved(compare(saved(pairs, "pairs"), open_texts), "compared")
     links = compared.where("alike").select("a", "b")
     groups = connected(links)
     further = saved(compare(saved(changed_alike(compared, groups), "further"), open_texts).where("alike").select("a", "b"), "similar")
@@ -262,6 +271,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Of each group the document with the smallest id stays. Documents without words stay.
     """
-    first = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
+    dropped = saved(near_duplicates(docs).groupBy("doc_id").agg(F.max(F.expr("doc_id <=> component_id")).alias("first"))
+                    .where("not first").select("doc_id"), "near_copies")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    return rows.join(first, rows.id.eqNullSafe(first.doc_id), "left_semi").select("row.*")
+    # Only rows that may be among the dropped ones are looked up, so the others are not shuffled.
+    maybe = maybe_in(dropped, "doc_id", "id")
+    looked_up = rows.where(maybe).join(dropped, rows.id.eqNullSafe(dropped.doc_id), "left_anti")
+    return rows.where(~maybe).unionByName(looked_up).select("row.*")

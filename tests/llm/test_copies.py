@@ -9,6 +9,7 @@ import numpy as np
 
 from boxline.llm.exact_dedup import DigestIndex, drop_copies
 from boxline.llm import ngram_join
+from boxline.llm.common import maybe_in
 from boxline.llm.components import connected
 from boxline.llm.ngram_join import keep_one_of_each, near_duplicates
 from boxline.llm.substring_dedup import drop_repeated, marking_runs, marks, maybe_repeated, repeated_cells, run_hashes
@@ -106,6 +107,29 @@ def test_near_duplicates_in_families_of_copies(spark):
     assert rows(near_duplicates(table(spark, given)), "doc_id", "component_id") == sorted(label.items(), key=repr)
 
 
+def test_near_copies_with_a_common_passage_are_compared_directly(spark, monkeypatch):
+    """Pairs of near copies that all hold one passage need no list of what they changed in a set that stands for all."""
+    passage, given, listed = prose(1, 70), [], []
+    for k in range(30):
+        own = prose(100 + k, 120)
+        given += [(2 * k, f"{own} {passage}"), (2 * k + 1, f"{edited(own, [50])} {passage}")]
+
+    def changed_alike(compared, groups, find=ngram_join.changed_alike):
+        listed.append(compared.selectExpr("sum(size(added) + size(removed))").first()[0])
+        return find(compared, groups)
+
+    monkeypatch.setattr(ngram_join, "changed_alike", changed_alike)
+    assert rows(near_duplicates(table(spark, given)), "doc_id", "component_id") == sorted(((i, i // 2 * 2) for i, _ in given), key=repr)
+    assert listed == [0]
+
+
+def test_values_that_may_be_in_a_table(spark):
+    keys = spark.createDataFrame([(k * 7,) for k in range(300)] + [(None,)], "n long")
+    given = spark.range(21000).selectExpr("id as m").unionByName(spark.createDataFrame([(None,)], "m long"))
+    found = {r.m for r in given.where(maybe_in(keys, "n", "m")).collect()}
+    assert found >= {None, *range(0, 2100, 7)} and len(found) < 320
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 20)] + [(40, 30)], "a long, b long")
     assert rows(connected(links), "node", "component") == sorted([(k, 1) for k in range(1, 21)] + [(30, 30), (40, 30)], key=repr)
