@@ -15,11 +15,12 @@ import json
 import os
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -152,23 +153,15 @@ def plan(histogram: dict[int, int], capacity: int, groups: int = 400) -> list[tu
     return runs
 
 
-def numbered(pieces: DataFrame) -> DataFrame:
-    """Each piece as ``piece``, with its ``size``, its ``share`` (the task that wrote it) and ``own``, its number among the share's pieces of that size.
-
-    Counting while rows pass by needs no shuffle, so tokens stay where they were made.
-    """
-    rows = pieces.select(F.col("length").cast("long").alias("size"), F.struct(*pieces.columns).alias("piece"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            own = []
-            for size in batch.column("size").to_pylist():
-                own.append(seen[size])
-                seen[size] += 1
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int64())], ["size", "piece", "own"])
-
-    return rows.mapInArrow(run, StructType([*rows.schema, StructField("own", LongType())])).withColumn("share", F.spark_partition_id())
+def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``own`` to rows ``size``, ``piece``: the row's number among those of its size that have passed by."""
+    seen: Counter = Counter()
+    for batch in batches:
+        own = []
+        for size in batch.column("size").to_pylist():
+            own.append(seen[size])
+            seen[size] += 1
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int64())], ["size", "piece", "own"])
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -177,15 +170,26 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` needs ``length``; columns of the two new names are replaced, all others kept. Pieces
     of a sequence follow one another without gaps. No pieces give no rows.
     """
+    pieces = pieces.drop("sequence_id", "offset")
+    rows = pieces.select(F.col("length").cast("long").alias("size"), F.struct(*pieces.columns).alias("piece"))
+    return pack_numbered(rows.mapInArrow(number, StructType([*rows.schema, StructField("own", LongType())])), capacity)
+
+
+def pack_numbered(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Pack what ``number`` returns in each task.
+
+    Counting while rows pass by needs no shuffle, so tokens stay where they were made. ``share`` is the task that counted.
+    """
     spark = pieces.sparkSession
-    stored = saved(numbered(pieces.drop("sequence_id", "offset")), "numbered_pieces")
+    stored = saved(pieces.withColumn("share", F.spark_partition_id()), "numbered_pieces")
     counts = stored.groupBy("size", "share").agg(F.count(F.lit(1)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("size").orderBy("share").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0))
     starts = saved(counts.withColumn("before", before), "packing")
     histogram = {r["size"]: r.n for r in starts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
-    runs = spark.createDataFrame(
-        plan(histogram, capacity), "run_length long, first long, last long, sequence long, offset long")
+    # As an Arrow table it needs no Python process to be read.
+    runs = spark.createDataFrame(pa.table(
+        list(np.array(plan(histogram, capacity), np.int64).reshape(-1, 5).T), ["run_length", "first", "last", "sequence", "offset"]))
     # One row per size and task: Spark broadcasts it while it is small and sorts both sides beyond that.
     ranked = stored.join(starts.drop("n"), ["size", "share"]).withColumn("rank", F.col("own") + F.col("before"))
     # At most a few thousand runs, whatever the number of pieces.
@@ -206,31 +210,36 @@ def byte_encoding(spec: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
-    """Tokenize whole texts, end each with ``end_id`` and cut what is longer than ``capacity``.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
-    ``doc_id``, ``piece``, ``start`` and ``ids`` (packed little-endian unsigned 32-bit
-    integers). All pieces of a cut document are full but the first. A null or
-    empty text gives one piece that holds ``end_id`` alone.
-    """
+def cutter(spark: SparkSession, tokenizer_file: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What turns batches of ``doc_id``, ``text`` into those of :func:`token_pieces`."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        spec = docs.sparkSession.sparkContext.broadcast(file.read())
+        # Python processes outlive their tasks, but let go of a broadcast value that the next task does not use.
+        encoding = spark.sparkContext.broadcast(byte_encoding(file.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(spec.value)
         for batch in slices(batches):
             out: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoding.value.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 out += [(doc_id, k, a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
                 ["doc_id", "piece", "start", "ids"])
 
+    return run
+
+
+def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+    """Tokenize whole texts, end each with ``end_id`` and cut what is longer than ``capacity``.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
+    ``doc_id``, ``piece``, ``start`` and ``ids`` (packed little-endian unsigned 32-bit
+    integers). All pieces of a cut document are full but the first. A null or
+    empty text gives one piece that holds ``end_id`` alone.
+    """
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, piece int, start long, ids binary")
+        cutter(docs.sparkSession, tokenizer_file, end_id, capacity), "doc_id long, piece int, start long, ids binary")
 
 
 def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -239,10 +248,19 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     Returns the pieces of :func:`token_pieces` with their tokens, their ``length`` and
     where they stand: a sequence is the ``ids`` of its ``sequence_id``, by ``offset``.
     """
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = token_pieces(docs, file, end_id=2, capacity=1024).select(
-        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), "ids")
-    return pack(pieces, capacity=1024)
+    cut = cutter(docs.sparkSession, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2, capacity=1024)
+
+    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in cut(batches):
+            doc_id, piece, start, ids = batch.columns
+            length = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
+            pieces = pa.StructArray.from_arrays([doc_id, piece, start, length, ids], ["doc_id", "piece", "start", "length", "ids"])
+            yield pa.RecordBatch.from_arrays([length, pieces], ["size", "piece"])
+
+    # Pieces are numbered where they are cut: a second pass would take one more Python process per core, which stays.
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: number(sized(batches)), "size long, piece struct<doc_id: long, piece: int, start: long, length: long, ids: binary>, own long")
+    return pack_numbered(pieces, capacity=1024)
 
 
 def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

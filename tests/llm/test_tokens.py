@@ -10,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from boxline.llm import packing
 from boxline.llm.bpe_automaton import MergeAutomaton, encoder, tokenize
+from boxline.llm.common import saved
 from boxline.llm.packing import pack, packed_documents, plan, token_pieces
 from tests.llm.cases import SCHEMA, table, texts
 
@@ -88,6 +90,19 @@ def test_packed_documents_hold_the_tokens_of_every_sequence(spark):
     assert Counter(i for ids in filled for i in ids) == expected
 
 
+def test_documents_are_cut_and_numbered_by_one_python_process_per_core(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return saved(df, name)
+
+    monkeypatch.setattr(packing, "saved", noted)
+    plans.append(packed_documents(table(spark))._jdf.queryExecution().executedPlan().toString())
+    assert [plan.count("MapInArrow") for plan in plans] == [1, 0, 0]
+    assert "ExistingRDD" not in plans[-1]  # rows from a list are read by further Python processes
+
+
 def test_packing_keeps_columns_of_any_name(spark):
     own = "doc_id long, length long, share string, own string, before int, rank int, size int, piece int, first int, sequence int"
     rows = [(k, 1 + k % 7, "s", "o", k, 2, 3, 4, 5, 6) for k in range(50)]
